@@ -1,0 +1,105 @@
+"""Passes over the samples for a vocabulary of any size: coefficients stay in a table and are joined in.
+
+Only sums leave the cluster, a few dozen numbers per fit and pass. Each pass ends in a checkpoint.
+"""
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.operators.joins import Lookup, Salting
+from tickertone.operators.svm.search import TRAIL_LENGTH, FitSpec, Probe
+from tickertone.operators.tfidf import weigh_terms
+from tickertone.runtime import checkpointed
+from tickertone.schemas import INTERCEPT_TERM
+
+_SAMPLE = ["fit", "doc_id"]
+_TERM = ["fit", "term"]
+
+
+class JoinPasses:
+    """Keeps each fit's trail as an array column in a table with a row per fit and term."""
+
+    def __init__(self, samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec]):
+        self._features = checkpointed(_signed_features(samples, terms, specs))
+        # The intercept is in every sample and common words are in most, so their rows are salted.
+        self._salting = Salting(self._features, _TERM, ["doc_id"])
+        squares = self._features.groupBy(_TERM).agg(F.expr("sum(feature * feature) AS squares"))
+        state = (
+            terms.join(squares, _TERM)
+            .withColumn("cost", _of_fit({fit: F.lit(float(spec.cost)) for fit, spec in enumerate(specs)}))
+            .withColumn("scale", F.expr("1 / sqrt(1 + 2 * cost * squares)"))
+            .select(*_TERM, "idf", "cost", "scale", F.array().cast("array<double>").alias("trail"))
+        )
+        self._latest = checkpointed(state)
+        self._last_state_of = {}
+
+    def probe(self, mixes: Mapping[int, np.ndarray]) -> dict[int, Probe]:
+        """Evaluate the given mix of each fit's trail, and add the point and its gradient to the trail."""
+        mix = _of_fit({fit: F.lit(weights).cast("array<double>") for fit, weights in mixes.items()})
+        point = F.aggregate(F.zip_with("trail", mix, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        points = (
+            self._latest.where(F.col("fit").isin(list(mixes)))
+            .select(*_TERM, "idf", "cost", "scale", "trail", point.alias("point"))
+            .withColumn("coef", F.expr("point * scale"))
+        )
+        kept = F.expr(f"slice(trail, greatest(size(trail) - {TRAIL_LENGTH - 2}, 0) + 1, {TRAIL_LENGTH})")
+        self._latest = checkpointed(
+            points.join(self._pulls(points.select(*_TERM, "coef")), _TERM, "left")
+            .withColumn("gradient", F.expr("coef - 2 * cost * coalesce(pull, 0)"))
+            .withColumn("trail", F.concat(kept, F.expr("array(point, gradient * scale)")))
+        )
+        self._last_state_of.update(dict.fromkeys(mixes, self._latest))
+        return self._summarise(mixes)
+
+    def model(self, fit: int, point: int) -> DataFrame:
+        """The model at one point of a fit's trail."""
+        coef = F.get("trail", point) * F.col("scale")
+        return self._last_state_of[fit].where(F.col("fit") == fit).select("term", "idf", coef.alias("coef"))
+
+    def close(self) -> None:
+        """Nothing is cached on the executors."""
+
+    def _pulls(self, coefficients: DataFrame) -> DataFrame:
+        """Per term, the sums of feature times slack and of squared slack over the samples that hold it."""
+        margins = self._salting.join(coefficients).groupBy(_SAMPLE)
+        violators = margins.agg(F.expr("1 - sum(feature * coef) AS slack")).where("slack > 0")
+        return (
+            self._features.join(violators, _SAMPLE)
+            .groupBy(_TERM)
+            .agg(F.expr("sum(feature * slack) AS pull"), F.expr("sum(slack * slack) AS loss"))
+        )
+
+    def _summarise(self, mixes: Mapping[int, np.ndarray]) -> dict[int, Probe]:
+        # Every sample holds the intercept exactly once, so that row has the whole loss.
+        loss = F.when(F.col("term") == INTERCEPT_TERM, F.expr("cost * coalesce(loss, 0)")).otherwise(0.0)
+        sums = (
+            self._latest.select("*", F.posexplode("trail").alias("place", "value"))
+            .groupBy("fit", "place")
+            .agg(
+                F.sum(F.expr("coef * coef / 2") + loss),
+                F.expr("sum(gradient * gradient)"),
+                F.expr("sum(value * point)"),
+                F.expr("sum(value * gradient * scale)"),
+            )
+        )
+        totals = {fit: np.zeros((min(len(mix) + 2, TRAIL_LENGTH), 4)) for fit, mix in mixes.items()}
+        for fit, place, *values in sums.collect():
+            totals[fit][place] = values
+        return {fit: Probe(float(total[0, 0]), total[0, 1], total[:, 2:]) for fit, total in totals.items()}
+
+
+def _signed_features(samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec]) -> DataFrame:
+    """`fit, doc_id, term, feature` for each fit's training samples, negated for the negative class."""
+    fits = F.array(*(F.when(spec.trains_on(F.col("fold")), fit) for fit, spec in enumerate(specs)))
+    training = samples.withColumn("fit", F.explode(F.array_compact(fits)))
+    key = [*_SAMPLE, "label"]
+    weights = weigh_terms(training, F.col("tokens"), key, Lookup(terms, *_TERM)).select(*key, "term", "weight")
+    intercepts = training.select(*key, F.lit(INTERCEPT_TERM), F.lit(1.0))
+    return weights.union(intercepts).select(*_SAMPLE, "term", F.expr("weight * (2 * label - 1) AS feature"))
+
+
+def _of_fit(values: Mapping[int, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))[F.col("fit")]
