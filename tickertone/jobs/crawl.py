@@ -50,7 +50,9 @@ def ingest_pages(
     if days:
         new = unseen(new, store.read().where(F.col("crawl_date").between(days[0], days[-1])), _DAILY_POST_KEY)
     segmented = segmenter.segment(new, widen_commas("title"), _DAILY_POST_KEY)
-    store.append(segmented.withColumns({"title": F.array_join("words", " "), "seq": F.col("page_id")}), label)
+    posts = segmented.selectExpr("page_id AS seq", *_DAILY_POST_KEY, "created_time", "array_join(words, ' ') AS title")
+    # The store samples rows to lay them out; the checkpoint keeps that from segmenting them twice.
+    store.append(checkpointed(posts), label)
     return counts
 
 

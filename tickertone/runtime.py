@@ -52,3 +52,11 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def writer_tasks(spark: SparkSession) -> int:
+    """How many tasks write a table of many files.
+
+    Left to itself, Spark sizes tasks by bytes, and would have one task create thousands of small files.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone import schemas
-from tickertone.runtime import new_run_folder
+from tickertone.runtime import new_run_folder, writer_tasks
 from tickertone.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -85,12 +85,11 @@ class Workspace:
         other stocks by Parquet's statistics. That spares a tiny file for every quiet stock and day.
         """
         layout = ["crawl_date", "stock_id"]
-        folders = layout if self.stock_folders else layout[:1]
         return self.store(
             "daily_posts",
             schemas.POSTS,
-            partition_by=folders,
-            arrange=lambda rows: _rebalance(rows, folders).sortWithinPartitions(*layout, "seq"),
+            partition_by=layout if self.stock_folders else layout[:1],
+            arrange=lambda rows: _in_ranges(rows, *layout, "seq"),
         )
 
     @property
@@ -103,7 +102,7 @@ class Workspace:
             file_format="csv",
             options=_UNQUOTED_CSV,
             partition_by=folders,
-            arrange=lambda rows: _rebalance(rows, folders).sortWithinPartitions(*folders, "seq"),
+            arrange=lambda rows: _in_ranges(rows, *folders, "seq"),
         )
 
     @property
@@ -163,13 +162,14 @@ class Workspace:
 
     def index_files(self, schema: StructType) -> Store:
         """The exported index: one CSV file per stock, with a header, in date order."""
+        n_tasks = writer_tasks(self.spark)
         return self.store(
             "index_files",
             schema,
             file_format="csv",
             options={"header": True},
             partition_by=["stock_id"],
-            arrange=lambda rows: rows.repartition("stock_id").sortWithinPartitions(schemas.DAY_KEY),
+            arrange=lambda rows: rows.repartition(n_tasks, "stock_id").sortWithinPartitions(schemas.DAY_KEY),
         )
 
     @property
@@ -194,6 +194,6 @@ class Workspace:
         )
 
 
-def _rebalance(rows: DataFrame, folders: list[str]) -> DataFrame:
-    # Unlike `repartition`, this hint lets Spark split a folder that is too large for one task.
-    return rows.hint("rebalance", *folders)
+def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Sorted, equally large ranges: a large folder is shared among tasks, and a small one gets one file."""
+    return rows.repartitionByRange(writer_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
