@@ -1,13 +1,12 @@
 """Running stored tables through the continuous jobs, to build up their state or to repeat a period."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickertone.runtime import new_run_folder
+from tickertone.runtime import new_run_folder, session_settings
 from tickertone.sources import filesystem
 from tickertone.streaming.batches import read_inbox
 
@@ -57,21 +56,9 @@ def replay(feeds: Sequence[Feed], writers: Sequence[DataStreamWriter]) -> None:
             feed.deliver()
         # A batch without data only acts on the watermark, which the next delivery's batch does anyway.
         is_last = all(feed.is_finished for feed in feeds)
-        with _settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
+        with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
             drain(writers)
 
 
 def _range_number(file: str) -> int:
     return int(file.rsplit("/part-", 1)[1].split("-")[0])
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
