@@ -1,5 +1,6 @@
 """Folders of input tables, and comparisons of results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.schemas import INPUT_TABLES
+from tickertone.sources.workspace import Workspace
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -57,6 +59,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), INPUT_TABLES[name])
 
 
+def reports(workspace: Workspace, name: str) -> list[dict]:
+    """The figures that jobs have reported under a name."""
+    return [json.loads(file.read_text()) for file in sorted(Path(workspace.folder, "reports", name).glob("*.json"))]
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

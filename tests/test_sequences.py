@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import grouped, picked
-from tests.support.datasets import assert_same_rows, rows_of, table, values_of
+from tests.support.datasets import assert_same_rows, reports, rows_of, table, values_of
 from tickertone.jobs.sequences import (
     embed_vocabulary,
     encode_training_sets,
@@ -90,6 +90,7 @@ def test_without_a_dev_file_a_tenth_of_train_validates(spark, abc, workspace):
     lines = table(spark, "sentence_lines", [*((n, "train", "ab 1") for n in range(25)), (25, "train", "ab 7")])
     sets = encode_training_sets(lines, vocabulary, workspace, use_dev_file=False)
     assert values_of(sets.groupBy("subset").count(), "subset", "count") == [("train", 22), ("validation", 3)]
+    assert picked(reports(workspace, "set_sizes"), "train", "validation") == [{"train": 22, "validation": 3}]
     assert values_of(spark.read.parquet(workspace.path("set_aside/unusable_training_lines")), "line_id") == [(25,)]
 
 
@@ -101,10 +102,10 @@ def test_split_is_an_exact_permutation(spark, dataset):
     assert all((row["subset"] == "train") == (row["sample_no"] <= len(samples) * 9 // 10) for row in samples)
 
 
-def test_shuffle_depends_on_the_seed_and_not_on_order_or_storage(spark, larger_sample):
+def test_shuffle_depends_on_the_seed_and_not_on_order_or_storage(spark, larger_sample, workspace):
     lines = ParquetTables(spark, larger_sample.folder)["sentence_lines"]
     order, rearranged, reseeded = (
-        numbers_in_line_order(rows_of(split_training_file(rows, seed)))
+        numbers_in_line_order(rows_of(split_training_file(rows, workspace, seed)))
         for rows, seed in [(lines, 42), (lines.repartition(7), 42), (lines, 43)]
     )
     assert order == rearranged

@@ -1,6 +1,5 @@
 """Jobs that turn fetched pages and raw daily files into stored posts."""
 
-import logging
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -13,18 +12,21 @@ from tickertone.operators.posts import FILE_COLUMNS, OK, check_posts, posts_from
 from tickertone.operators.rows import keep_first
 from tickertone.operators.segmentation import Segmenter
 from tickertone.runtime import checkpointed
+from tickertone.schemas import POST_KEY
 from tickertone.sources.workspace import LOG_COLUMNS, Workspace
 
-logger = logging.getLogger(__name__)
+_DAILY_POST_KEY = [*POST_KEY, "crawl_date"]
 
-_DAILY_POST_KEY = ["stock_id", "crawl_date", "post_id"]
 
+def log_sightings(seen: DataFrame, workspace: Workspace, label: str = "") -> None:
+    """Append sightings to the JSON-lines log."""
+    records = seen.withColumnsRenamed({column: key for key, column in LOG_COLUMNS.items()})
+    workspace.sighting_log.append(records, label)
 
-def log_sightings(seen: DataFrame, workspace: Workspace, label: str = "") -> DataFrame:
-    """Append sightings to the JSON-lines log, and return the whole log."""
-    log = workspace.sighting_log
-    log.append(seen.withColumnsRenamed({column: key for key, column in LOG_COLUMNS.items()}), label)
-    return log.read().withColumnsRenamed(LOG_COLUMNS)
+
+def logged_sightings(workspace: Workspace) -> DataFrame:
+    """All sightings in the log."""
+    return workspace.sighting_log.read().withColumnsRenamed(LOG_COLUMNS)
 
 
 def ingest_pages(
@@ -32,13 +34,14 @@ def ingest_pages(
 ) -> Counter:
     """Log every post on the watched boards' pages, and store its first sighting of each day, segmented.
 
-    Posts that the day already has stay as they are, so a rerun adds none. Returns the entries per status.
+    Posts that the day already has stay as they are, so a rerun adds none. Broken entries are skipped;
+    the number of entries per status is reported and returned. A stored post's `seq` is the id of its page.
     """
     entries = page_entries(watchlist.filter(pages, "page_id"))
     entries = checkpointed(entries.withColumn("crawl_date", F.col("crawl_ts").cast("date")))
     summary = entries.groupBy("status").agg(F.count("*"), F.collect_set("crawl_date")).collect()
     counts = Counter({status: count for status, count, _ in summary})
-    logger.info("page entries by status: %s", dict(counts))
+    workspace.report("page_entries", counts, label)
 
     seen = sightings(entries)
     log_sightings(seen, workspace, label)

@@ -1,64 +1,82 @@
 """Daily prices: parsing downloaded price files and preparing quotes for joins."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.fields import null_if_empty, parse_count, parse_date, parse_decimal
 from tickertone.operators.rows import keep_first
+from tickertone.schemas import QUOTE_KEY
+
+
+class Field(NamedTuple):
+    """A field of a price file: its header, the column that it becomes, if any, and how it is read."""
+
+    header: str
+    column: str | None
+    parse: Callable[[Column], Column] = parse_decimal
+
+
+# The twelve fields of a downloaded price file. The code is left out, since the file's name gives the stock.
+FULL_LAYOUT = (
+    Field("日期", "trade_date", parse_date),
+    Field("股票代码", None),
+    Field("名称", "stock_name", null_if_empty),
+    Field("收盘价", "close_price"),
+    Field("最高价", "high_price"),
+    Field("最低价", "low_price"),
+    Field("开盘价", "open_price"),
+    Field("前收盘", "previous_close"),
+    Field("涨跌额", "price_change"),
+    Field("涨跌幅", "percent_change"),
+    Field("成交量", "volume", parse_count),
+    Field("成交金额", "turnover"),
+)
 
-QUOTE_KEY = ["stock_id", "trade_date"]
-
-# The twelve fields of a price file in order: its header, the column it becomes, and how it is read.
-# The code is left out, since the file's name gives the stock.
-FILE_FIELDS = (
-    ("日期", "trade_date", parse_date),
-    ("股票代码", None, None),
-    ("名称", "stock_name", null_if_empty),
-    ("收盘价", "close_price", parse_decimal),
-    ("最高价", "high_price", parse_decimal),
-    ("最低价", "low_price", parse_decimal),
-    ("开盘价", "open_price", parse_decimal),
-    ("前收盘", "previous_close", parse_decimal),
-    ("涨跌额", "price_change", parse_decimal),
-    ("涨跌幅", "percent_change", parse_decimal),
-    ("成交量", "volume", parse_count),
-    ("成交金额", "turnover", parse_decimal),
+# The six fields of a price file with English headers.
+SHORT_LAYOUT = (
+    Field("date", "trade_date", parse_date),
+    Field("open", "open_price"),
+    Field("high", "high_price"),
+    Field("low", "low_price"),
+    Field("close", "close_price"),
+    Field("volume", "volume", parse_count),
 )
 
 
 def quote_lines(files: DataFrame, encoding: str = "gbk") -> DataFrame:
-    """The lines of each stock's price file, split into `fields`, with `is_quote` for well-formed ones."""
-    header = ",".join(title for title, _, _ in FILE_FIELDS)
-    numbered = F.posexplode(F.split(_decode("file_bytes", encoding), r"\r?\n")).alias("line_no", "raw_line")
-    is_quote = (F.size("fields") == len(FILE_FIELDS)) & parse_date(F.get("fields", 0)).isNotNull()
-    return (
-        files.select("stock_id", numbered)
-        .where(~F.col("raw_line").isin("", header))
-        .withColumns({"line_no": F.col("line_no") + 1, "fields": F.split("raw_line", ",")})
-        .withColumn("is_quote", is_quote)
-    )
-
-
-def typed_quotes(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The numbered lines of each stock's price file, without the header and empty lines."""
+    header = ",".join(field.header for field in FULL_LAYOUT)
+    numbered = F.posexplode(F.split(_decode("file_bytes", encoding), r"\r?\n")).alias("place", "raw_line")
+    lines = files.select("stock_id", numbered).where(~F.col("raw_line").isin("", header))
+    return lines.selectExpr("stock_id", "place + 1 AS line_no", "raw_line")
+
+
+def typed_quotes(
+    lines: DataFrame, columns: Sequence[str] | None = None, layout: Sequence[Field] = FULL_LAYOUT
+) -> DataFrame:
     """One row per stock and date, from the date's first well-formed line, with all or the given columns."""
     values = [
-        parse(F.get("fields", at)).alias(name)
-        for at, (_, name, parse) in enumerate(FILE_FIELDS)
-        if name and (columns is None or name in QUOTE_KEY + columns)
+        field.parse(F.get("fields", at)).alias(field.column)
+        for at, field in enumerate(layout)
+        if field.column and (columns is None or field.column in [*QUOTE_KEY, *columns])
     ]
-    quotes = lines.where("is_quote").select("stock_id", "line_no", *values)
-    return keep_first(quotes, QUOTE_KEY, ["line_no"]).drop("line_no")
+    split = lines.where(_is_well_formed(layout)).withColumn("fields", F.split("raw_line", ","))
+    return keep_first(split.select("stock_id", "line_no", *values), QUOTE_KEY, ["line_no"]).drop("line_no")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines with a wrong number of fields or an impossible date."""
-    return lines.where("NOT is_quote").select("stock_id", "line_no", "raw_line")
+    return lines.where(~_is_well_formed(FULL_LAYOUT))
 
 
-def distinct_quotes(quotes: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per stock and date with the given columns and NaN made null. Repeated quotes are copies."""
-    return without_nan(quotes).groupBy(QUOTE_KEY).agg(*(F.max(name).alias(name) for name in columns))
+def distinct_quotes(quotes: DataFrame) -> DataFrame:
+    """One row per stock and date, with NaN made null. Repeated quotes are copies, so any one will do."""
+    values = (F.max(name).alias(name) for name in quotes.columns if name not in QUOTE_KEY)
+    return without_nan(quotes).groupBy(QUOTE_KEY).agg(*values)
 
 
 def without_nan(quotes: DataFrame) -> DataFrame:
@@ -71,7 +89,12 @@ def trading_days(quotes: DataFrame) -> DataFrame:
     """The days on which a stock really traded, which a finite closing price above zero shows."""
     # Spark orders NaN above infinity, so the upper bound rules out both.
     traded = (F.col("close_price") > 0) & (F.col("close_price") < float("inf"))
-    return distinct_quotes(quotes.where(traded), ["close_price"])
+    return distinct_quotes(quotes.where(traded).select(*QUOTE_KEY, "close_price"))
+
+
+def _is_well_formed(layout: Sequence[Field]) -> Column:
+    has_all_fields = F.col("raw_line").rlike(rf"\A(?:[^,]*+,){{{len(layout) - 1}}}+[^,]*+\z")
+    return has_all_fields & parse_date(F.substring_index("raw_line", ",", 1)).isNotNull()
 
 
 def _decode(file_bytes: str, encoding: str) -> Column:

@@ -40,7 +40,7 @@ class Scorer:
             scored = self._score_by_join(rows, tokens, key)
         return scored.withColumn("polarity", (F.col("decision") > 0).cast("int"))
 
-    def score_titles(self, posts: DataFrame, key: Sequence[str] = ("seq",)) -> DataFrame:
+    def score_titles(self, posts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Score the segmented `title` of each post."""
         return self.score(posts, self._tokenizer("title"), key)
 

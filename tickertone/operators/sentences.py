@@ -59,4 +59,4 @@ def shuffle_train_only(samples: DataFrame, seed: int = SEED) -> Numbered:
         }
     )
     numbered, sizes = number_rows(keyed, ["_order", "line_id"], "sample_no", per="subset")
-    return Numbered(numbered.drop("_order"), sizes)
+    return Numbered(numbered.drop("_order"), Counter(train=sizes["train"], validation=sizes["validation"]))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs.crawl import ingest_pages, log_sightings
+from tickertone.jobs.crawl import ingest_pages, log_sightings, logged_sightings
 from tickertone.jobs.index import run_chain
 from tickertone.operators.joins import Watchlist
 from tickertone.operators.pages import audit_entries, crawl_gaps, page_entries, sightings, summarise_authors
@@ -36,9 +36,10 @@ def pages_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_page_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting of a post on any page, with its author, as read back from the JSON-lines log."""
-    log = log_sightings(sightings(_entries(spark, data_dir)), Workspace.fresh(spark))
+    workspace = Workspace.fresh(spark)
+    log_sightings(sightings(_entries(spark, data_dir)), workspace)
     post = ["post_id", "title", "author_url", "author_name", "created_time"]
-    return log.select("page_id", "entry_no", "stock_id", *post)
+    return logged_sightings(workspace).select("page_id", "entry_no", "stock_id", *post)
 
 
 def audit_page_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,14 +24,15 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_decision_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the model's decision values per crawl date, where drift shows before it does in the index."""
     tables = ParquetTables(spark, data_dir)
-    return decision_quantiles(Scorer(tables["saved_model"]).score_titles(having(tables["posts"], "title")))
+    scored = Scorer(tables["saved_model"]).score_titles(having(tables["posts"], "title"), ["seq"])
+    return decision_quantiles(scored)
 
 
 def sampled_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the market's daily bullishness under the saved model, from 400 posts a day."""
     tables = ParquetTables(spark, data_dir)
     posts = dated(tables["scored_posts"]).where("title IS NOT NULL").select("seq", "post_date", "title")
-    scored = Scorer(tables["saved_model"]).score_titles(sample_per_day(posts))
+    scored = Scorer(tables["saved_model"]).score_titles(sample_per_day(posts), ["seq"])
     return scored.groupBy("post_date", "n_posts").agg(
         F.count("*").alias("n_sampled"), simple_bullishness(*polarity_counts()).alias("bi_simple")
     )

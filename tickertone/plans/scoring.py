@@ -73,5 +73,5 @@ def sentiment_driving_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_titles(tables: ParquetTables, tokenizer: Tokenizer) -> DataFrame:
-    scored = Scorer(tables["saved_model"], tokenizer).score_titles(having(tables["posts"], "title"))
+    scored = Scorer(tables["saved_model"], tokenizer).score_titles(having(tables["posts"], "title"), ["seq"])
     return scored.select("seq", "n_known", "decision", "polarity")

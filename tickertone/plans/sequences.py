@@ -40,7 +40,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train file shuffled and cut exactly 90 to 10, for when there is no dev file."""
-    split = jobs.split_training_file(ParquetTables(spark, data_dir)["sentence_lines"])
+    split = jobs.split_training_file(ParquetTables(spark, data_dir)["sentence_lines"], Workspace.fresh(spark))
     return split.select("line_id", "sentence", "label", "sample_no", "subset")
 
 

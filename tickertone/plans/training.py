@@ -31,7 +31,7 @@ def run_train_then_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A five-fold out-of-sample prediction for every balanced text, to estimate accuracy on new ones."""
-    return cross_validate(ParquetTables(spark, data_dir)["corpus"])
+    return cross_validate(ParquetTables(spark, data_dir)["corpus"], Workspace.fresh(spark))
 
 
 def svm_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

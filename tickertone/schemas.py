@@ -33,9 +33,12 @@ INPUT_TABLES = {
     "embedding_lines": EMBEDDING_LINES,
 }
 
-# The columns that identify a post, and a row of a daily index.
-POST_KEY = ["stock_id", "post_id"]
+# The columns that identify a post. Sorts are fastest with the more varied one first.
+POST_KEY = ["post_id", "stock_id"]
+
+# The columns that identify a row of a daily index, and a quote.
 DAY_KEY = ["stock_id", "post_date"]
+QUOTE_KEY = ["stock_id", "trade_date"]
 
 # The row of a model whose coefficient is the intercept. No tokenizer yields an empty token.
 INTERCEPT_TERM = ""

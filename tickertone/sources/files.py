@@ -11,15 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.fields import null_if_missing, parse_count, parse_date, parse_decimal, parse_time
+from tickertone.functions.fields import null_if_missing, parse_time
 from tickertone.operators.posts import posts_from_lines
-from tickertone.operators.quotes import quote_lines, typed_quotes
-from tickertone.operators.rows import keep_first, number_rows
+from tickertone.operators.quotes import SHORT_LAYOUT, quote_lines, typed_quotes
+from tickertone.operators.rows import number_rows
 from tickertone.operators.vocabulary import LABEL_FILE, TOKEN_FILE
 from tickertone.sources import filesystem, vocabulary_lines
 
-_PRICES = ["open_price", "high_price", "low_price", "close_price"]
-
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header and the stock ids in its first column."""
@@ -63,18 +61,9 @@ def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 price files, with the twelve Chinese columns or with `date,open,high,low,close,volume`."""
+    """UTF-8 price files in the short or the full layout. The latter's further columns are kept too."""
     lines = quote_lines(read_quote_files(spark, path), "utf-8-sig")
-    field = [F.get("fields", at) for at in range(6)]
-    short = lines.where(F.size("fields") == len(field)).select(
-        "stock_id",
-        "line_no",
-        parse_date(field[0]).alias("trade_date"),
-        *(parse_decimal(value).alias(name) for value, name in zip(field[1:], _PRICES)),
-        parse_count(field[5]).alias("volume"),
-    )
-    first = keep_first(short.where("trade_date IS NOT NULL"), ["stock_id", "trade_date"], ["line_no"])
-    return first.drop("line_no").unionByName(typed_quotes(lines, [*_PRICES, "volume"]))
+    return typed_quotes(lines, layout=SHORT_LAYOUT).unionByName(typed_quotes(lines), allowMissingColumns=True)
 
 
 def read_corpus(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:

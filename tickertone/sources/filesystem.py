@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_once(spark: SparkSession, file: str, text: str) -> None:
+    """Write a short UTF-8 file, unless it exists."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.exists(path):
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+
 def move_into(spark: SparkSession, file: str, folder: str) -> None:
     """Move a file into an existing folder on the same file system."""
     file_system, source = _resolve(spark, file)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tickertone.sources import filesystem
 
 _COMMIT_NAME = re.compile(r"/commit=(\d+)-(full|part)-([\w.-]*)(?:/_SUCCESS)?$")
+_COMMITS_PER_COMPACTION = 32
 
 
 class Commit(NamedTuple):
@@ -54,16 +55,25 @@ class Store:
     arrange: Callable[[DataFrame], DataFrame] | None = None
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add rows."""
-        return self._write(rows, False, label)
+        """Add rows. A store with a key is compacted now and then, since every read has to merge its commits."""
+        commit = self._labelled(label) or self._write(rows, False, label)
+        if self.key and commit.number % _COMMITS_PER_COMPACTION == 0:
+            self.compact()
+        return commit
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make `rows` the whole content. They may be computed from the store itself."""
-        return self._write(rows, True, label)
+        return self._labelled(label) or self._write(rows, True, label)
+
+    def compact(self) -> None:
+        """Rewrite the content as one commit, under the latest label. Earlier folders may then be expired."""
+        live = self.live_commits()
+        if len(live) > 1:
+            self._write(self.read_commits(*live), True, live[-1].label)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label) and any(commit.label == label for commit in self.commits())
+        return self._labelled(label) is not None
 
     def exists(self) -> bool:
         """Whether anything has been stored, even an empty table."""
@@ -97,6 +107,9 @@ class Store:
         commits = self.commits()
         return commits[max((at for at, commit in enumerate(commits) if commit.is_full), default=0) :]
 
+    def _labelled(self, label: str) -> Commit | None:
+        return next((commit for commit in self.commits() if commit.label == label), None) if label else None
+
     def _list(self, pattern: str) -> list[Commit]:
         names = (_COMMIT_NAME.search(path) for path in filesystem.find(self.spark, f"{self.path}/{pattern}"))
         return [Commit(int(name[1]), name[2] == "full", name[3]) for name in names if name]
@@ -104,9 +117,6 @@ class Store:
     def _write(self, rows: DataFrame, is_full: bool, label: str) -> Commit:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"a label is part of a folder name and cannot be {label!r}")
-        for commit in self.commits() if label else ():
-            if commit.label == label:
-                return commit
         # An unfinished folder keeps its number, so its leftovers never mix with a later write.
         commit = Commit(max((started.number for started in self._list("commit=*")), default=0) + 1, is_full, label)
         arranged = self.arrange(rows) if self.arrange else rows

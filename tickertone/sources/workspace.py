@@ -1,7 +1,10 @@
 """The stores in one output folder, with their schemas and layouts."""
 
+import json
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickertone import schemas
 from tickertone.runtime import new_run_folder, writer_tasks
+from tickertone.sources import filesystem
 from tickertone.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -28,6 +32,8 @@ _UNQUOTED_CSV = {
     "header": True,
     "quote": "",
     "escapeQuotes": False,
+    # A line that starts with the comment character gets quoted, and none can start with this one.
+    "comment": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -67,9 +73,16 @@ class Workspace:
     def set_aside(self, name: str, rows: DataFrame) -> int:
         """Keep the rows that a job cannot use in `set_aside/<name>`, and report how many there are."""
         count = self.save(f"set_aside/{name}", rows).count()
-        logger.info("set aside %d rows in %s", count, self.path(f"set_aside/{name}"))
+        self.report(name, {"rows_set_aside": count})
         return count
 
+    def report(self, name: str, figures: Mapping[str, object], label: str = "") -> None:
+        """Log a job's figures and keep them as a JSON file in `reports/<name>`: one per label, or per call."""
+        logger.info("%s: %s", name, dict(figures))
+        run = label or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        record = json.dumps({"run": run, **figures})
+        filesystem.write_once(self.spark, self.path(f"reports/{name}/{run}.json"), record + "\n")
+
     @property
     def sighting_log(self) -> Store:
         """Every sighting of a post, as UTF-8 JSON lines."""
