@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 
 STOCKS = ["000001", "000001", "000001", "000002", "1", "000003 "]
-WORDS = ["大涨", "涨", "涨停", "停", "大", "跌", "大跌", "看好", "看", "好", "Buy", "buy", "，", "😀", "é", "e\u0301", "新股"]
+WORDS = "大涨 涨 涨停 停 大 跌 大跌 看好 看 好 Buy buy ， 😀 é e\u0301 新股".split()
 SPACES = [" ", " ", " ", " ", "  ", "\t", "\u3000", "\xa0", " \u2028", "\x1f"]
 FIRST_DAY = date(2024, 2, 25)
 
@@ -196,6 +196,7 @@ def _embedding_lines(pick: random.Random) -> list[str]:
     def line(token: str, size: int = 200, last: str = "1e-3", gap: str = " ") -> str:
         return gap.join([token, *(f"{pick.uniform(-1, 1):.3f}" for _ in range(size - 1)), last])
 
-    valid = [line("涨"), line("涨"), line("涨", gap="\t"), line("看好") + " \u3000", line(" 新股"), line("😀", last="+5.")]
+    valid = [line("涨"), line("涨"), line("涨", gap="\t"), line("看好") + " \u3000"]
+    valid += [line(" 新股"), line("😀", last="+5.")]
     invalid = ["9 200", "", " \t", "大", line("涨", 199), line("跌", 201), line("\u3000")]
     return valid + invalid + [line("跌", last=bad) for bad in ("nan", "1e", "0.5x", "1,5", "--1", "1f")]

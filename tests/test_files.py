@@ -60,7 +60,10 @@ def folder(tmp_path_factory):
             (10, "000001", date(2024, 3, 1), "09", "2024-03-01 10:00", None),
             (11, "000001", date(2024, 3, 1), "01", "2024-02-28 10:00", "大涨"),
         ],
-        "scored_posts": [(1, "000001", "01", datetime(2024, 2, 28, 10), 'a,"b"', 0), (2, "000001", "02", None, None, 1)],
+        "scored_posts": [
+            (1, "000001", "01", datetime(2024, 2, 28, 10), 'a,"b"', 0),
+            (2, "000001", "02", None, None, 1),
+        ],
         "corpus": [(1, 1, "大涨 看好"), (2, 1, ""), (3, 1, "大涨"), (4, 0, "大跌"), (5, 0, "大跌 了")],
         "quote_files": [("000001", PRICE_FILE.encode("gbk"))],
         "quotes": [

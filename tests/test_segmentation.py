@@ -81,6 +81,13 @@ def test_new_words_change_no_character(spark, dataset):
     assert spelled(rows_of(text.segment_unknown_words(spark, dataset.folder))) == spelled(segmented_lines(dataset))
 
 
+def test_discovered_words_are_those_cut_but_not_in_the_corpus(spark, sample):
+    known = brute_force.dictionary(sample["corpus"])
+    found = Counter(word for line in text.segment_unknown_words(spark, sample.folder).collect() for word in line.words)
+    expected = {word: found[word] for word in found.keys() - known if regex.fullmatch("[一-鿿]{2,}", word)}
+    assert expected and dict(text.discover_new_words(spark, sample.folder).collect()) == expected
+
+
 def test_new_words_are_found_in_held_out_text(spark, larger_sample):
     corpus = sorted(brute_force.first_per(larger_sample["corpus"], "text"), key=lambda row: row["doc_id"])
     train = [row for number, row in enumerate(corpus) if number % 5]

@@ -42,6 +42,7 @@ STATEMENTS = {
     scoring.score_posts_by_word: scoring_sql.SCORES_BY_WORD,
     scoring.score_posts_by_character: scoring_sql.SCORES_BY_CHARACTER,
     scoring.rescore_history: scoring_sql.RESCORED_DAYS,
+    scoring.compare_token_units: scoring_sql.DAYS_BY_TOKEN_UNIT,
     scoring.model_coverage_by_day: scoring_sql.MODEL_COVERAGE,
     scoring.top_unknown_terms: scoring_sql.TOP_UNKNOWN_TERMS,
     scoring.sentiment_driving_terms: scoring_sql.DRIVING_TERMS,

@@ -100,7 +100,8 @@ def test_results_and_index_agree_after_a_stop_between_them(awkward, tables, scor
 def test_quotes_may_arrive_newest_first_and_after_the_posts(awkward, tables, workspace):
     scored = Feed(tables["scored_posts"], ["seq"], 2)
     quotes = Feed(tables["quotes"].selectExpr("*", "-unix_date(trade_date) AS age"), ["age"], 4)
-    replay_with_a_stop([scored, quotes], lambda: [smoothed_index(scored.stream, quotes.stream, workspace)], "quoted_days")
+    feeds = [scored, quotes]
+    replay_with_a_stop(feeds, lambda: [smoothed_index(scored.stream, quotes.stream, workspace)], "quoted_days")
     assert_same_rows(workspace.smoothed_index.read(), awkward.sql(streams_sql.INDEX_ON_QUOTED_DAYS))
 
 

@@ -35,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--no-history", dest="use_history", action="store_false", help="ignore the input's scored posts")
     add("--day", type=datetime.date.fromisoformat, help="analyze: the crawl date (default: the latest)")
     add("--token-unit", choices=TOKEN_UNITS, default="word", help="how texts are read when they are scored")
+    add("--repair-years", action="store_true", help="move posts dated after their crawl back a year")
+    add("--find-new-words", action="store_true", help="let segmentation form words that the dictionary lacks")
     add("--all-days", action="store_true", help="index: keep days without a quote")
     add("--sentence", dest="sentences", action="append", default=[], help="predict: a sentence; may be repeated")
     return parser

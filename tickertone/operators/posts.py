@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.fields import is_missing, null_if_missing, parse_time
@@ -78,10 +78,15 @@ def correct_years(posts: DataFrame) -> DataFrame:
     A post takes the year of its crawl, so a December post crawled in January is dated in the future.
     """
     time = F.col("created_time")
-    in_future = time.cast("date") > F.col("crawl_date")
-    repaired = F.when(in_future, time - F.expr("INTERVAL 1 YEAR")).otherwise(time)
+    moved = _year_before_if_in_future(time)
     parsed = posts.withColumn("created_time", parse_time(time)).where(time.isNotNull())
-    return parsed.withColumns({"corrected": in_future, "created_time": repaired})
+    return parsed.withColumns({"corrected": moved.isNotNull(), "created_time": F.coalesce(moved, time)})
+
+
+def with_repaired_years(posts: DataFrame) -> DataFrame:
+    """The repair of `correct_years` ahead of scoring: all rows stay, and times stay text."""
+    moved = _year_before_if_in_future(parse_time(F.col("created_time")))
+    return posts.withColumn("created_time", F.coalesce(moved.cast("string"), "created_time"))
 
 
 def latest_crawl_date(posts: DataFrame) -> datetime.date | None:
@@ -118,3 +123,7 @@ def readiness(
         .fillna({"has_day_file": False, "n_scored": 0, "n_waiting": 0})
         .select("stock_id", "last_crawl_ts", "last_trade_date", "has_day_file", "n_scored", "n_waiting")
     )
+
+
+def _year_before_if_in_future(time: Column) -> Column:
+    return F.when(time.cast("date") > F.col("crawl_date"), time - F.expr("INTERVAL 1 YEAR"))

@@ -24,6 +24,13 @@ def with_shares(dictionary: DataFrame) -> DataFrame:
     return dictionary.withColumn("share", F.col("freq") / dictionary.agg(F.sum("freq")).scalar())
 
 
+def new_words(segmented: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The Chinese words of several characters in `words` that the dictionary lacks, in dictionary form."""
+    occurrences = segmented.select(F.explode_outer("words").alias("word"))
+    candidates = occurrences.where(is_chinese_word("word") & (F.length("word") > 1))
+    return candidates.groupBy("word").agg(F.count("*").alias("freq")).join(dictionary, "word", "anti")
+
+
 class Segmenter:
     """Cuts runs of Chinese into the words whose shares in a dictionary have the greatest product.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.functions.text import Tokenizer, characters, words
 from tickertone.jobs.scoring import backfill, inserted_posts, rescore, score_day
 from tickertone.operators.diagnostics import coverage_by_day, driving_terms, unknown_terms
+from tickertone.operators.index import compare_labels
 from tickertone.operators.joins import Watchlist
 from tickertone.operators.posts import first_titles, having
 from tickertone.operators.scoring import Scorer, predict_sentences
@@ -54,6 +55,16 @@ def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore(tables["scored_posts"], Scorer(tables["saved_model"]), Workspace.fresh(spark))
 
 
+def compare_token_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stock's daily index differs between reading the stored titles as characters and as words."""
+    tables = ParquetTables(spark, data_dir)
+    scorer, titled = Scorer(tables["saved_model"]), tables["scored_posts"].where("title IS NOT NULL")
+    by_character = scorer.score(titled, characters("title"), ["seq"])
+    labelled = by_character.selectExpr("seq", "stock_id", "created_time", "title", "polarity AS old_polarity")
+    moves = compare_labels(scorer.score(labelled, words("title"), ["seq"]))
+    return moves.withColumnsRenamed({"old_bi": "char_bi", "new_bi": "word_bi"})
+
+
 def model_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's text the model knows. A rising unknown share calls for retraining."""
     tables = ParquetTables(spark, data_dir)

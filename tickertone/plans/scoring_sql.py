@@ -34,15 +34,24 @@ SCORES_BY_WORD = f"SELECT seq, n_known, decision, polarity FROM ({scored(TITLED_
 SCORES_BY_CHARACTER = f"""
     SELECT seq, n_known, decision, polarity FROM ({scored(TITLED_POSTS, characters("title"))})"""
 
-_HISTORY = """
-    SELECT * RENAME (polarity AS stored) FROM scored_posts WHERE created_time IS NOT NULL AND title IS NOT NULL"""
-
-RESCORED_DAYS = f"""
-    SELECT stock_id, created_time::DATE AS post_date, count(*) AS n_posts,
-           count(*) FILTER (stored IS NULL OR stored <> polarity) AS n_changed,
-           ln((1 + count(*) FILTER (stored = 1)) / (1 + count(*) FILTER (stored = 0))) AS old_bi,
-           ln((1 + count(*) FILTER (polarity = 1)) / (1 + count(*) FILTER (polarity = 0))) AS new_bi
-    FROM ({scored(_HISTORY)}) GROUP BY ALL"""
+_WHOLE_ROWS = "FROM scored_posts WHERE created_time IS NOT NULL AND title IS NOT NULL"
+_READ_AS_CHARACTERS = scored(f"SELECT * EXCLUDE (polarity) {_WHOLE_ROWS}", characters("title"))
+
+
+def _index_moves(labelled: str) -> str:
+    posts = f"SELECT seq, stock_id, created_time, title, polarity AS former FROM ({labelled})"
+    return f"""
+        SELECT stock_id, created_time::DATE AS post_date, count(*) AS n_posts,
+               count(*) FILTER (former IS NULL OR former <> polarity) AS n_changed,
+               ln((1 + count(*) FILTER (former = 1)) / (1 + count(*) FILTER (former = 0))) AS old_bi,
+               ln((1 + count(*) FILTER (polarity = 1)) / (1 + count(*) FILTER (polarity = 0))) AS new_bi
+        FROM ({scored(posts)}) GROUP BY ALL"""
+
+
+RESCORED_DAYS = _index_moves(f"SELECT * {_WHOLE_ROWS}")
+
+DAYS_BY_TOKEN_UNIT = f"""
+    SELECT * RENAME (old_bi AS char_bi, new_bi AS word_bi) FROM ({_index_moves(_READ_AS_CHARACTERS)})"""
 
 MODEL_COVERAGE = f"""
     WITH tokens AS (

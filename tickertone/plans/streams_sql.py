@@ -23,9 +23,10 @@ INSERTED_POSTS = f"""
 LIVE_INDEX = stock_days()
 
 _TIMELY_POSTS = f"{VALID_POSTS} AND crawl_date - created_time::DATE IN (0, 1)"
+_FIRST_TIMELY_POSTS = first_of(_TIMELY_POSTS, "stock_id, created_time::DATE, post_id", "crawl_date, seq")
 
 CLOSED_DAY_INDEX = f"""
-    SELECT * FROM ({stock_days(scored(first_of(_TIMELY_POSTS, "stock_id, created_time::DATE, post_id", "crawl_date, seq")))})
+    SELECT * FROM ({stock_days(scored(_FIRST_TIMELY_POSTS))})
     WHERE post_date + 2 <= (SELECT max(crawl_date) FROM posts)"""
 
 INDEX_ON_QUOTED_DAYS = smoothed(

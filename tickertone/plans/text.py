@@ -7,7 +7,7 @@ from tickertone.functions.text import characters_and_runs, corpus_tokens, words
 from tickertone.operators.corpus import balance
 from tickertone.operators.joins import Lookup
 from tickertone.operators.posts import having
-from tickertone.operators.segmentation import Segmenter, count_words, with_shares
+from tickertone.operators.segmentation import Segmenter, count_words, new_words, with_shares
 from tickertone.operators.sentences import raw_sentences
 from tickertone.operators.tfidf import fit_idf, number_terms, weigh_terms
 from tickertone.runtime import checkpointed, spread
@@ -43,6 +43,12 @@ def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segment(ParquetTables(spark, data_dir), find_new_words=True)
 
 
+def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words in the raw sentences that the corpus lacks, with counts: candidates for the dictionary."""
+    tables = ParquetTables(spark, data_dir)
+    return new_words(_segment(tables, find_new_words=True), count_words(tables["corpus"]))
+
+
 def segment_without_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw sentence as single Chinese characters and whole other runs, for when there is no corpus."""
     sentences = raw_sentences(ParquetTables(spark, data_dir)["sentence_lines"])

@@ -71,9 +71,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def writer_tasks(spark: SparkSession) -> int:
-    """How many tasks write a table of many files.
-
-    Left to itself, Spark sizes tasks by bytes, and would have one task create thousands of small files.
-    """
+def full_parallelism(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy, for the few steps that must fix one."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -20,8 +20,8 @@ from tickertone.sources import filesystem, vocabulary_lines
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with a header and the stock ids in its first column."""
-    return spark.read.csv(path, "stock_id string", header=True).dropna()
+    """A CSV file with a header and the stocks in its column `id`."""
+    return spark.read.csv(path, header=True, inferSchema=False).selectExpr("id AS stock_id").dropna()
 
 
 def read_post_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone import schemas
-from tickertone.runtime import new_run_folder, writer_tasks
+from tickertone.runtime import full_parallelism, new_run_folder
 from tickertone.sources import filesystem
 from tickertone.sources.store import Store
 
@@ -175,7 +175,7 @@ class Workspace:
 
     def index_files(self, schema: StructType) -> Store:
         """The exported index: one CSV file per stock, with a header, in date order."""
-        n_tasks = writer_tasks(self.spark)
+        n_tasks = full_parallelism(self.spark)
         return self.store(
             "index_files",
             schema,
@@ -209,4 +209,5 @@ class Workspace:
 
 def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Sorted, equally large ranges: a large folder is shared among tasks, and a small one gets one file."""
-    return rows.repartitionByRange(writer_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
+    # Left to itself, Spark sizes tasks by bytes, and would have one task create thousands of small files.
+    return rows.repartitionByRange(full_parallelism(rows.sparkSession), *order).sortWithinPartitions(*order)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickertone.runtime import new_run_folder, session_settings
+from tickertone.runtime import full_parallelism, new_run_folder, session_settings
 from tickertone.sources import filesystem
 from tickertone.streaming.batches import read_inbox
 
@@ -17,30 +17,32 @@ class Feed:
     def __init__(self, table: DataFrame, order_by: Sequence[str], n_deliveries: int = 3):
         self._spark = table.sparkSession
         folder = new_run_folder(self._spark)
-        self._inbox = f"{folder}/inbox"
+        self._inbox, waiting = f"{folder}/inbox", f"{folder}/waiting"
         # The files cover consecutive ranges of the order, and there are about as many as the table has splits.
-        files_per_delivery = max(1, math.ceil(table.rdd.getNumPartitions() / n_deliveries))
-        table.repartitionByRange(files_per_delivery * n_deliveries, *order_by).write.parquet(f"{folder}/waiting")
-        files = sorted(filesystem.find(self._spark, f"{folder}/waiting/part-*"), key=_range_number)
-        self._deliveries = [files[at : at + files_per_delivery] for at in range(0, len(files), files_per_delivery)]
+        self._files_per_delivery = max(1, math.ceil(table.rdd.getNumPartitions() / n_deliveries))
+        self.n_files = self._files_per_delivery * n_deliveries
+        table.repartitionByRange(self.n_files, *order_by).write.parquet(waiting)
+        self._waiting = sorted(filesystem.find(self._spark, f"{waiting}/part-*"), key=_range_number)
         filesystem.make_folder(self._spark, self._inbox)
         self.stream = read_inbox(self._spark, self._inbox, table.schema)
 
     @property
     def is_finished(self) -> bool:
-        return not self._deliveries
+        return not self._waiting
 
     def deliver(self) -> None:
         """Put the next delivery, if there is one, into the inbox."""
-        for file in self._deliveries.pop(0) if self._deliveries else ():
+        for file in self._waiting[: self._files_per_delivery]:
             filesystem.move_into(self._spark, file, self._inbox)
+        del self._waiting[: self._files_per_delivery]
 
 
 def drain(writers: Sequence[DataStreamWriter]) -> None:
     """Run streams from where they stopped until they have handled all that has arrived."""
     queries = []
     try:
-        queries.extend(writer.trigger(availableNow=True).start() for writer in writers)
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -51,12 +53,17 @@ def drain(writers: Sequence[DataStreamWriter]) -> None:
 def replay(feeds: Sequence[Feed], writers: Sequence[DataStreamWriter]) -> None:
     """Deliver and drain in turn, so that each delivery is one whole batch on any file system."""
     spark = feeds[0].stream.sparkSession
+    # Spark cannot merge the partitions of streaming state at run time, so they are sized by the input here.
+    n_partitions = min(sum(feed.n_files for feed in feeds), full_parallelism(spark))
     while not all(feed.is_finished for feed in feeds):
         for feed in feeds:
             feed.deliver()
-        # A batch without data only acts on the watermark, which the next delivery's batch does anyway.
-        is_last = all(feed.is_finished for feed in feeds)
-        with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": is_last}):
+        settings = {
+            "spark.sql.shuffle.partitions": n_partitions,
+            # A batch without data only acts on the watermark, which the next delivery's batch does anyway.
+            "spark.sql.streaming.noDataMicroBatches.enabled": all(feed.is_finished for feed in feeds),
+        }
+        with session_settings(spark, settings):
             drain(writers)
 
 
