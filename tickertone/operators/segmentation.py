@@ -24,13 +24,6 @@ def with_shares(dictionary: DataFrame) -> DataFrame:
     return dictionary.withColumn("share", F.col("freq") / dictionary.agg(F.sum("freq")).scalar())
 
 
-def new_words(segmented: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The Chinese words of several characters in `words` that the dictionary lacks, in dictionary form."""
-    occurrences = segmented.select(F.explode_outer("words").alias("word"))
-    candidates = occurrences.where(is_chinese_word("word") & (F.length("word") > 1))
-    return candidates.groupBy("word").agg(F.count("*").alias("freq")).join(dictionary, "word", "anti")
-
-
 class Segmenter:
     """Cuts runs of Chinese into the words whose shares in a dictionary have the greatest product.
 
@@ -60,6 +53,13 @@ class Segmenter:
         with_counts = rows.join(self._words_within(rows, text, key), list(key), "left")
         return with_counts.withColumn("words", self._cut_by_own_words(text, "_counts")).drop("_counts")
 
+    def count_new_words(self, segmented: DataFrame) -> DataFrame:
+        """The Chinese words of several characters in `words` that the dictionary lacks, as `word, freq`."""
+        # A plain explode would add a filter on `words`, and Spark would segment every text again for it.
+        occurrences = segmented.select(F.explode_outer("words").alias("word"))
+        candidates = occurrences.where(is_chinese_word("word") & (F.length("word") > 1))
+        return candidates.groupBy("word").agg(F.count("*").alias("freq")).join(self._words.table, "word", "anti")
+
     def _cut_by_broadcast(self, text: Column) -> Column:
         broadcast, spelling = self._broadcast, self._spelling
 

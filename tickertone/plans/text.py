@@ -7,7 +7,7 @@ from tickertone.functions.text import characters_and_runs, corpus_tokens, words
 from tickertone.operators.corpus import balance
 from tickertone.operators.joins import Lookup
 from tickertone.operators.posts import having
-from tickertone.operators.segmentation import Segmenter, count_words, new_words, with_shares
+from tickertone.operators.segmentation import Segmenter, count_words, with_shares
 from tickertone.operators.sentences import raw_sentences
 from tickertone.operators.tfidf import fit_idf, number_terms, weigh_terms
 from tickertone.runtime import checkpointed, spread
@@ -35,18 +35,21 @@ def build_word_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw sentence cut into its most probable words by the corpus's dictionary."""
-    return _segment(ParquetTables(spark, data_dir), find_new_words=False)
+    tables = ParquetTables(spark, data_dir)
+    return _segment(tables["sentence_lines"], Segmenter(count_words(tables["corpus"])))
 
 
 def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw sentence cut into words, among them names and slang that the dictionary lacks."""
-    return _segment(ParquetTables(spark, data_dir), find_new_words=True)
+    tables = ParquetTables(spark, data_dir)
+    return _segment(tables["sentence_lines"], Segmenter(count_words(tables["corpus"]), find_new_words=True))
 
 
 def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in the raw sentences that the corpus lacks, with counts: candidates for the dictionary."""
     tables = ParquetTables(spark, data_dir)
-    return new_words(_segment(tables, find_new_words=True), count_words(tables["corpus"]))
+    segmenter = Segmenter(count_words(tables["corpus"]), find_new_words=True)
+    return segmenter.count_new_words(_segment(tables["sentence_lines"], segmenter))
 
 
 def segment_without_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,6 @@ def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("seq", "term", "term_count", "weight")
 
 
-def _segment(tables: ParquetTables, find_new_words: bool) -> DataFrame:
-    segmenter = Segmenter(count_words(tables["corpus"]), find_new_words)
-    sentences = raw_sentences(spread(tables["sentence_lines"]))
+def _segment(lines: DataFrame, segmenter: Segmenter) -> DataFrame:
+    sentences = raw_sentences(spread(lines))
     return segmenter.segment(sentences, F.col("sentence"), ["line_id"]).select("line_id", "words")
