@@ -7,7 +7,7 @@ joined by a salted shuffle when it is too large.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.runtime import checkpointed
@@ -22,7 +22,7 @@ _DEFAULT_ROWS_PER_SALT = 2_000_000
 _ROW_BYTES = 48
 _FIELD_BYTES = 8
 
-# Keys beyond the most frequent ones need no salt: none has more than this fraction's share of the rows.
+# Bounds the broadcast list of hot keys. Any other key holds under 1/100,000 of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 100_000
 
 
@@ -34,26 +34,25 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 class Salting:
-    """Spreads each frequent key of `rows` over as many tasks as its row count calls for."""
+    """Spreads each frequent key of `rows`, null included, over as many tasks as its row count calls for."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str], row_id: Sequence[str]):
         rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
         self._key = list(key)
-        salts = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        salts = rows.groupBy(_key_hash(key)).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         hot_keys = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
         self._hot_keys = F.broadcast(checkpointed(hot_keys))
         # A hash and not a random number, so that a retried task sends each row the same way.
-        salt = F.pmod(F.xxhash64(*row_id), "_salts")
-        self._rows = self._with_salts(rows).withColumn("_salt", salt).drop("_salts")
+        self._rows = self._salted(rows, F.pmod(F.xxhash64(*row_id), "_salts"))
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to `table`, whose row for a frequent key is repeated once per salt."""
-        salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        copies = self._with_salts(table).withColumn("_salt", salt).drop("_salts")
+        copies = self._salted(table, F.expr("explode(sequence(0, _salts - 1))"))
         return self._rows.join(copies, [*self._key, "_salt"], how).drop("_salt")
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hot_keys, self._key, "left").fillna({"_salts": 1})
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.select("*", _key_hash(self._key)).join(self._hot_keys, "_key_hash", "left")
+        return counted.fillna({"_salts": 1}).select(*rows.columns, salt.alias("_salt"))
 
 
 class Lookup:
@@ -93,9 +92,8 @@ def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_rows: in
     """
     if n_rows * (_ROW_BYTES + _FIELD_BYTES) > _broadcast_limit(stored.sparkSession):
         return stored
-    key_hash = F.xxhash64(*key).alias("_key_hash")
-    hashes = F.broadcast(rows.select(key_hash))
-    return stored.select("*", key_hash).join(hashes, "_key_hash", "semi").drop("_key_hash")
+    hashes = F.broadcast(rows.select(_key_hash(key)))
+    return stored.select("*", _key_hash(key)).join(hashes, "_key_hash", "semi").drop("_key_hash")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,5 +101,10 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(stored.select(*key).distinct(), list(key), "anti")
 
 
+def _key_hash(key: Sequence[str]) -> Column:
+    """A stand-in for a key that has a fixed size and is never null. A collision costs work, never a result."""
+    return F.xxhash64(*key).alias("_key_hash")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))

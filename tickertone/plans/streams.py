@@ -68,7 +68,7 @@ def stream_index_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed trading-day index as maintained while scored posts and quotes both stream in."""
     tables, workspace = ParquetTables(spark, data_dir), Workspace.fresh(spark)
     scored = Feed(tables["scored_posts"].drop("post_id", "title"), ["seq"])
-    quotes = Feed(tables["quotes"].select("stock_id", "trade_date", "close_price"), ["trade_date", "stock_id"])
+    quotes = Feed(tables["quotes"].select("stock_id", "trade_date", "close_price"))
     replay([scored, quotes], [smoothed_index(scored.stream, quotes.stream, workspace)])
     return workspace.smoothed_index.read()
 

@@ -4,6 +4,8 @@ A path may be a file, a folder or a glob pattern. Ids are always read as text. W
 line wins, rows carry their number in the order of file names and lines.
 """
 
+import datetime
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -92,50 +94,50 @@ def read_embedding_lines(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextTables:
-    """A folder that holds the inputs as the text files named in `LAYOUT`."""
+    """A folder that holds the inputs as text files. With a `day`, the daily files of others are not opened."""
 
     spark: SparkSession
     folder: str
-
-    LAYOUT = {
-        "watchlist": "stocks.csv",
-        "post_lines": "ID-*/*.csv",
-        "posts": "ID-*/*.csv",
-        "scored_posts": "results/*[0-9].csv",
-        "corpus": "positive.txt",
-        "quote_files": "[0-9]*.csv",
-        "quotes": "id-*.csv",
-        "sentence_lines": "{train,dev,test}.csv",
-        "saved_vocab": "vocabs",
-        "embedding_lines": "word.emb",
-    }
+    day: datetime.date | None = None
 
     def __contains__(self, name: str) -> bool:
-        return name in self.LAYOUT and bool(self._find(name))
+        return name in _LAYOUT and filesystem.exists(self.spark, self._path(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise FileNotFoundError(f"{self.folder} holds no text files for {name}")
-        path = f"{self.folder}/{self.LAYOUT[name]}"
-        if name == "corpus":
-            return read_corpus(self.spark, path, f"{self.folder}/negative.txt")
-        if name == "sentence_lines":
-            present = {file.rsplit("/", 1)[1].removesuffix(".csv"): file for file in self._find(name)}
-            return read_sentence_lines(self.spark, present)
-        readers = {
-            "watchlist": read_watchlist,
-            "post_lines": read_post_lines,
-            "posts": read_posts,
-            "scored_posts": read_scored_posts,
-            "quote_files": read_quote_files,
-            "quotes": read_quotes,
-            "saved_vocab": read_vocabularies,
-            "embedding_lines": read_embedding_lines,
-        }
-        return readers[name](self.spark, path)
-
-    def _find(self, name: str) -> list[str]:
-        return filesystem.find(self.spark, f"{self.folder}/{self.LAYOUT[name]}")
+        if name not in _LAYOUT:
+            raise ValueError(f"{name} has no text form; it must be given as a Parquet table")
+        _, read = _LAYOUT[name]
+        return read(self.spark, self._path(name))
+
+    def _path(self, name: str) -> str:
+        pattern, _ = _LAYOUT[name]
+        return f"{self.folder}/{pattern.replace('<day>', str(self.day or '*'))}"
+
+
+def _read_corpus_pair(spark: SparkSession, positive_path: str) -> DataFrame:
+    return read_corpus(spark, positive_path, posixpath.join(posixpath.dirname(positive_path), "negative.txt"))
+
+
+def _read_present_sentence_files(spark: SparkSession, pattern: str) -> DataFrame:
+    files = filesystem.find(spark, pattern)
+    if not files:
+        raise FileNotFoundError(pattern)
+    return read_sentence_lines(spark, {posixpath.basename(file).removesuffix(".csv"): file for file in files})
+
+
+# Where each table lies in a folder of text files, and its reader.
+_LAYOUT = {
+    "watchlist": ("stocks.csv", read_watchlist),
+    "post_lines": ("ID-*/<day>.csv", read_post_lines),
+    "posts": ("ID-*/<day>.csv", read_posts),
+    "scored_posts": ("results/*[0-9].csv", read_scored_posts),
+    "corpus": ("positive.txt", _read_corpus_pair),
+    "quote_files": ("[0-9]*.csv", read_quote_files),
+    "quotes": ("id-*.csv", read_quotes),
+    "sentence_lines": ("{train,dev,test}.csv", _read_present_sentence_files),
+    "saved_vocab": ("vocabs", read_vocabularies),
+    "embedding_lines": ("word.emb", read_embedding_lines),
+}
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ class ParquetTables:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
     def __contains__(self, name: str) -> bool:
-        return bool(filesystem.find(self.spark, self._path(name)))
+        return filesystem.exists(self.spark, self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

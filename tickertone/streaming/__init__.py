@@ -1,4 +1,5 @@
 """Continuous jobs. Each takes streaming DataFrames and returns writers, to be started with any trigger.
 
 Every batch is written under a label of its own, so a batch that is replayed after a stop is not stored twice.
+Labels follow the stream's progress folder in the workspace, so the two must be kept or dropped together.
 """

@@ -1,9 +1,9 @@
 """Running stored tables through the continuous jobs, to build up their state or to repeat a period."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickertone.runtime import full_parallelism, new_run_folder, session_settings
@@ -12,16 +12,20 @@ from tickertone.streaming.batches import read_inbox
 
 
 class Feed:
-    """A table as a `stream` that receives all its rows, unchanged and in order, in a few deliveries."""
+    """A table as a `stream` that receives all its rows, unchanged, in a few deliveries.
 
-    def __init__(self, table: DataFrame, order_by: Sequence[str], n_deliveries: int = 3):
+    The deliveries follow `order_by`. Without it, rows are dealt out evenly in no particular order.
+    """
+
+    def __init__(self, table: DataFrame, order_by: Sequence[str] = (), n_deliveries: int = 3):
         self._spark = table.sparkSession
         folder = new_run_folder(self._spark)
         self._inbox, waiting = f"{folder}/inbox", f"{folder}/waiting"
-        # The files cover consecutive ranges of the order, and there are about as many as the table has splits.
+        # About as many files as the table has splits, so that writing and reading them scale with it.
         self._files_per_delivery = max(1, math.ceil(table.rdd.getNumPartitions() / n_deliveries))
         self.n_files = self._files_per_delivery * n_deliveries
-        table.repartitionByRange(self.n_files, *order_by).write.parquet(waiting)
+        files = table.repartitionByRange(self.n_files, *order_by) if order_by else table.repartition(self.n_files)
+        files.write.parquet(waiting)
         self._waiting = sorted(filesystem.find(self._spark, f"{waiting}/part-*"), key=_range_number)
         filesystem.make_folder(self._spark, self._inbox)
         self.stream = read_inbox(self._spark, self._inbox, table.schema)
@@ -37,34 +41,40 @@ class Feed:
         del self._waiting[: self._files_per_delivery]
 
 
-def drain(writers: Sequence[DataStreamWriter]) -> None:
-    """Run streams from where they stopped until they have handled all that has arrived."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def replay(feeds: Sequence[Feed], writers: Sequence[DataStreamWriter]) -> None:
-    """Deliver and drain in turn, so that each delivery is one whole batch on any file system."""
+    """Deliver, and run the streams until they have caught up, in turn until all rows have passed.
+
+    No stream is running while files arrive, so each delivery is one whole batch on any file system. After a
+    failure, calling this again goes on from where the streams stopped.
+    """
     spark = feeds[0].stream.sparkSession
     # Spark cannot merge the partitions of streaming state at run time, so they are sized by the input here.
     n_partitions = min(sum(feed.n_files for feed in feeds), full_parallelism(spark))
-    while not all(feed.is_finished for feed in feeds):
+    is_last = False
+    while not is_last:
         for feed in feeds:
             feed.deliver()
+        is_last = all(feed.is_finished for feed in feeds)
         settings = {
             "spark.sql.shuffle.partitions": n_partitions,
             # A batch without data only acts on the watermark, which the next delivery's batch does anyway.
-            "spark.sql.streaming.noDataMicroBatches.enabled": all(feed.is_finished for feed in feeds),
+            "spark.sql.streaming.noDataMicroBatches.enabled": is_last,
         }
+        _catch_up(spark, writers, settings)
+
+
+def _catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, int | bool]) -> None:
+    queries = []
+    try:
+        # A stream copies the session's settings as it starts.
         with session_settings(spark, settings):
-            drain(writers)
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _range_number(file: str) -> int:
