@@ -115,7 +115,7 @@ def test_text_files_lead_to_an_index(spark, folder, tmp_path):
     ]
     assert values_of(step("backfill"), "post_id", "polarity") == [("05", 0), ("07", 1)]
     assert values_of(step("index"), "post_date", "bi_simple", "close_price") == [(date(2024, 3, 1), 1.0, 9.5)]
-    assert step("index", all_days=True).count() == 3
+    assert step("index", all_days=True, use_history=False).count() == 3, "the history is in the store for good"
     assert values_of(step("predict"), "segmented").count(("大涨 了",)) == 1
 
 

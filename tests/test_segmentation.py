@@ -17,7 +17,9 @@ from tickertone.plans import scoring, streams, text
 
 
 def cut(sentence: str, counts: dict[str, int]) -> list[str]:
-    return Lexicon.from_counts(counts, exact_log(sum(counts.values()) or 1)).cut(sentence)
+    log_total = exact_log(sum(counts.values()) or 1)
+    weights = {word: exact_log(count) - log_total for word, count in counts.items()}
+    return Lexicon.from_weights(weights, -log_total).cut(sentence)
 
 
 def segmented_lines(dataset) -> list[dict]:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,31 +28,42 @@ def with_shares(dictionary: DataFrame) -> DataFrame:
 class Segmenter:
     """Cuts runs of Chinese into the words whose shares in a dictionary have the greatest product.
 
-    A dictionary that fits is broadcast, and texts are cut where they lie. A larger one stays distributed,
-    and a join brings each text just the words that occur in it.
+    A dictionary that fits is broadcast, and texts are cut where they lie. Of a larger one only the single
+    characters are, which their range bounds; joins bring each text the longer words that occur in it.
 
     With `find_new_words`, characters that the dictionary leaves single may join into a word it lacks, such
     as a new name, where that is the more probable reading.
     """
 
     def __init__(self, dictionary: DataFrame, find_new_words: bool = False):
-        dictionary = checkpointed(dictionary.select("word", "freq"))
+        dictionary = checkpointed(dictionary.select("word", "freq", _exact_logs("freq").alias("log_freq")))
         total = dictionary.agg(F.sum("freq")).first()[0] or 1
-        self._log_total = exact_log(total)
-        self._words = Lookup(dictionary.where(is_chinese_word("word")), "word")
-        self._spelling = _fit_spelling(self._words.table, total) if find_new_words else None
-        if self._words.is_small:
-            counts = self._words.table.toArrow().to_pydict()
-            lexicon = Lexicon.from_counts(dict(zip(counts["word"], counts["freq"])), self._log_total)
-            self._broadcast = dictionary.sparkSession.sparkContext.broadcast(tuple(lexicon))
+        log_total, chinese = exact_log(total), dictionary.where(is_chinese_word("word"))
+        self._words = Lookup(chinese.select("word", (F.col("log_freq") - log_total).alias("weight")), "word")
+        self._spelling = _fit_spelling(chinese, total) if find_new_words else None
+
+        shared = self._words.table if self._words.is_small else self._words.table.where("length(word) = 1")
+        # A character outside the dictionary weighs as much as a single occurrence.
+        lexicon = Lexicon.from_weights(_as_dict(*shared.toArrow().columns), unseen_character=-log_total)
+        self._broadcast = dictionary.sparkSession.sparkContext.broadcast(tuple(lexicon))
 
     def segment(self, rows: DataFrame, text: Column, key: Sequence[str]) -> DataFrame:
         """Add `words`, the words of `text` in order. `key` identifies a row and is never null."""
+        broadcast, spelling = self._broadcast, self._spelling
+
+        @F.arrow_udf("array<string>")
+        def cut_words(texts: pa.Array, joined_words: pa.Array = None) -> pa.Array:
+            lexicon = Lexicon(*broadcast.value)
+            if joined_words is not None:
+                weights = lexicon.weights | _as_dict(*joined_words.flatten().flatten())
+                lexicon = Lexicon.from_weights(weights, lexicon.unseen_character)
+            return pa.array([lexicon.cut(one, spelling) for one in texts.to_pylist()], pa.list_(pa.string()))
+
         text = F.coalesce(text, F.lit(""))
         if self._words.is_small:
-            return rows.withColumn("words", self._cut_by_broadcast(text))
-        with_counts = rows.join(self._words_within(rows, text, key), list(key), "left")
-        return with_counts.withColumn("words", self._cut_by_own_words(text, "_counts")).drop("_counts")
+            return rows.withColumn("words", cut_words(text))
+        joined = rows.join(self._longer_words_within(rows, text, key), list(key), "left")
+        return joined.withColumn("words", cut_words(text, "_found")).drop("_found")
 
     def count_new_words(self, segmented: DataFrame) -> DataFrame:
         """The Chinese words of several characters in `words` that the dictionary lacks, as `word, freq`."""
@@ -60,39 +72,45 @@ class Segmenter:
         candidates = occurrences.where(is_chinese_word("word") & (F.length("word") > 1))
         return candidates.groupBy("word").agg(F.count("*").alias("freq")).join(self._words.table, "word", "anti")
 
-    def _cut_by_broadcast(self, text: Column) -> Column:
-        broadcast, spelling = self._broadcast, self._spelling
-
-        @F.arrow_udf("array<string>")
-        def cut_words(texts: pa.Array) -> pa.Array:
-            lexicon = Lexicon(*broadcast.value)
-            return pa.array([lexicon.cut(one, spelling) for one in texts.to_pylist()], pa.list_(pa.string()))
+    @cached_property
+    def _beginnings(self) -> Lookup:
+        """For each `pair` of characters that begins a word, the `lengths` of such words."""
+        longer = self._words.table.where("length(word) > 1")
+        lengths = longer.groupBy(F.expr("left(word, 2) AS pair")).agg(F.expr("collect_set(length(word)) AS lengths"))
+        return Lookup(checkpointed(lengths), "pair")
+
+    def _longer_words_within(self, rows: DataFrame, text: Column, key: Sequence[str]) -> DataFrame:
+        """Per row, the dictionary's words of several characters that occur anywhere in its text.
+
+        Each place in a text first finds the lengths worth trying there, so that few stretches are looked up.
+        """
+        longest = self._beginnings.table.agg(F.max(F.array_max("lengths"))).scalar()
+        places = (
+            rows.select(*key, F.explode(F.regexp_extract_all(text, F.lit(f"[{HAN}]{{2,}}"), 0)).alias("run"))
+            .withColumn("start", F.expr("explode(sequence(1, length(run) - 1))"))
+            .select(*key, F.substr("run", "start", longest).alias("rest"))
+            .withColumn("pair", F.expr("left(rest, 2)"))
+        )
+        stretches = (
+            self._beginnings.join(places, key)
+            .withColumn("size", F.explode("lengths"))
+            .select(*key, F.left("rest", "size").alias("word"))
+        )
+        found = F.collect_list(F.struct("word", "weight")).alias("_found")
+        return self._words.join(stretches, key).groupBy(*key).agg(found)
 
-        return cut_words(text)
 
-    def _cut_by_own_words(self, text: Column, counts: str) -> Column:
-        log_total, spelling = self._log_total, self._spelling
+def _exact_logs(counts: str) -> Column:
+    @F.arrow_udf("bigint")
+    def exact_logs(values: pa.Array) -> pa.Array:
+        distinct = values.dictionary_encode()
+        return pa.array(map(exact_log, distinct.dictionary.to_pylist()), pa.int64()).take(distinct.indices)
 
-        @F.arrow_udf("array<string>")
-        def cut_words(texts: pa.Array, own_counts: pa.Array) -> pa.Array:
-            lexicons = (Lexicon.from_counts(dict(own or ()), log_total) for own in own_counts.to_pylist())
-            cuts = [lexicon.cut(one, spelling) for lexicon, one in zip(lexicons, texts.to_pylist())]
-            return pa.array(cuts, pa.list_(pa.string()))
+    return exact_logs(counts)
 
-        return cut_words(text, counts)
 
-    def _words_within(self, rows: DataFrame, text: Column, key: Sequence[str]) -> DataFrame:
-        """Per row, the counts of the dictionary words that occur anywhere in its text."""
-        lengths = self._words.table.agg(F.collect_set(F.length("word"))).scalar()
-        stretches = (
-            rows.select(*key, F.explode(F.regexp_extract_all(text, F.lit(f"[{HAN}]+"), 0)).alias("_run"))
-            .withColumn("_length", F.explode(lengths))
-            .where("_length <= length(_run)")
-            .withColumn("_start", F.expr("explode(sequence(1, length(_run) - _length + 1))"))
-            .select(*key, F.substr("_run", "_start", "_length").alias("word"))
-        )
-        counts = F.map_from_entries(F.collect_set(F.struct("word", "freq"))).alias("_counts")
-        return self._words.join(stretches, key).groupBy(*key).agg(counts)
+def _as_dict(words: pa.Array, weights: pa.Array) -> dict[str, int]:
+    return dict(zip(words.to_numpy(zero_copy_only=False), weights.to_numpy().tolist()))
 
 
 def _fit_spelling(chinese_words: DataFrame, total: int) -> Spelling:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickertone.sources import filesystem
 
-_COMMIT_NAME = re.compile(r"/commit=(\d+)-(full|part)-([\w.-]*)(?:/_SUCCESS)?$")
+_COMMIT_NAME = re.compile(r"/commit=(\d+)-(full|part)-?([\w.-]*)(?:/_SUCCESS)?$")
 _COMMITS_PER_COMPACTION = 32
 
 
@@ -29,7 +29,8 @@ class Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"commit={self.number:09d}-{'full' if self.is_full else 'part'}-{self.label}"
+        name = f"commit={self.number:09d}-{'full' if self.is_full else 'part'}"
+        return f"{name}-{self.label}" if self.label else name
 
 
 _INITIAL = Commit(0, True, "initial")

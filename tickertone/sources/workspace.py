@@ -43,8 +43,10 @@ _UNQUOTED_CSV = {
 class Workspace:
     """An output folder. Stores are created by their first write.
 
-    `history` is a table of scored posts that the results store starts from. With `stock_folders`, daily
-    posts get a folder per stock within each day, which suits a few very busy boards.
+    `history` is a table of scored posts that the results store starts from. It is read where it lies, and
+    so must be given each time; `jobs.scoring.import_history` copies it in for good instead.
+
+    With `stock_folders`, daily posts get a folder per stock within each day, which suits a few busy boards.
     """
 
     spark: SparkSession
