@@ -37,7 +37,6 @@ class JoinPasses:
         self._last_state_of = {}
 
     def probe(self, mixes: Mapping[int, np.ndarray]) -> dict[int, Probe]:
-        """Evaluate the given mix of each fit's trail, and add the point and its gradient to the trail."""
         mix = _of_fit({fit: F.lit(weights).cast("array<double>") for fit, weights in mixes.items()})
         point = F.aggregate(F.zip_with("trail", mix, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
         points = (
@@ -55,7 +54,6 @@ class JoinPasses:
         return self._summarise(mixes)
 
     def model(self, fit: int, point: int) -> DataFrame:
-        """The model at one point of a fit's trail."""
         coef = F.get("trail", point) * F.col("scale")
         return self._last_state_of[fit].where(F.col("fit") == fit).select("term", "idf", coef.alias("coef"))
 

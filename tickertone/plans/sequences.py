@@ -76,5 +76,5 @@ def load_embedding_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every saved token: pretrained where there is one, zeros for padding, else random."""
     tables = ParquetTables(spark, data_dir)
-    vocabulary = Vocabulary(tables["saved_vocab"])
+    vocabulary = Vocabulary(spread(tables["saved_vocab"]))
     return jobs.embed_vocabulary(tables["embedding_lines"], vocabulary, Workspace.fresh(spark))
