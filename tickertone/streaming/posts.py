@@ -44,18 +44,19 @@ def drop_recent_repeats(posts: DataFrame, workspace: Workspace) -> DataStreamWri
     `dropDuplicatesWithinWatermark`, a repeat renews the memory, and batch boundaries do not matter.
     """
     store = workspace.passed_posts
-    days = F.array(instant_of(F.col("crawl_date")), instant_of(F.date_add("crawl_date", 1)))
-    claim = F.struct("crawl_date", "seq", "created_time", "title", F.current_timestamp().alias("batch_time"))
+    own_row = F.struct("created_time", "title", F.current_timestamp().alias("batch_time"))
+    claim = F.struct("crawl_date", "seq", F.when(F.col("days_ahead") == 0, own_row).alias("row"))
     first_claims = (
         having(posts, "post_id")
-        .select(*POST_KEY, claim.alias("claim"), F.explode(days).alias("day"))
+        .withColumn("days_ahead", F.explode(F.lit([0, 1])))
+        .select(*POST_KEY, claim.alias("claim"), instant_of(F.date_add("crawl_date", "days_ahead")).alias("day"))
         .withWatermark("day", "2 days")
         .groupBy(*POST_KEY, "day")
         .agg(F.min("claim").alias("claim"))
-        .select(*POST_KEY, "day", "claim.*")
+        .select(*POST_KEY, "claim.seq", "claim.crawl_date", "claim.row.*")
     )
     # A later repeat makes Spark emit the first claim again; the batch's time, which a replay keeps, shows that.
-    passes = (F.col("day") == instant_of(F.col("crawl_date"))) & (F.col("batch_time") == F.current_timestamp())
+    passes = F.col("batch_time") == F.current_timestamp()
 
     def store_passed(batch: DataFrame, label: str) -> None:
         append_stateful(store, batch, label)

@@ -21,8 +21,9 @@ class Feed:
         self._spark = table.sparkSession
         folder = new_run_folder(self._spark)
         self._inbox, waiting = f"{folder}/inbox", f"{folder}/waiting"
-        # About as many files as the table has splits, so that writing and reading them scale with it.
-        self._files_per_delivery = max(1, math.ceil(table.rdd.getNumPartitions() / n_deliveries))
+        # About a file per split of the table, until a delivery has one for every task of the cluster.
+        splits_per_delivery = max(1, math.ceil(table.rdd.getNumPartitions() / n_deliveries))
+        self._files_per_delivery = min(splits_per_delivery, full_parallelism(self._spark))
         self.n_files = self._files_per_delivery * n_deliveries
         files = table.repartitionByRange(self.n_files, *order_by) if order_by else table.repartition(self.n_files)
         files.write.parquet(waiting)
