@@ -42,7 +42,7 @@ def awkward(tmp_path_factory):
     return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def dataset(request):
     return request.getfixturevalue(request.param)
 

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from tests.support.datasets import Dataset
+from tests.support.together import run_selected_queries
 from tickertone.plans import crawl, estimates, index, posts, scoring, sequences, streams, text, training
 
 QUERIES = [
@@ -24,11 +25,12 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
+def outcomes(request, spark, tmp_path_factory):
     special = [("<PAD>", 0, "token2id"), ("<UNK>", 1, "token2id"), ("<PAD>", 0, "label2id")]
-    return Dataset.write(tmp_path_factory.mktemp("empty"), {"saved_vocab": special})
+    empty = Dataset.write(tmp_path_factory.mktemp("empty"), {"saved_vocab": special})
+    return run_selected_queries(request, spark, empty)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_on_empty_tables(spark, empty, query):
-    assert len(query(spark, empty.folder).collect()) == FIXED_ROWS.get(query, 0)
+def test_query_on_empty_tables(outcomes, query):
+    assert len(outcomes[query].result()) == FIXED_ROWS.get(query, 0)

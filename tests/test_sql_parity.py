@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.datasets import assert_same_rows
+from tests.support.together import run_selected_queries
 from tickertone.plans import (
     index,
     index_sql,
@@ -83,11 +84,16 @@ WITH_LOOKUPS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dataset):
+    return run_selected_queries(request, spark, dataset)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_sql(spark, dataset, query):
+def test_query_equals_its_sql(dataset, outcomes, query):
     expected = dataset.sql(STATEMENTS[query])
     assert expected
-    assert_same_rows(query(spark, dataset.folder), expected)
+    assert_same_rows(outcomes[query].result(), expected)
 
 
 @pytest.mark.parametrize("query", WITH_LOOKUPS)
