@@ -16,6 +16,7 @@ from tickertone.operators.segmentation import Segmenter, count_words
 from tickertone.operators.sentences import raw_sentences
 from tickertone.plans import scoring, shared_sql, streams, streams_sql
 from tickertone.sources.tables import ParquetTables
+from tickertone.streaming.batches import for_each_batch
 from tickertone.streaming.index import closed_day_index, live_index, score_and_index, smoothed_index
 from tickertone.streaming.posts import drop_recent_repeats, extract_posts, predict, score_posts
 from tickertone.streaming.replay import Feed, replay
@@ -44,6 +45,14 @@ def days_in_state(spark, workspace, name: str) -> set[date]:
     return {day for (day,) in days.distinct().collect()}
 
 
+def test_a_large_table_arrives_whole_and_in_order_in_more_batches(spark, workspace):
+    feed, batches = Feed(spark.range(0, 5000, 1, 150).selectExpr("-id AS seq"), ["seq"]), []
+    writer = for_each_batch(feed.stream, workspace, "all", lambda rows, _: batches.append(values_of(rows, "*")))
+    replay([feed], [writer])
+    assert len(batches) == 5
+    assert [seq for batch in batches for (seq,) in batch] == list(range(-4999, 1))
+
+
 def test_extraction_resumes(spark, awkward, tables, workspace):
     pages, watchlist = Feed(tables["board_pages"], ["page_id"], 2), Watchlist(tables["watchlist"])
     replay_with_a_stop([pages], lambda: [extract_posts(pages.stream, watchlist, workspace)], "first_sightings")

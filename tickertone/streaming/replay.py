@@ -10,20 +10,24 @@ from tickertone.runtime import full_parallelism, new_run_folder, session_setting
 from tickertone.sources import filesystem
 from tickertone.streaming.batches import read_inbox
 
+# With the usual splits of 128 MB, a task gets about 1 GB of a delivery at most.
+_MAX_SPLITS_PER_FILE = 8
+
 
 class Feed:
-    """A table as a `stream` that receives all its rows, unchanged, in a few deliveries.
+    """A table as a `stream` that receives all its rows, unchanged, in several deliveries.
 
     The deliveries follow `order_by`. Without it, rows are dealt out evenly in no particular order.
     """
 
-    def __init__(self, table: DataFrame, order_by: Sequence[str] = (), n_deliveries: int = 3):
+    def __init__(self, table: DataFrame, order_by: Sequence[str] = (), min_deliveries: int = 3):
         self._spark = table.sparkSession
         folder = new_run_folder(self._spark)
         self._inbox, waiting = f"{folder}/inbox", f"{folder}/waiting"
-        # About a file per split of the table, until a delivery has one for every task of the cluster.
-        splits_per_delivery = max(1, math.ceil(table.rdd.getNumPartitions() / n_deliveries))
-        self._files_per_delivery = min(splits_per_delivery, full_parallelism(self._spark))
+        # The largest tables come in more deliveries, so that a batch and the state it adds stay bounded.
+        n_splits, n_tasks = max(1, table.rdd.getNumPartitions()), full_parallelism(self._spark)
+        n_deliveries = max(min_deliveries, math.ceil(n_splits / (n_tasks * _MAX_SPLITS_PER_FILE)))
+        self._files_per_delivery = min(math.ceil(n_splits / n_deliveries), n_tasks)
         self.n_files = self._files_per_delivery * n_deliveries
         files = table.repartitionByRange(self.n_files, *order_by) if order_by else table.repartition(self.n_files)
         files.write.parquet(waiting)
