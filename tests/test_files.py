@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support.datasets import values_of
+from tests.support.awkward import entry
+from tests.support.datasets import Dataset, table, values_of
 from tickertone.cli import main
 from tickertone.modes import run
 from tickertone.runtime import session_settings
@@ -18,6 +19,7 @@ PRICE_FILE = (
 
 FILES = {
     "stocks.csv": "id\n000001\n000002\n",
+    "pages/000001/2024-03-10T023000.html": f"<html>\n{entry()}",
     "ID-000001/2024-02-29.csv": "id,created_time,title\n05,2024-02-29 09:00,大跌\n",
     "ID-000001/2024-03-01.csv": (
         'id,created_time,title\n07,2024-03-01 10:00,"看好 大涨\n07,2024-03-01 11:00,大跌\n\n'
@@ -43,7 +45,7 @@ FILES = {
 def folder(tmp_path_factory):
     root = tmp_path_factory.mktemp("text")
     for name, content in FILES.items():
-        (root / name).parent.mkdir(exist_ok=True)
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content if isinstance(content, bytes) else content.encode())
     return str(root)
 
@@ -52,6 +54,7 @@ def folder(tmp_path_factory):
     ("name", "expected"),
     {
         "watchlist": [("000001",), ("000002",)],
+        "board_pages": [(1, "000001", datetime(2024, 3, 10, 2, 30), f"<html>\n{entry()}")],
         "posts": [
             (2, "00+3 ", date(2024, 3, 1), "10", "2024-03-01 10:00", "大涨"),
             (4, "000001", date(2024, 2, 29), "05", "2024-02-29 09:00", "大跌"),
@@ -127,14 +130,26 @@ def test_prepare_saves_sets_and_embeddings(spark, folder, tmp_path):
 
 
 def test_command_line_ingests_trains_and_predicts(spark, awkward, tmp_path, capsys):
-    folders = ["--data", awkward.folder, "--output", str(tmp_path)]
-    for arguments in (["ingest"], ["Train"], ["analyze", "--day", "2024-03-01", "--token-unit", "char"]):
+    (tmp_path / "settings").write_text(f"--data={awkward.folder}\n--output={tmp_path}/output\n")
+    folders = [f"@{tmp_path}/settings"]
+    for arguments in (["ingest"], ["clean"], ["Train"], ["analyze", "--day", "2024-03-01", "--token-unit", "char"]):
         main([*arguments, *folders])
     capsys.readouterr()
     main(["predict", "--sentence", "大涨涨停", *folders])
     assert "大涨涨停|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_stream_mode_takes_only_what_is_new(spark, tmp_path):
+    history = [(1, "1", "old", datetime(2024, 3, 1), "跌", 0)]
+    tables = {"watchlist": [("1",)], "corpus": [(1, 1, "涨"), (2, 0, "跌")], "scored_posts": history}
+    folders = Dataset.write(tmp_path, tables).folder, str(tmp_path / "output")
+    run(spark, "train", *folders)
+    for post_ids, expected in [(["old", "a"], (1, 1)), (["a", "b"], (2, 1))]:
+        posts = [(seq, "1", date(2024, 3, 1), post, "2024-03-01 10:00", "涨") for seq, post in enumerate(post_ids)]
+        table(spark, "posts", posts).write.parquet(str(tmp_path / "inbox"), "append")
+        assert values_of(run(spark, "stream", *folders), "pos", "neg") == [expected]
+
+
 def test_an_unknown_mode_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown mode"):
         run(spark, "serve", str(tmp_path), str(tmp_path))

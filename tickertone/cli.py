@@ -22,9 +22,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tickertone",
-        description="Stock-forum posts to daily sentiment indices.",
+        description="Stock-forum posts to daily sentiment indices. @FILE reads arguments from a file, one per line.",
         epilog="modes:\n" + "\n".join(f"  {name:10}{mode.__doc__}" for name, mode in MODES.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
+        fromfile_prefix_chars="@",
     )
     add = parser.add_argument
     add("mode", type=str.lower, choices=MODES)

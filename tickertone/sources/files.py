@@ -26,6 +26,17 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=False).selectExpr("id AS stock_id").dropna()
 
 
+def read_board_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched pages in UTF-8, saved as `<stock>/<yyyy-MM-dd>T<HHmmss>.html` by the local time of the fetch."""
+    layout = r"/([^/]*)/([^/]*)\.html$"
+    return _numbered(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "page_id").select(
+        "page_id",
+        _from_path(layout, 1).alias("stock_id"),
+        F.to_timestamp_ntz(_from_path(layout, 2), F.lit("yyyy-MM-dd'T'HHmmss")).alias("crawl_ts"),
+        F.col("value").alias("html"),
+    )
+
+
 def read_post_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of daily files `ID-<stock>/<date>.csv` or `stock_id=<stock>/crawl_date=<date>/*.csv`."""
     layout = r"/(?:ID-|stock_id=)([^/]*)/(?:crawl_date=)?(\d{4}-\d{2}-\d{2})(?:/[^/]*)?\.csv$"
@@ -128,6 +139,7 @@ def _read_present_sentence_files(spark: SparkSession, pattern: str) -> DataFrame
 # Where each table lies in a folder of text files, and its reader.
 _LAYOUT = {
     "watchlist": ("stocks.csv", read_watchlist),
+    "board_pages": ("pages/*/*.html", read_board_pages),
     "post_lines": ("ID-*/<day>.csv", read_post_lines),
     "posts": ("ID-*/<day>.csv", read_posts),
     "scored_posts": ("results/*[0-9].csv", read_scored_posts),
