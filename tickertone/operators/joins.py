@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.runtime import checkpointed
+from tickertone.runtime import checkpointed, checkpointed_by
 
 BROADCAST_BYTES_SETTING = "spark.tickertone.maxBroadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.tickertone.rowsPerSalt"
@@ -45,6 +45,10 @@ class Salting:
         # A hash and not a random number, so that a retried task sends each row the same way.
         self._rows = self._salted(rows, F.pmod(F.xxhash64(*row_id), "_salts"))
 
+    def keep_in_place(self) -> None:
+        """Shuffle the salted rows once and for all, ahead of many joins."""
+        self._rows = checkpointed_by(self._rows, [*self._key, "_salt"])
+
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to `table`, whose row for a frequent key is repeated once per salt."""
         copies = self._salted(table, F.expr("explode(sequence(0, _salts - 1))"))

@@ -25,7 +25,7 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *to
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Sequence[Column], size: int) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 in `rank_no`.
 
-    Spark applies such a limit in every task before it shuffles, so a large group never meets in one.
+    Spark applies a limit of up to 1,000 in every task before it shuffles, so a large group never meets in one.
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= size)

@@ -1,6 +1,7 @@
 """Passes over the samples for a vocabulary of any size: coefficients stay in a table and are joined in.
 
-Only sums leave the cluster, a few dozen numbers per fit and pass. Each pass ends in a checkpoint.
+The features are stored twice, arranged by term and by sample, so that neither join of a pass moves them. Only
+sums leave the cluster, a few dozen numbers per fit and pass. Each pass ends in a checkpoint.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tickertone.operators.joins import Lookup, Salting
 from tickertone.operators.svm.search import TRAIL_LENGTH, FitSpec, Probe
 from tickertone.operators.tfidf import weigh_terms
-from tickertone.runtime import checkpointed
+from tickertone.runtime import checkpointed, checkpointed_by
 from tickertone.schemas import INTERCEPT_TERM
 
 _SAMPLE = ["fit", "doc_id"]
@@ -23,10 +24,11 @@ class JoinPasses:
     """Keeps each fit's trail as an array column in a table with a row per fit and term."""
 
     def __init__(self, samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec]):
-        self._features = checkpointed(_signed_features(samples, terms, specs))
+        self._by_sample = checkpointed_by(_signed_features(samples, terms, specs), _SAMPLE)
         # The intercept is in every sample and common words are in most, so their rows are salted.
-        self._salting = Salting(self._features, _TERM, ["doc_id"])
-        squares = self._features.groupBy(_TERM).agg(F.expr("sum(feature * feature) AS squares"))
+        self._by_term = Salting(self._by_sample, _TERM, ["doc_id"])
+        self._by_term.keep_in_place()
+        squares = self._by_sample.groupBy(_TERM).agg(F.expr("sum(feature * feature) AS squares"))
         state = (
             terms.join(squares, _TERM)
             .withColumn("cost", _of_fit({fit: F.lit(float(spec.cost)) for fit, spec in enumerate(specs)}))
@@ -62,10 +64,10 @@ class JoinPasses:
 
     def _pulls(self, coefficients: DataFrame) -> DataFrame:
         """Per term, the sums of feature times slack and of squared slack over the samples that hold it."""
-        margins = self._salting.join(coefficients).groupBy(_SAMPLE)
+        margins = self._by_term.join(coefficients).groupBy(_SAMPLE)
         violators = margins.agg(F.expr("1 - sum(feature * coef) AS slack")).where("slack > 0")
         return (
-            self._features.join(violators, _SAMPLE)
+            self._by_sample.join(violators, _SAMPLE)
             .groupBy(_TERM)
             .agg(F.expr("sum(feature * slack) AS pull"), F.expr("sum(slack * slack) AS loss"))
         )

@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Checkpoint rows partitioned and sorted by `key`, so that repeated joins on it leave them in place."""
+    spark = rows.sparkSession
+    # A checkpoint remembers its layout only if its plan was fixed before it ran.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        return checkpointed(rows.repartition(full_parallelism(spark), *key).sortWithinPartitions(*key))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table scan ahead of costly per-row work.
 
