@@ -28,8 +28,9 @@ def with_shares(dictionary: DataFrame) -> DataFrame:
 class Segmenter:
     """Cuts runs of Chinese into the words whose shares in a dictionary have the greatest product.
 
-    A dictionary that fits is broadcast, and texts are cut where they lie. Of a larger one only the single
-    characters are, which their range bounds; joins bring each text the longer words that occur in it.
+    A dictionary that fits is broadcast, and texts are cut where they lie. A larger one stays distributed:
+    only its single characters, about 21,000 at most, are broadcast, and joins bring each text the longer words
+    that occur in it.
 
     With `find_new_words`, characters that the dictionary leaves single may join into a word it lacks, such
     as a new name, where that is the more probable reading.
@@ -55,7 +56,9 @@ class Segmenter:
         def cut_words(texts: pa.Array, joined_words: pa.Array = None) -> pa.Array:
             lexicon = Lexicon(*broadcast.value)
             if joined_words is not None:
-                weights = lexicon.weights | _as_dict(*joined_words.flatten().flatten())
+                # All of them are dictionary entries, so the texts of a batch can share one lexicon.
+                found = joined_words.flatten()
+                weights = lexicon.weights | _as_dict(found.field("word"), found.field("weight"))
                 lexicon = Lexicon.from_weights(weights, lexicon.unseen_character)
             return pa.array([lexicon.cut(one, spelling) for one in texts.to_pylist()], pa.list_(pa.string()))
 

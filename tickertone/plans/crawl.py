@@ -31,6 +31,7 @@ def pages_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
         Segmenter(count_words(tables["corpus"])),
         Scorer(tables["saved_model"]),
         Workspace.fresh(spark),
+        run_id="all-pages",
     )
 
 
