@@ -1,6 +1,7 @@
 """Slow, obvious Python versions of what SQL cannot state. They share no logic with the library."""
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from fractions import Fraction
@@ -183,6 +184,27 @@ def exact_model(samples: list[tuple[list[str], int]], cost: float = 1.0) -> Mode
     return model
 
 
+def exact_model_of_copies(samples: list[tuple[list[str], int]], copies: int) -> Model:
+    """The minimiser when every sample is repeated, by Newton's method on the distinct samples with a weight."""
+    doc_freq = Counter(term for tokens, _ in samples for term in {"", *tokens})
+    idf = {term: math.log((1 + copies * len(samples)) / (1 + copies * count)) + 1 for term, count in doc_freq.items()}
+    model = Model([{"term": term, "idf": value, "coef": 0.0} for term, value in idf.items()])
+    features = [(model.features(tokens), 2 * label - 1) for tokens, label in samples]
+    rows = np.array([[sign * values.get(term, 0.0) for term in idf] for values, sign in features])
+
+    def gradient(coef: np.ndarray) -> np.ndarray:
+        return coef - 2 * copies * np.maximum(0, 1 - rows @ coef) @ rows
+
+    coef = np.zeros(len(idf))
+    while np.linalg.norm(gradient(coef)) > 1e-6:
+        active = rows[rows @ coef < 1]
+        step = np.linalg.solve(np.eye(len(idf)) + 2 * copies * active.T @ active, gradient(coef))
+        shares = range(1, 2**30 + 1)
+        coef -= step * (1 + bisect_left(shares, 0, key=lambda n: -gradient(coef - step * n / 2**30) @ step)) / 2**30
+    model.coef = dict(zip(idf, coef))
+    return model
+
+
 def balanced(corpus: list[dict]) -> list[dict]:
     """The balanced corpus, with each row's `tokens` and its `place` in its class from 0."""
     classes = [sorted((r for r in corpus if r["label"] == label), key=lambda r: r["doc_id"]) for label in (0, 1)]

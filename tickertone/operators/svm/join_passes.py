@@ -1,105 +1,127 @@
 """Passes over the samples for a vocabulary of any size: coefficients stay in a table and are joined in.
 
-The features are stored twice, arranged by term and by sample, so that neither join of a pass moves them. Only
+All fits share one table of term counts; what differs between them is a column per fit in the tables of terms and
+of samples. The counts are stored arranged by term and by sample, so that neither join of a pass moves them. Only
 sums leave the cluster, a few dozen numbers per fit and pass. Each pass ends in a checkpoint.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.joins import Lookup, Salting
+from tickertone.operators.joins import Salting
 from tickertone.operators.svm.search import TRAIL_LENGTH, FitSpec, Probe
-from tickertone.operators.tfidf import weigh_terms
+from tickertone.operators.tfidf import term_counts
 from tickertone.runtime import checkpointed, checkpointed_by
 from tickertone.schemas import INTERCEPT_TERM
 
-_SAMPLE = ["fit", "doc_id"]
-_TERM = ["fit", "term"]
+_IS_INTERCEPT = f"term = '{INTERCEPT_TERM}'"
+
+# A feature without its factor idf, which is the same in every sample. `#` stands for the number of a fit.
+_SCALED_COUNT = f"term_count * IF({_IS_INTERCEPT}, 1, unit_#)"
 
 
 class JoinPasses:
-    """Keeps each fit's trail as an array column in a table with a row per fit and term."""
+    """Keeps each fit's trail as an array column in a table with a row per term."""
 
     def __init__(self, samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec]):
-        self._by_sample = checkpointed_by(_signed_features(samples, terms, specs), _SAMPLE)
+        self._specs, fits = specs, range(len(specs))
+        counts = term_counts(samples, F.array_append("tokens", INTERCEPT_TERM), ["doc_id"])
+        self._by_sample = checkpointed_by(counts, ["doc_id"])
         # The intercept is in every sample and common words are in most, so their rows are salted.
-        self._by_term = Salting(self._by_sample, _TERM, ["doc_id"])
+        self._by_term = Salting(self._by_sample, ["term"], ["doc_id"])
         self._by_term.keep_in_place()
-        squares = self._by_sample.groupBy(_TERM).agg(F.expr("sum(feature * feature) AS squares"))
-        state = (
-            terms.join(squares, _TERM)
-            .withColumn("cost", _of_fit({fit: F.lit(float(spec.cost)) for fit, spec in enumerate(specs)}))
-            .withColumn("scale", F.expr("1 / sqrt(1 + 2 * cost * squares)"))
-            .select(*_TERM, "idf", "cost", "scale", F.array().cast("array<double>").alias("trail"))
-        )
-        self._latest = checkpointed(state)
+
+        unit = f"nvl(try_divide(1, sqrt(sum(pow(term_count * idf_#, 2)) FILTER (WHERE NOT {_IS_INTERCEPT}))), 0)"
+        units = self._by_term.join(terms).groupBy("doc_id").agg(*_per_fit(fits, f"{unit} AS unit_#"))
+        weights = {f"copies_{fit}": F.col("copies") * specs[fit].trains_on(F.col("fold")).cast("int") for fit in fits}
+        signed = samples.withColumns({**weights, "sign": 2 * F.col("label") - 1}).select("doc_id", "sign", *weights)
+        self._samples = checkpointed_by(signed.join(units, "doc_id"), ["doc_id"])
+
+        features = self._by_sample.join(self._samples, "doc_id")
+        squares = features.groupBy("term").agg(*_per_fit(fits, f"sum(copies_# * pow({_SCALED_COUNT}, 2)) AS squares_#"))
+        scales = (specs[fit].scale(F.col(f"squares_{fit}")).alias(f"scale_{fit}") for fit in fits)
+        trails = _per_fit(fits, "CAST(array() AS array<double>) AS trail_#")
+        self._latest = checkpointed(terms.join(squares, "term").select(*terms.columns, *scales, *trails))
         self._last_state_of = {}
 
     def probe(self, mixes: Mapping[int, np.ndarray]) -> dict[int, Probe]:
-        mix = _of_fit({fit: F.lit(weights).cast("array<double>") for fit, weights in mixes.items()})
-        point = F.aggregate(F.zip_with("trail", mix, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        points = (
-            self._latest.where(F.col("fit").isin(list(mixes)))
-            .select(*_TERM, "idf", "cost", "scale", "trail", point.alias("point"))
-            .withColumn("coef", F.expr("point * scale"))
-        )
-        kept = F.expr(f"slice(trail, greatest(size(trail) - {TRAIL_LENGTH - 2}, 0) + 1, {TRAIL_LENGTH})")
-        self._latest = checkpointed(
-            points.join(self._pulls(points.select(*_TERM, "coef")), _TERM, "left")
-            .withColumn("gradient", F.expr("coef - 2 * cost * coalesce(pull, 0)"))
-            .withColumn("trail", F.concat(kept, F.expr("array(point, gradient * scale)")))
-        )
+        points = self._latest.select(
+            "term",
+            *_per_fit(mixes, "idf_#", "scale_#", "trail_#"),
+            *(_mixed(f"trail_{fit}", mix).alias(f"point_{fit}") for fit, mix in mixes.items()),
+        ).select("*", *_per_fit(mixes, "point_# * scale_# AS coef_#"))
+        pulled = points.join(self._pulls(points, mixes), "term", "left")
+        gradients = {
+            f"gradient_{fit}": F.col(f"coef_{fit}") - self._specs[fit].cost * pull
+            for fit, pull in zip(mixes, _per_fit(mixes, "2 * idf_# * nvl(pull_#, 0)"))
+        }
+        kept = f"slice(trail_#, greatest(size(trail_#) - {TRAIL_LENGTH - 2}, 0) + 1, {TRAIL_LENGTH})"
+        longer = _per_fit(mixes, f"concat({kept}, array(point_#, gradient_# * scale_#))")
+        trails = {f"trail_{fit}": trail for fit, trail in zip(mixes, longer)}
+        self._latest = checkpointed(pulled.withColumns(gradients).withColumns(trails))
         self._last_state_of.update(dict.fromkeys(mixes, self._latest))
         return self._summarise(mixes)
 
     def model(self, fit: int, point: int) -> DataFrame:
-        coef = F.get("trail", point) * F.col("scale")
-        return self._last_state_of[fit].where(F.col("fit") == fit).select("term", "idf", coef.alias("coef"))
+        idf, coef = F.col(f"idf_{fit}"), F.get(f"trail_{fit}", point) * F.col(f"scale_{fit}")
+        return self._last_state_of[fit].where(idf > 0).select("term", idf.alias("idf"), coef.alias("coef"))
 
     def close(self) -> None:
         """Nothing is cached on the executors."""
 
-    def _pulls(self, coefficients: DataFrame) -> DataFrame:
-        """Per term, the sums of feature times slack and of squared slack over the samples that hold it."""
-        margins = self._by_term.join(coefficients).groupBy(_SAMPLE)
-        violators = margins.agg(F.expr("1 - sum(feature * coef) AS slack")).where("slack > 0")
-        return (
-            self._by_sample.join(violators, _SAMPLE)
-            .groupBy(_TERM)
-            .agg(F.expr("sum(feature * slack) AS pull"), F.expr("sum(slack * slack) AS loss"))
+    def _pulls(self, points: DataFrame, fits: Iterable[int]) -> DataFrame:
+        """Per term, the sums of signed feature times slack and of squared slack over the samples that hold it."""
+        factors = points.select("term", *_per_fit(fits, "coef_# * idf_# AS factor_#"))
+        sums = _per_fit(
+            fits,
+            f"sum(IF({_IS_INTERCEPT}, 0, term_count * factor_#)) AS product_#",
+            f"sum(IF({_IS_INTERCEPT}, factor_#, 0)) AS intercept_#",
+        )
+        decided = self._samples.join(self._by_term.join(factors).groupBy("doc_id").agg(*sums), "doc_id")
+        slack = "greatest(1 - sign * (product_# * unit_# + intercept_#), 0) AS slack_#"
+        slacks = _per_fit(fits, "copies_#", "unit_#", slack)
+        totals = _per_fit(
+            fits,
+            f"sum(copies_# * sign * slack_# * {_SCALED_COUNT}) AS pull_#",
+            "sum(copies_# * slack_# * slack_#) AS loss_#",
         )
+        return self._by_sample.join(decided.select("doc_id", "sign", *slacks), "doc_id").groupBy("term").agg(*totals)
 
     def _summarise(self, mixes: Mapping[int, np.ndarray]) -> dict[int, Probe]:
         # Every sample holds the intercept exactly once, so that row has the whole loss.
-        loss = F.when(F.col("term") == INTERCEPT_TERM, F.expr("cost * coalesce(loss, 0)")).otherwise(0.0)
+        fields = f"""
+            struct(# AS fit, coef_# AS coef, IF({_IS_INTERCEPT}, loss_#, 0) AS loss, gradient_# AS gradient,
+                point_# AS point, scale_# AS scale, trail_# AS trail)
+        """
         sums = (
-            self._latest.select("*", F.posexplode("trail").alias("place", "value"))
+            self._latest.select(F.inline(F.array(*_per_fit(mixes, fields))))
+            .select("*", F.posexplode("trail").alias("place", "value"))
             .groupBy("fit", "place")
             .agg(
-                F.sum(F.expr("coef * coef / 2") + loss),
+                F.expr("sum(coef * coef / 2)"),
+                F.sum("loss"),
                 F.expr("sum(gradient * gradient)"),
                 F.expr("sum(value * point)"),
-                F.expr("sum(value * gradient * scale)"),
+                F.expr("sum(value * (gradient * scale))"),
             )
         )
-        totals = {fit: np.zeros((min(len(mix) + 2, TRAIL_LENGTH), 4)) for fit, mix in mixes.items()}
+        totals = {fit: np.zeros((min(len(mix) + 2, TRAIL_LENGTH), 5)) for fit, mix in mixes.items()}
         for fit, place, *values in sums.collect():
             totals[fit][place] = values
-        return {fit: Probe(float(total[0, 0]), total[0, 1], total[:, 2:]) for fit, total in totals.items()}
+        return {
+            fit: Probe(float(total[0, 0] + self._specs[fit].cost * total[0, 1]), total[0, 2], total[:, 3:])
+            for fit, total in totals.items()
+        }
 
 
-def _signed_features(samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec]) -> DataFrame:
-    """`fit, doc_id, term, feature` for each fit's training samples, negated for the negative class."""
-    fits = F.array(*(F.when(spec.trains_on(F.col("fold")), fit) for fit, spec in enumerate(specs)))
-    training = samples.withColumn("fit", F.explode(F.array_compact(fits)))
-    key = [*_SAMPLE, "label"]
-    weights = weigh_terms(training, F.col("tokens"), key, Lookup(terms, *_TERM)).select(*key, "term", "weight")
-    intercepts = training.select(*key, F.lit(INTERCEPT_TERM), F.lit(1.0))
-    return weights.union(intercepts).select(*_SAMPLE, "term", F.expr("weight * (2 * label - 1) AS feature"))
+def _per_fit(fits: Iterable[int], *expressions: str) -> list[Column]:
+    """Each expression once for each fit, with the fit's number in place of `#`."""
+    return [F.expr(expression.replace("#", str(fit))) for fit in fits for expression in expressions]
 
 
-def _of_fit(values: Mapping[int, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))[F.col("fit")]
+def _mixed(trail: str, mix: np.ndarray) -> Column:
+    products = F.zip_with(trail, F.lit(mix).cast("array<double>"), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
