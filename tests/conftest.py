@@ -5,8 +5,9 @@ import pytest
 
 from tests.support.awkward import awkward_tables
 from tests.support.datasets import Dataset
+from tests.support.settings import session_settings
 from tickertone.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
-from tickertone.runtime import build_session, session_settings
+from tickertone.runtime import build_session
 from tickertone.sources.workspace import Workspace
 
 
@@ -26,14 +27,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples_folder):
     """The smallest set of sample tables."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return Dataset(samples_folder / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def larger_sample(samples_folder):
+    return Dataset(samples_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

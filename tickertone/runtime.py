@@ -2,10 +2,8 @@
 
 import re
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +22,6 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, or return the one that is running."""
@@ -33,16 +29,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Change settings of a running session for the length of a `with` block, in one thread at a time."""
-    with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            _apply(spark, settings)
-            yield
-        finally:
-            _apply(spark, before)
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, which can be changed without touching `spark`."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,10 +61,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def checkpointed_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Checkpoint rows partitioned and sorted by `key`, so that repeated joins on it leave them in place."""
-    spark = rows.sparkSession
     # A checkpoint remembers its layout only if its plan was fixed before it ran.
-    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        return checkpointed(rows.repartition(full_parallelism(spark), *key).sortWithinPartitions(*key))
+    fixed = separate_session(rows.sparkSession)
+    fixed.conf.set("spark.sql.adaptive.enabled", False)
+    arranged = _in_session(rows, fixed).repartition(full_parallelism(fixed), *key).sortWithinPartitions(*key)
+    return _in_session(checkpointed(arranged), rows.sparkSession)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -89,9 +82,11 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _apply(spark: SparkSession, settings: Mapping[str, str | int | bool | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan as a DataFrame of another session."""
+    name = f"tickertone_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

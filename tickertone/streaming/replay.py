@@ -1,12 +1,12 @@
 """Running stored tables through the continuous jobs, to build up their state or to repeat a period."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickertone.runtime import full_parallelism, new_run_folder, session_settings
+from tickertone.runtime import full_parallelism, new_run_folder, separate_session
 from tickertone.sources import filesystem
 from tickertone.streaming.batches import read_inbox
 
@@ -33,7 +33,8 @@ class Feed:
         files.write.parquet(waiting)
         self._waiting = sorted(filesystem.find(self._spark, f"{waiting}/part-*"), key=_range_number)
         filesystem.make_folder(self._spark, self._inbox)
-        self.stream = read_inbox(self._spark, self._inbox, table.schema)
+        # A stream takes its settings from the session that made it, and those of a replay concern no other query.
+        self.stream = read_inbox(separate_session(self._spark), self._inbox, table.schema)
 
     @property
     def is_finished(self) -> bool:
@@ -60,21 +61,18 @@ def replay(feeds: Sequence[Feed], writers: Sequence[DataStreamWriter]) -> None:
         for feed in feeds:
             feed.deliver()
         is_last = all(feed.is_finished for feed in feeds)
-        settings = {
-            "spark.sql.shuffle.partitions": n_partitions,
+        for settings in (feed.stream.sparkSession.conf for feed in feeds):
+            settings.set("spark.sql.shuffle.partitions", n_partitions)
             # A batch without data only acts on the watermark, which the next delivery's batch does anyway.
-            "spark.sql.streaming.noDataMicroBatches.enabled": is_last,
-        }
-        _catch_up(spark, writers, settings)
+            settings.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
+        _catch_up(writers)
 
 
-def _catch_up(spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, int | bool]) -> None:
+def _catch_up(writers: Sequence[DataStreamWriter]) -> None:
     queries = []
     try:
-        # A stream copies the session's settings as it starts.
-        with session_settings(spark, settings):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
