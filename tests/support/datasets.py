@@ -32,10 +32,11 @@ class Dataset:
         self.folder = str(folder)
 
     @classmethod
-    def write(cls, folder: Path, tables: Mapping[str, Sequence[tuple]]) -> "Dataset":
-        """Write the given rows; tables that are not given are empty."""
-        for name, declared in INPUT_TABLES.items():
-            schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, declared.split(",")))
+    def write(cls, folder: Path, tables: Mapping[str, Sequence[tuple]], only_given: bool = False) -> "Dataset":
+        """Write the given rows; tables that are not given are empty, or absent with `only_given`."""
+        for name in tables if only_given else INPUT_TABLES:
+            fields = map(str.split, INPUT_TABLES[name].split(","))
+            schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
             rows = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
             pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
         return cls(folder)

@@ -1,6 +1,7 @@
 """Jobs that turn fetched pages and raw daily files into stored posts."""
 
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from tickertone.operators.joins import Watchlist, unseen
 from tickertone.operators.pages import SIGHTING_ORDER, page_entries, sightings
 from tickertone.operators.posts import FILE_COLUMNS, OK, check_posts, posts_from_lines, split_post_lines
 from tickertone.operators.rows import keep_first
-from tickertone.operators.segmentation import Segmenter
+from tickertone.operators.segmentation import AnySegmenter
 from tickertone.runtime import checkpointed
 from tickertone.schemas import POST_KEY
-from tickertone.sources.workspace import LOG_COLUMNS, Workspace
+from tickertone.sources.store import Store
+from tickertone.sources.workspace import LOG_COLUMNS, Workspace, in_ranges
 
 _DAILY_POST_KEY = [*POST_KEY, "crawl_date"]
 
@@ -30,12 +32,13 @@ def logged_sightings(workspace: Workspace) -> DataFrame:
 
 
 def ingest_pages(
-    pages: DataFrame, watchlist: Watchlist, segmenter: Segmenter, workspace: Workspace, label: str = ""
+    pages: DataFrame, watchlist: Watchlist, segmenter: AnySegmenter, workspace: Workspace, label: str = ""
 ) -> Counter:
     """Log every post on the watched boards' pages, and store its first sighting of each day, segmented.
 
     Posts that the day already has stay as they are, so a rerun adds none. Broken entries are skipped;
-    the number of entries per status is reported and returned. A stored post's `seq` is the id of its page.
+    the number of entries per status is reported and returned. A stored post's `seq` is unique, and
+    within a stock follows the order of arrival: earlier runs first, then by time of fetch, page and place.
     """
     entries = page_entries(watchlist.filter(pages, "page_id"))
     entries = checkpointed(entries.withColumn("crawl_date", F.col("crawl_ts").cast("date")))
@@ -52,13 +55,24 @@ def ingest_pages(
     new = keep_first(wanted, _DAILY_POST_KEY, SIGHTING_ORDER)
     if days:
         new = unseen(new, store.read().where(F.col("crawl_date").between(days[0], days[-1])), _DAILY_POST_KEY)
-    segmented = segmenter.segment(new, widen_commas("title"), _DAILY_POST_KEY)
-    posts = segmented.selectExpr("page_id AS seq", *_DAILY_POST_KEY, "created_time", "array_join(words, ' ') AS title")
-    # The store samples rows to lay them out; the checkpoint keeps that from segmenting them twice.
-    store.append(checkpointed(posts), label)
+    # Rows are laid out before they are segmented, because finding the ranges runs all that comes before it twice.
+    placed = in_ranges(new, "crawl_date", "stock_id", *SIGHTING_ORDER)
+    numbered = placed.withColumn("seq", F.monotonically_increasing_id() + _next_seq(store))
+    segmented = segmenter.segment(numbered, widen_commas("title"), _DAILY_POST_KEY)
+    posts = segmented.withColumn("title", F.array_join("words", " "))
+    if segmenter.keeps_layout:
+        replace(store, arrange=None).append(posts, label)
+    else:
+        store.append(checkpointed(posts), label)
     return counts
 
 
+def _next_seq(store: Store) -> int:
+    """A number above every stored `seq`. They grow from write to write, so the last commit with rows has the top."""
+    highest = (store.read_commits(commit).agg(F.max("seq")).first()[0] for commit in reversed(store.live_commits()))
+    return next((seq + 1 for seq in highest if seq is not None), 1)
+
+
 def clean_files(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Rewrite the daily CSV files without over-long lines and repeated posts; return the rows kept."""
     workspace.set_aside("long_post_lines", split_post_lines(lines).where("too_long").select(lines.columns))

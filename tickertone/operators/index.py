@@ -64,9 +64,8 @@ def join_quotes(days: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
     return days.join(quotes.withColumnRenamed("trade_date", "post_date"), DAY_KEY, how)
 
 
-def index_with_quotes(scored: DataFrame, quotes: DataFrame, all_days: bool) -> DataFrame:
-    """The smoothed index beside prices, on quoted days only or, with `all_days`, on every day with posts."""
-    index = daily_index(scored)
+def beside_quotes(index: DataFrame, quotes: DataFrame, all_days: bool) -> DataFrame:
+    """A daily index, smoothed, beside prices: on quoted days only or, with `all_days`, on every day with posts."""
     joined = join_quotes(index, quotes, "left" if all_days else "inner")
     return smooth(joined, [name for name in joined.columns if name not in index.columns])
 

@@ -25,6 +25,9 @@ _FIELD_BYTES = 8
 # Bounds the broadcast list of hot keys. Any other key holds under 1/100,000 of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 100_000
 
+# A pushed filter lists up to so many values, and gives their range if there are more.
+_MAX_LISTED_VALUES = 256
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of texts and numbers, and say whether every executor may hold a copy."""
@@ -100,6 +103,14 @@ def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_rows: in
     return stored.select("*", _key_hash(key)).join(hashes, "_key_hash", "semi").drop("_key_hash")
 
 
+def spanned_by(rows: DataFrame, column: str) -> Column:
+    """A condition on `column` that all of `rows` meet, in literals, so that a scan can skip files and pages by it."""
+    values = [value for (value,) in rows.select(column).distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet. Stored copies of a key are folded before the shuffle."""
     return rows.join(stored.select(*key).distinct(), list(key), "anti")

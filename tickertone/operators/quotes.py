@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.fields import null_if_empty, parse_count, parse_date, parse_decimal
-from tickertone.operators.rows import keep_first
 from tickertone.schemas import QUOTE_KEY
 
 
@@ -47,30 +46,40 @@ SHORT_LAYOUT = (
 )
 
 
-def quote_lines(files: DataFrame, encoding: str = "gbk") -> DataFrame:
-    """The numbered lines of each stock's price file, without the header and empty lines."""
-    header = ",".join(field.header for field in FULL_LAYOUT)
-    numbered = F.posexplode(F.split(_decode("file_bytes", encoding), r"\r?\n")).alias("place", "raw_line")
-    lines = files.select("stock_id", numbered).where(~F.col("raw_line").isin("", header))
-    return lines.selectExpr("stock_id", "place + 1 AS line_no", "raw_line")
+def decode_files(files: DataFrame, encoding: str = "gbk") -> DataFrame:
+    """Each stock's price file as the array of its `lines`."""
+    return files.select("stock_id", F.split(_decode("file_bytes", encoding), r"\r?\n").alias("lines"))
 
 
 def typed_quotes(
-    lines: DataFrame, columns: Sequence[str] | None = None, layout: Sequence[Field] = FULL_LAYOUT
+    decoded: DataFrame, columns: Sequence[str] | None = None, layout: Sequence[Field] = FULL_LAYOUT
 ) -> DataFrame:
-    """One row per stock and date, from the date's first well-formed line, with all or the given columns."""
+    """One row per stock and date, from the date's first well-formed line, with all or the given columns.
+
+    A stock has one file, so repeated dates are removed within its row, without a shuffle.
+    """
+
+    def dated(line: Column, place: Column) -> Column:
+        date = F.when(_has_all_fields(line, layout), _date_of(line))
+        return F.struct(date.alias("date"), place.alias("place"), line.alias("line"))
+
+    by_date = F.sort_array(F.filter(F.transform("lines", dated), lambda entry: entry["date"].isNotNull()))
+    firsts = F.filter("entries", lambda entry, at: (at == 0) | (entry["date"] != F.get("entries", at - 1)["date"]))
+    lines = decoded.select("stock_id", by_date.alias("entries")).select("stock_id", F.inline(firsts))
     values = [
         field.parse(F.get("fields", at)).alias(field.column)
         for at, field in enumerate(layout)
         if field.column and (columns is None or field.column in [*QUOTE_KEY, *columns])
     ]
-    split = lines.where(_is_well_formed(layout)).withColumn("fields", F.split("raw_line", ","))
-    return keep_first(split.select("stock_id", "line_no", *values), QUOTE_KEY, ["line_no"]).drop("line_no")
+    return lines.withColumn("fields", F.split("line", ",")).select("stock_id", *values)
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a wrong number of fields or an impossible date."""
-    return lines.where(~_is_well_formed(FULL_LAYOUT))
+def malformed_lines(decoded: DataFrame) -> DataFrame:
+    """The numbered lines with a wrong number of fields or an impossible date, but for headers and empty lines."""
+    line, header = F.col("raw_line"), ",".join(field.header for field in FULL_LAYOUT)
+    lines = decoded.select("stock_id", F.posexplode_outer("lines").alias("place", "raw_line"))
+    is_malformed = ~line.isin("", header) & (~_has_all_fields(line, FULL_LAYOUT) | _date_of(line).isNull())
+    return lines.where(is_malformed).selectExpr("stock_id", "place + 1 AS line_no", "raw_line")
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:
@@ -92,15 +101,18 @@ def trading_days(quotes: DataFrame) -> DataFrame:
     return distinct_quotes(quotes.where(traded).select(*QUOTE_KEY, "close_price"))
 
 
-def _is_well_formed(layout: Sequence[Field]) -> Column:
-    has_all_fields = F.col("raw_line").rlike(rf"\A(?:[^,]*+,){{{len(layout) - 1}}}+[^,]*+\z")
-    return has_all_fields & parse_date(F.substring_index("raw_line", ",", 1)).isNotNull()
+def _has_all_fields(line: Column, layout: Sequence[Field]) -> Column:
+    return line.rlike(rf"\A(?:[^,]*+,){{{len(layout) - 1}}}+[^,]*+\z")
+
+
+def _date_of(line: Column) -> Column:
+    return parse_date(F.substring_index(line, ",", 1))
 
 
 def _decode(file_bytes: str, encoding: str) -> Column:
     # Spark's own `decode` rejects GBK, and bad bytes, unless legacy settings are changed session-wide.
     @F.arrow_udf("string")
-    def decode_files(files: pa.Array) -> pa.Array:
+    def decode(files: pa.Array) -> pa.Array:
         return pa.array([file.as_py().decode(encoding, "replace") for file in files], pa.string())
 
-    return decode_files(file_bytes)
+    return decode(file_bytes)

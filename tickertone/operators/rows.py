@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.operators.joins import Lookup
 from tickertone.runtime import checkpointed
 
 
@@ -74,3 +75,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, per: str |
     # At most one row per task, plus one per category.
     numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(shift_table)), stretch_key)
     return Numbered(numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name)), sizes)
+
+
+def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number rows from 1 within each of any number of groups. Unlike a window, this shares a large group out."""
+    numbered = number_rows(rows, [group, *order_by], name).rows
+    starts = checkpointed(numbered.groupBy(group).agg((F.min(name) - 1).alias("_before")))
+    joined = Lookup(starts, group).join(numbered, [name])
+    return joined.select(*rows.columns, (F.col(name) - F.col("_before")).alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sparse import count_terms, inverse_lengths
 from tickertone.functions.text import Tokenizer, words
 from tickertone.operators.joins import Lookup
-from tickertone.operators.segmentation import Segmenter
+from tickertone.operators.segmentation import AnySegmenter
 from tickertone.operators.tfidf import weigh_terms
 from tickertone.schemas import INTERCEPT_TERM
 
@@ -29,11 +29,12 @@ class Scorer:
         self._tokenizer = tokenizer
 
     def score(self, rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
-        """Add `n_known` (distinct known tokens), `decision` and `polarity` (1 bullish, 0 bearish).
+        """Add or replace `n_known` (distinct known tokens), `decision` and `polarity` (1 bullish, 0 bearish).
 
-        Unknown tokens are ignored, and without known ones the intercept decides. `key` identifies a row
-        and is never null.
+        Unknown tokens are ignored, and without known ones the intercept decides. `key` only spreads the rows with
+        equal tokens over tasks; it need not be unique, and never changes a score.
         """
+        rows = rows.drop("n_known", "decision", "polarity")
         if self._terms.is_small:
             scored = rows.withColumn("_score", self._product(tokens)).select(*rows.columns, "_score.*")
         else:
@@ -66,20 +67,23 @@ class Scorer:
 
     def _score_by_join(self, rows: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
         intercept = self._terms.table.where(F.col("term") == INTERCEPT_TERM).select("coef").scalar()
+        text_key = {"_row": F.xxhash64(*key), "_text": F.xxhash64(tokens)}
+        keyed = rows.withColumns(text_key)
+        texts = keyed.select(*text_key, tokens.alias("_tokens")).distinct()
         products = (
-            weigh_terms(rows, tokens, key, self._terms)
-            .groupBy(*key)
+            weigh_terms(texts, F.col("_tokens"), list(text_key), self._terms)
+            .groupBy(*text_key)
             .agg(F.count("*").cast("int").alias("n_known"), F.expr("sum(weight * coef)").alias("decision"))
         )
         return (
-            rows.join(products, list(key), "left")
+            keyed.join(products, list(text_key), "left")
             .fillna({"n_known": 0, "decision": 0.0})
             .withColumn("decision", F.col("decision") + F.coalesce(intercept, F.lit(0.0)))
             .select(*rows.columns, "n_known", "decision")
         )
 
 
-def predict_sentences(sentences: DataFrame, segmenter: Segmenter, scorer: Scorer) -> DataFrame:
+def predict_sentences(sentences: DataFrame, segmenter: AnySegmenter, scorer: Scorer) -> DataFrame:
     """Segment and label raw text: `line_id, sentence` in, `line_id, segmented, polarity` out."""
     segmented = segmenter.segment(sentences, F.col("sentence"), ["line_id"])
     titles = segmented.select("line_id", F.array_join("words", " ").alias("title"))

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.lexicon import Lexicon, Spelling, exact_log
-from tickertone.functions.text import HAN, characters, corpus_tokens, is_chinese_word
+from tickertone.functions.text import HAN, characters, characters_and_runs, corpus_tokens, is_chinese_word
 from tickertone.operators.joins import Lookup
 from tickertone.runtime import checkpointed
 
@@ -25,6 +26,24 @@ def with_shares(dictionary: DataFrame) -> DataFrame:
     return dictionary.withColumn("share", F.col("freq") / dictionary.agg(F.sum("freq")).scalar())
 
 
+class AnySegmenter(Protocol):
+    """A way to cut texts into words. If it `keeps_layout`, rows stay in their partitions and order."""
+
+    keeps_layout: bool
+
+    def segment(self, rows: DataFrame, text: Column, key: Sequence[str]) -> DataFrame:
+        """Add `words`, the words of `text` in order. `key` identifies a row and is never null."""
+
+
+class CharacterSegmenter:
+    """For when there is no corpus: each Chinese character is a word, and so is each run of anything else."""
+
+    keeps_layout = True
+
+    def segment(self, rows: DataFrame, text: Column, key: Sequence[str]) -> DataFrame:
+        return rows.withColumn("words", characters_and_runs(F.coalesce(text, F.lit(""))))
+
+
 class Segmenter:
     """Cuts runs of Chinese into the words whose shares in a dictionary have the greatest product.
 
@@ -42,6 +61,7 @@ class Segmenter:
         log_total, chinese = exact_log(total), dictionary.where(is_chinese_word("word"))
         self._words = Lookup(chinese.select("word", (F.col("log_freq") - log_total).alias("weight")), "word")
         self._spelling = _fit_spelling(chinese, total) if find_new_words else None
+        self.keeps_layout = self._words.is_small
 
         shared = self._words.table if self._words.is_small else self._words.table.where("length(word) = 1")
         # A character outside the dictionary weighs as much as a single occurrence.

@@ -52,7 +52,7 @@ def predict_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the whole history again into a new version, and show how each stock's daily index moves."""
     tables = ParquetTables(spark, data_dir)
-    return rescore(tables["scored_posts"], Scorer(tables["saved_model"]), Workspace.fresh(spark))
+    return rescore(Scorer(tables["saved_model"]), Workspace.fresh(spark, tables["scored_posts"]), "rescored")
 
 
 def compare_token_units(spark: SparkSession, data_dir: str) -> DataFrame:

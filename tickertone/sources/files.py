@@ -1,11 +1,12 @@
 """Readers for inputs that are kept as CSV and text files. Each yields one of `schemas.INPUT_TABLES`.
 
-A path may be a file, a folder or a glob pattern. Ids are always read as text. Wherever the first or last
-line wins, rows carry their number in the order of file names and lines.
+A path may be a file, a folder or a glob pattern; of a store's folder, only the current lines are read. Ids are
+always read as text. Wherever the first or last line wins, rows carry their number in the order of files and lines.
 """
 
 import datetime
 import posixpath
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -15,10 +16,18 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.fields import null_if_missing, parse_time
 from tickertone.operators.posts import posts_from_lines
-from tickertone.operators.quotes import SHORT_LAYOUT, quote_lines, typed_quotes
+from tickertone.operators.quotes import SHORT_LAYOUT, decode_files, typed_quotes
 from tickertone.operators.rows import number_rows
 from tickertone.operators.vocabulary import LABEL_FILE, TOKEN_FILE
+from tickertone.runtime import checkpointed
 from tickertone.sources import filesystem, vocabulary_lines
+from tickertone.sources.publishing import INDEX_SUFFIX
+from tickertone.sources.store import Listing
+
+RESULT_FIELDS = ("id", "created_time", "title", "polarity")
+INDEX_VALUES = ("bi", "bi_simple", "close_price", "high_price", "low_price", "bi_ma", "bi_simple_ma")
+
+Paths = str | list[str]
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
@@ -53,30 +62,45 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return posts_from_lines(read_post_lines(spark, path))
 
 
-def read_scored_posts(spark: SparkSession, path: str) -> DataFrame:
+def read_result_records(spark: SparkSession, path: Paths, header: bool = True) -> DataFrame:
+    """The `RESULT_FIELDS` of result files `<stock>.csv` as text, with `stock_id` and the `place` in the file."""
+    schema = ", ".join(f"{name} string" for name in RESULT_FIELDS)
+    # Quoted titles may hold line ends, which come back unchanged only if the line separator is not guessed.
+    records = _placed(spark.read.csv(path, schema, header=header, escape='"', multiLine=True, lineSep="\n"))
+    return records.select(_stock_of_file(), *RESULT_FIELDS, F.col("_offset").alias("place"))
+
+
+def read_scored_posts(spark: SparkSession, path: Paths) -> DataFrame:
     """Result files `<stock>.csv` in UTF-8, with the header `id,created_time,title,polarity`."""
-    schema = "post_id string, created_time string, title string, polarity string"
-    return _numbered(spark.read.csv(path, schema, header=True, escape='"'), "seq").select(
+    return number_rows(read_result_records(spark, path), ["stock_id", "place"], "seq").rows.select(
         "seq",
-        _stock_of_file(),
-        null_if_missing(F.col("post_id")).alias("post_id"),
+        "stock_id",
+        null_if_missing(F.col("id")).alias("post_id"),
         parse_time(F.col("created_time")).alias("created_time"),
         "title",
         # A column with gaps is often written as decimals.
-        F.regexp_replace("polarity", r"\.0*$", "").try_cast("int").alias("polarity"),
+        F.regexp_replace("polarity", r"(\.0*)?\r?\z", "").try_cast("int").alias("polarity"),
     )
 
 
-def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
+def read_index_files(spark: SparkSession, path: Paths) -> DataFrame:
+    """Published index files `<stock>-idx.csv`: `stock_id`, `file_name`, `date` and the `INDEX_VALUES`."""
+    schema = ", ".join(["date date", *(f"{name} double" for name in INDEX_VALUES)])
+    rows = spark.read.csv(path, schema, header=True).withColumn("_path", F.col("_metadata.file_path"))
+    file_name = _from_path("/([^/]*)$", 1).alias("file_name")
+    return rows.select(_stock_of_file(suffix=INDEX_SUFFIX), file_name, "date", *INDEX_VALUES)
+
+
+def read_quote_files(spark: SparkSession, path: Paths) -> DataFrame:
     """The bytes of price files `<stock>.csv` or `id-<stock>.csv`, each a line per calendar day at most."""
     files = spark.read.load(path, "binaryFile").withColumn("_path", F.col("_metadata.file_path"))
-    return files.select(_stock_of_file(), F.col("content").alias("file_bytes"))
+    return files.select(_stock_of_file("(?:id-)?"), F.col("content").alias("file_bytes"))
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     """UTF-8 price files in the short or the full layout. The latter's further columns are kept too."""
-    lines = quote_lines(read_quote_files(spark, path), "utf-8-sig")
-    return typed_quotes(lines, layout=SHORT_LAYOUT).unionByName(typed_quotes(lines), allowMissingColumns=True)
+    decoded = checkpointed(decode_files(read_quote_files(spark, path), "utf-8-sig"))
+    return typed_quotes(decoded, layout=SHORT_LAYOUT).unionByName(typed_quotes(decoded), allowMissingColumns=True)
 
 
 def read_corpus(spark: SparkSession, positive_path: str, negative_path: str) -> DataFrame:
@@ -112,13 +136,19 @@ class TextTables:
     day: datetime.date | None = None
 
     def __contains__(self, name: str) -> bool:
-        return name in _LAYOUT and filesystem.exists(self.spark, self._path(name))
+        return name in _LAYOUT and bool(self._files(name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in _LAYOUT:
             raise ValueError(f"{name} has no text form; it must be given as a Parquet table")
         _, read = _LAYOUT[name]
-        return read(self.spark, self._path(name))
+        if name not in self:
+            raise FileNotFoundError(self._path(name))
+        return read(self.spark, self._files(name) if name in _OTHER_FILES else self._path(name))
+
+    def _files(self, name: str) -> list[str]:
+        found = filesystem.find(self.spark, self._path(name))
+        return [file for file in found if not re.fullmatch(_OTHER_FILES.get(name, ""), posixpath.basename(file))]
 
     def _path(self, name: str) -> str:
         pattern, _ = _LAYOUT[name]
@@ -131,8 +161,6 @@ def _read_corpus_pair(spark: SparkSession, positive_path: str) -> DataFrame:
 
 def _read_present_sentence_files(spark: SparkSession, pattern: str) -> DataFrame:
     files = filesystem.find(spark, pattern)
-    if not files:
-        raise FileNotFoundError(pattern)
     return read_sentence_lines(spark, {posixpath.basename(file).removesuffix(".csv"): file for file in files})
 
 
@@ -142,19 +170,31 @@ _LAYOUT = {
     "board_pages": ("pages/*/*.html", read_board_pages),
     "post_lines": ("ID-*/<day>.csv", read_post_lines),
     "posts": ("ID-*/<day>.csv", read_posts),
-    "scored_posts": ("results/*[0-9].csv", read_scored_posts),
+    "scored_posts": ("results/*.csv", read_scored_posts),
     "corpus": ("positive.txt", _read_corpus_pair),
-    "quote_files": ("[0-9]*.csv", read_quote_files),
+    "quote_files": ("*.csv", read_quote_files),
     "quotes": ("id-*.csv", read_quotes),
     "sentence_lines": ("{train,dev,test}.csv", _read_present_sentence_files),
     "saved_vocab": ("vocabs", read_vocabularies),
     "embedding_lines": ("word.emb", read_embedding_lines),
 }
 
+# Any text can be a stock id, so the files of other tables that match a pattern are left out by their names.
+_OTHER_FILES = {
+    "scored_posts": r".*-idx\.csv",
+    "quote_files": r"(.*-idx|id-.*|stocks|train|dev|test|index_catalogue)\.csv",
+}
+
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     # The text reader and not the CSV one, which drops blank lines and cuts over-long ones short.
-    return spark.read.text(path, recursiveFileLookup=True)
+    return spark.read.text(_current_content(spark, path), recursiveFileLookup=True)
+
+
+def _current_content(spark: SparkSession, path: str) -> Paths:
+    """The live commits if the path is a store's folder, without superseded and unfinished ones."""
+    listing = Listing(spark, path)
+    return [f"{path}/{commit.folder}" for commit in listing.live()] if listing.next_number > 1 else path
 
 
 def _placed(scan: DataFrame) -> DataFrame:
@@ -180,5 +220,7 @@ def _from_path(pattern: str, group: int) -> Column:
     return F.url_decode(F.replace(F.regexp_extract("_path", pattern, group), F.lit("+"), F.lit("%2B")))
 
 
-def _stock_of_file() -> Column:
-    return _from_path(r"/(?:id-)?([^/]*)\.csv$", 1).alias("stock_id")
+def _stock_of_file(prefix_pattern: str = "", suffix: str = ".csv") -> Column:
+    """The stock that a file is named after, with any percent-encoded characters restored."""
+    stem = _from_path(f"/{prefix_pattern}([^/]*){re.escape(suffix)}$", 1)
+    return F.coalesce(F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))), stem).alias("stock_id")

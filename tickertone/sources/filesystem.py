@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    # Fetched as one string, since each call into the JVM costs far more than listing a file.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0") if found else ""
+    return sorted(filter(None, joined.split("\0")))
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -39,6 +42,23 @@ def move_into(spark: SparkSession, file: str, folder: str) -> None:
         raise OSError(f"could not move {file} into {folder}")
 
 
+def rename_over(spark: SparkSession, file: str, new_name: str) -> None:
+    """Give a file its final name in one step, which replaces an earlier version of it."""
+    file_system, source = _resolve(spark, file)
+    _, target = _resolve(spark, new_name)
+    if file_system.getUri().getScheme() == "file":
+        # A local rename replaces by itself. The raw file system moves no checksum, which could not move in step.
+        raw = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getLocal(file_system.getConf()).getRaw()
+        if not raw.rename(source, target):
+            raise OSError(f"could not rename {file} to {new_name}")
+        return
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, options)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

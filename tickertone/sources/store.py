@@ -16,24 +16,64 @@ from pyspark.sql.types import StructType
 
 from tickertone.sources import filesystem
 
-_COMMIT_NAME = re.compile(r"/commit=(\d+)-(full|part)-?([\w.-]*)(?:/_SUCCESS)?$")
-_COMMITS_PER_COMPACTION = 32
+_COMMIT_NAME = re.compile(r"/commit=(\d+)-(full|part|from(\d+))-?([\w.-]*)$")
+_COMMITS_PER_FOLD = 8
 
 
 class Commit(NamedTuple):
-    """One finished write. A full commit supersedes all before it; a partial one adds to them."""
+    """One write. It takes the place of the commits from number `first` on.
+
+    A `full` commit thus supersedes all before it, a `part` none, and a fold, named `from<first>`, those it unites.
+    """
 
     number: int
-    is_full: bool
-    label: str
+    first: int
+    label: str = ""
+
+    @property
+    def is_full(self) -> bool:
+        return self.first == 0
+
+    @property
+    def is_fold(self) -> bool:
+        return 0 < self.first < self.number
 
     @property
     def folder(self) -> str:
-        name = f"commit={self.number:09d}-{'full' if self.is_full else 'part'}"
-        return f"{name}-{self.label}" if self.label else name
+        kind = "full" if self.is_full else f"from{self.first}" if self.is_fold else "part"
+        return f"commit={self.number:09d}-{kind}" + (f"-{self.label}" if self.label else "")
 
 
-_INITIAL = Commit(0, True, "initial")
+_INITIAL = Commit(0, 0, "initial")
+
+
+class Listing:
+    """The commits in a store's folder, from one listing. Only those that matter are tested for being finished."""
+
+    def __init__(self, spark: SparkSession, path: str, has_initial: bool = False):
+        self._spark, self._path = spark, path
+        names = filter(None, map(_COMMIT_NAME.search, filesystem.find(spark, f"{path}/commit=*")))
+        found = [Commit(int(name[1]), 0 if name[2] == "full" else int(name[3] or name[1]), name[4]) for name in names]
+        self._newest_first = found[::-1] + [_INITIAL] * has_initial
+        # An unfinished folder keeps its number, so its leftovers never mix with a later write.
+        self.next_number = found[-1].number + 1 if found else 1
+
+    def live(self, after: int = -1, folded: bool = True) -> list[Commit]:
+        """The commits that make up the content, from a number on; unless `folded`, as they were first written."""
+        commits, below = [], self.next_number
+        for commit in self._newest_first:
+            if after < commit.number < below and (folded or not commit.is_fold) and self._is_finished(commit):
+                commits.append(commit)
+                below = commit.first
+        return commits[::-1]
+
+    def latest(self, label_pattern: str) -> Commit | None:
+        """The last finished commit that has a label and whose label matches."""
+        matching = (each for each in self._newest_first if each.label and re.fullmatch(label_pattern, each.label))
+        return next(filter(self._is_finished, matching), None)
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return commit == _INITIAL or filesystem.exists(self._spark, f"{self._path}/{commit.folder}/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -42,7 +82,8 @@ class Store:
 
     A write with a `label` happens at most once, which makes a resumed job or a replayed batch harmless.
     `initial` is an existing table that the store starts from without copying it. With a `key`, appended
-    rows take the place of earlier rows with that key. `arrange` distributes and sorts rows into files.
+    rows take the place of earlier rows with that key. `arrange` distributes rows into files, and `sorted_by`
+    orders them there, so that a filter on those columns skips most of the store.
     """
 
     spark: SparkSession
@@ -54,31 +95,30 @@ class Store:
     options: Mapping[str, str | bool] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
     arrange: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
-        """Add rows. A store with a key is compacted now and then, since every read has to merge its commits."""
-        commit = self._labelled(label) or self._write(rows, False, label)
-        if self.key and commit.number % _COMMITS_PER_COMPACTION == 0:
-            self.compact()
-        return commit
+        """Add rows. Earlier commits of a Parquet store are first folded together if there are enough of a size."""
+        listing = self._listing()
+        if done := listing.latest(re.escape(label)):
+            return done
+        while self.file_format == "parquet" and self._fold(listing):
+            listing = self._listing()
+        return self._write(self._arranged(rows), Commit(listing.next_number, listing.next_number, label))
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make `rows` the whole content. They may be computed from the store itself."""
-        return self._labelled(label) or self._write(rows, True, label)
-
-    def compact(self) -> None:
-        """Rewrite the content as one commit, under the latest label. Earlier folders may then be expired."""
-        live = self.live_commits()
-        if len(live) > 1:
-            self._write(self.read_commits(*live), True, live[-1].label)
+        listing = self._listing()
+        done = listing.latest(re.escape(label))
+        return done or self._write(self._arranged(rows), Commit(listing.next_number, 0, label))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return self._labelled(label) is not None
+        return self._listing().latest(re.escape(label)) is not None
 
     def exists(self) -> bool:
         """Whether anything has been stored, even an empty table."""
-        return bool(self.commits())
+        return bool(self.live_commits())
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the DataFrame that is returned."""
@@ -99,29 +139,42 @@ class Store:
         rows = rows.select(names)
         return rows.unionByName(self.initial.select(names)) if _INITIAL in commits else rows
 
-    def commits(self) -> list[Commit]:
-        """All finished writes in order."""
-        return ([] if self.initial is None else [_INITIAL]) + self._list("commit=*/_SUCCESS")
-
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the current content: the last full one and those after it."""
-        commits = self.commits()
-        return commits[max((at for at, commit in enumerate(commits) if commit.is_full), default=0) :]
-
-    def _labelled(self, label: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.label == label), None) if label else None
-
-    def _list(self, pattern: str) -> list[Commit]:
-        names = (_COMMIT_NAME.search(path) for path in filesystem.find(self.spark, f"{self.path}/{pattern}"))
-        return [Commit(int(name[1]), name[2] == "full", name[3]) for name in names if name]
-
-    def _write(self, rows: DataFrame, is_full: bool, label: str) -> Commit:
-        if not re.fullmatch(r"[\w.-]*", label):
-            raise ValueError(f"a label is part of a folder name and cannot be {label!r}")
-        # An unfinished folder keeps its number, so its leftovers never mix with a later write.
-        commit = Commit(max((started.number for started in self._list("commit=*")), default=0) + 1, is_full, label)
+        """The commits that make up the current content. Their number grows with the logarithm of the writes."""
+        return self._listing().live()
+
+    def writes(self, after: int = -1) -> list[Commit]:
+        """The writes with higher numbers that still count, as they were made."""
+        return self._listing().live(after, folded=False)
+
+    def unapplied(self, source: "Store", prefix: str = "") -> dict[str, Commit]:
+        """The writes to `source` that this store has yet to take in, under the labels that will record them."""
+        last = self._listing().latest(rf"{re.escape(prefix)}\d+")
+        waiting = source.writes(int(last.label.removeprefix(prefix)) if last else -1)
+        return {f"{prefix}{commit.number}": commit for commit in waiting}
+
+    def _listing(self) -> Listing:
+        return Listing(self.spark, self.path, self.initial is not None)
+
+    def _fold(self, listing: Listing) -> bool:
+        """Unite the last commits if none of them outweighs the rest, so that a row is rewritten only a few times."""
+        last = [commit for commit in listing.live() if not commit.is_full][-_COMMITS_PER_FOLD:]
+        sizes = [commit.number - commit.first + 1 for commit in last]
+        if len(last) < _COMMITS_PER_FOLD or 2 * max(sizes) > sum(sizes):
+            return False
+        rows = self.read_commits(*last)
+        ranges = rows.repartitionByRange(*self.sorted_by) if self.sorted_by else rows
+        self._write(self._arranged(ranges), Commit(listing.next_number, last[0].first))
+        return True
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         arranged = self.arrange(rows) if self.arrange else rows
-        writer = arranged.select(self.schema.fieldNames()).write.options(**self.options)
+        return arranged.sortWithinPartitions(*self.sorted_by) if self.sorted_by else arranged
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+        if not re.fullmatch(r"[\w.-]*", commit.label):
+            raise ValueError(f"a label is part of a folder name and cannot be {commit.label!r}")
+        writer = rows.select(self.schema.fieldNames()).write.options(**self.options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(f"{self.path}/{commit.folder}", self.file_format, partitionBy=list(self.partition_by))
         return commit

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from tickertone import schemas
 from tickertone.runtime import full_parallelism, new_run_folder
 from tickertone.sources import filesystem
-from tickertone.sources.store import Store
+from tickertone.sources.store import Listing, Store
 
 logger = logging.getLogger(__name__)
 
@@ -47,12 +48,16 @@ class Workspace:
     so must be given each time; `jobs.scoring.import_history` copies it in for good instead.
 
     With `stock_folders`, daily posts get a folder per stock within each day, which suits a few busy boards.
+
+    `version` selects a version of the results that rescoring has written, along with its own daily index and
+    record of progress.
     """
 
     spark: SparkSession
     folder: str
     history: DataFrame | None = None
     stock_folders: bool = False
+    version: str = ""
 
     @classmethod
     def fresh(cls, spark: SparkSession, history: DataFrame | None = None) -> "Workspace":
@@ -72,6 +77,13 @@ class Workspace:
         store = self.store(name, rows.schema)
         return store.read_commits(store.replace(rows))
 
+    def load(self, name: str) -> DataFrame:
+        """The table that `save` wrote last under a name, without the versions before it."""
+        commits = Listing(self.spark, self.path(name)).live()
+        if not commits:
+            raise FileNotFoundError(self.path(name))
+        return self.spark.read.parquet(self.path(f"{name}/{commits[-1].folder}"))
+
     def set_aside(self, name: str, rows: DataFrame) -> int:
         """Keep the rows that a job cannot use in `set_aside/<name>`, and report how many there are."""
         count = self.save(f"set_aside/{name}", rows).count()
@@ -85,6 +97,16 @@ class Workspace:
         record = json.dumps({"run": run, **figures})
         filesystem.write_once(self.spark, self.path(f"reports/{name}/{run}.json"), record + "\n")
 
+    @property
+    def published_folder(self) -> str:
+        """Files for other tools. It has the layout of an input folder of text files, so jobs can read it too."""
+        return self.path("published")
+
+    @property
+    def results_folder(self) -> str:
+        """Each stock's published results and index."""
+        return f"{self.published_folder}/results"
+
     @property
     def sighting_log(self) -> Store:
         """Every sighting of a post, as UTF-8 JSON lines."""
@@ -104,7 +126,7 @@ class Workspace:
             "daily_posts",
             schemas.POSTS,
             partition_by=layout if self.stock_folders else layout[:1],
-            arrange=lambda rows: _in_ranges(rows, *layout, "seq"),
+            arrange=lambda rows: in_ranges(rows, *layout, "seq"),
         )
 
     @property
@@ -117,14 +139,15 @@ class Workspace:
             file_format="csv",
             options=_UNQUOTED_CSV,
             partition_by=folders,
-            arrange=lambda rows: _in_ranges(rows, *folders, "seq"),
+            arrange=lambda rows: in_ranges(rows, *folders, "seq"),
         )
 
     @property
     def first_sightings(self) -> Store:
         """Each post of a stream of pages once, unsegmented and with its author."""
         columns = "created_time string, title string, author_url string, author_name string"
-        return self.store("first_sightings", f"stock_id string, post_id string, crawl_ts timestamp_ntz, {columns}")
+        schema = f"stock_id string, post_id string, crawl_ts timestamp_ntz, {columns}"
+        return self.store("first_sightings", schema, sorted_by=["post_id"])
 
     @property
     def passed_posts(self) -> Store:
@@ -146,18 +169,20 @@ class Workspace:
     def results(self) -> Store:
         """The scored posts, with the model's `decision` and the `crawl_date`, which the history lacks."""
         added = {"decision": F.lit(None).cast("double"), "crawl_date": F.lit(None).cast("date")}
-        initial = None if self.history is None else self.history.withColumns(added)
-        return self.store("results", f"{schemas.SCORED_POSTS}, decision double, crawl_date date", initial=initial)
+        initial = None if self.history is None or self.version else self.history.withColumns(added)
+        schema = f"{schemas.SCORED_POSTS}, decision double, crawl_date date"
+        return self.store(self._versioned("results"), schema, initial=initial, sorted_by=["post_id"])
 
     @property
     def scored_days(self) -> Store:
-        """The crawl dates that a backfill has finished."""
-        return self.store("scored_days", "crawl_date date")
+        """The crawl dates that a backfill has finished for each stock."""
+        return self.store(self._versioned("scored_days"), "stock_id string, crawl_date date")
 
     @property
     def daily_index(self) -> Store:
         """The index of the results store, with what the last merge that touched each day did to it."""
-        return self.store("daily_index", f"{_INDEX_COLUMNS}, merge_action string", key=schemas.DAY_KEY)
+        schema = f"{_INDEX_COLUMNS}, merge_action string"
+        return self.store(self._versioned("daily_index"), schema, key=schemas.DAY_KEY, sorted_by=["post_date"])
 
     @property
     def live_index(self) -> Store:
@@ -208,8 +233,13 @@ class Workspace:
             "vocabularies", "value string, file_name string", file_format="text", partition_by=["file_name"]
         )
 
+    def _versioned(self, name: str) -> str:
+        if not re.fullmatch(r"[\w.-]*", self.version):
+            raise ValueError(f"a version is part of a folder name and cannot be {self.version!r}")
+        return f"{name}-{self.version}" if self.version else name
+
 
-def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     """Sorted, equally large ranges: a large folder is shared among tasks, and a small one gets one file."""
     # Left to itself, Spark sizes tasks by bytes, and would have one task create thousands of small files.
     return rows.repartitionByRange(full_parallelism(rows.sparkSession), *order).sortWithinPartitions(*order)

@@ -30,7 +30,9 @@ def extract_posts(pages: DataFrame, watchlist: Watchlist, workspace: Workspace)
     def store_unseen(batch: DataFrame, label: str) -> None:
         seen = sightings(page_entries(watchlist.filter(spread(batch), "page_id")))
         first = checkpointed(keep_first(seen, POST_KEY, ["page_id", "entry_no"]))
-        new = unseen(first, narrow_to(store.read(), first, POST_KEY, first.count()), POST_KEY)
+        n_posts, *span = first.agg(F.count("*"), F.min("post_id"), F.max("post_id")).first()
+        stored = narrow_to(store.read().where(F.col("post_id").between(*span)), first, POST_KEY, n_posts)
+        new = unseen(first, stored, POST_KEY)
         store.append(new.withColumn("title", widen_commas("title")), label)
 
     return for_each_batch(pages, workspace, "extract_posts", store_unseen)
