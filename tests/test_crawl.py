@@ -38,6 +38,14 @@ def test_an_entry_yields_its_pieces(spark):
     ]
 
 
+def test_a_parameter_of_a_url_is_no_entity(spark):
+    html = entry(title="&reg &regx &reg= &reg;x &#174x &notit;", name="&regx").replace("//u/1", "?id=1&region=2")
+    entries = sightings(page_entries(table(spark, "board_pages", [(1, "000001", FETCHED, html)])))
+    assert values_of(entries, "title", "author_url", "author_name") == [
+        ("® &regx &reg= ®x ®x &notit;", "?id=1&region=2", "®x")
+    ]
+
+
 def test_any_two_oddities_and_any_cut_are_read_by_html_rules(spark):
     odd = [entry().replace(*one).replace(*other) + entry(post="8") for one in ENTRY_CHANGES for other in ENTRY_CHANGES]
     cut = [entry()[: end + 1] for end, character in enumerate(entry()) if character == ">"]
@@ -101,6 +109,24 @@ def test_ingest_stores_the_first_sighting_of_each_day(spark, dataset):
     assert_same_rows(crawl.ingest_board_pages(spark, dataset.folder), daily_posts(dataset))
 
 
+def test_pages_are_scored_in_order_of_arrival_without_a_corpus(spark, dataset):
+    model = brute_force.Model(dataset["saved_model"])
+    seen = brute_force.sightings(brute_force.watched(dataset, "board_pages"))
+    for post in seen:
+        words = brute_force.segment(post["title"].replace(",", "，"), Counter())
+        post.update(crawl_date=post["crawl_ts"].date(), created_time=brute_force.parse_time(post["created_time"]))
+        post.update(title=" ".join(words), polarity=int(model.decision(words) > 0))
+    valid = [
+        post
+        for post in first_per(seen, "stock_id", "post_id", "crawl_date")
+        if post["created_time"] and brute_force.MISSING.isdisjoint([post["post_id"], post["title"]])
+    ]
+    by_stock = grouped(first_per(valid, "stock_id", "post_id"), "stock_id").values()
+    expected = [{**post, "arrival_no": number} for posts in by_stock for number, post in enumerate(posts, 1)]
+    result = crawl.run_ingest_then_analyze(spark, dataset.folder)
+    assert_same_rows(result, picked(expected, *result.columns))
+
+
 def test_chain_leads_from_pages_to_the_index(spark, dataset):
     model = brute_force.Model(dataset["saved_model"])
     scored = [

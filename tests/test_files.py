@@ -6,11 +6,13 @@ import pytest
 
 from tests.support.awkward import entry
 from tests.support.datasets import Dataset, table, values_of
+from tests.support.settings import session_settings
 from tickertone.cli import main
+from tickertone.jobs.sequences import saved_sentences
 from tickertone.modes import run
-from tickertone.runtime import session_settings
 from tickertone.schemas import INPUT_TABLES
 from tickertone.sources.files import TextTables, read_embedding_lines
+from tickertone.sources.workspace import Workspace
 
 PRICE_FILE = (
     "日期,股票代码,名称,收盘价,最高价,最低价,开盘价,前收盘,涨跌额,涨跌幅,成交量,成交金额\r\n"
@@ -93,6 +95,17 @@ def test_files_become_the_declared_table(spark, folder, name, expected):
     assert values_of(rows, "*") == expected
 
 
+def test_stock_ids_with_letters_are_read(spark, tmp_path):
+    stocks = ["000001", "hk00700", "usAAPL"]
+    (tmp_path / "results").mkdir()
+    for stock in stocks:
+        (tmp_path / f"{stock}.csv").write_bytes(PRICE_FILE.encode("gbk"))
+        (tmp_path / "results" / f"{stock}.csv").write_bytes(b"id,created_time,title,polarity\r\n1,,t,1\r\n")
+    tables = TextTables(spark, str(tmp_path))
+    assert values_of(tables["scored_posts"], "stock_id", "polarity") == [(stock, 1) for stock in stocks]
+    assert values_of(tables["quote_files"], "stock_id") == [(stock,) for stock in stocks]
+
+
 def test_one_day_is_read_without_the_files_of_others(spark, folder):
     assert values_of(TextTables(spark, folder, date(2024, 2, 29))["posts"], "post_id") == [("05",)]
 
@@ -129,6 +142,21 @@ def test_prepare_saves_sets_and_embeddings(spark, folder, tmp_path):
     assert values_of(matrix.where("origin = 'pretrained'"), "token", "vector") == [("大", [0.5] * 200)]
 
 
+def test_prepare_again_with_other_sizes_replaces_sets_and_matrix(spark, tmp_path, caplog):
+    (tmp_path / "train.csv").write_text("大涨了 1\n", "utf-8")
+    (tmp_path / "word.emb").write_text("大 1 2 3\n", "utf-8")
+    workspace = Workspace(spark, str(tmp_path / "output"))
+    for length, size, n_pretrained in [(5, 4, 0), (2, 3, 1)]:
+        caplog.clear()
+        options = {"input_format": "text", "sequence_length": length, "vector_size": size}
+        run(spark, "prepare", str(tmp_path), workspace.folder, **options)
+        assert [(len(row.token_ids), row.n_pretrained) for row in saved_sentences(workspace).collect()] == [
+            (length, n_pretrained)
+        ]
+        assert {len(row.vector) for row in workspace.load("embedding_matrix").collect()} == {size}
+        assert ("no vector is pretrained" in caplog.text) == (n_pretrained == 0)
+
+
 def test_command_line_ingests_trains_and_predicts(spark, awkward, tmp_path, capsys):
     (tmp_path / "settings").write_text(f"--data={awkward.folder}\n--output={tmp_path}/output\n")
     folders = [f"@{tmp_path}/settings"]

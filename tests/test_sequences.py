@@ -138,3 +138,24 @@ def test_random_vectors_repeat_and_strict_mode_fails(spark, awkward, workspace):
     assert_same_rows(embed_vocabulary(lines.repartition(3), Vocabulary(saved.repartition(5)), workspace), first)
     with pytest.raises(ValueError, match="13 embedding lines"):
         embed_vocabulary(lines, Vocabulary(saved), workspace, strict=True)
+
+
+def test_a_plain_reader_gets_backslashes_and_quotes_from_the_vocabulary_file(spark, workspace):
+    load_or_build_vocabularies(table(spark, "sentence_lines", [(1, "train", '\\"n \\n')]), workspace)
+    files = Path(workspace.vocabulary_files.path).rglob("*.txt")
+    tokens = {line.split("\t")[0] for file in files for line in file.read_text("utf-8").splitlines()}
+    assert tokens == {"\\", '"', "n", "\\n", "<PAD>", "<UNK>"}
+
+
+def test_the_whole_preparation_encodes_all_three_files(spark, dataset):
+    ids, labels = saved_ids(dataset, "token2id"), saved_ids(dataset, "label2id")
+    valid = {line["token"] for line in dataset.sql(sequences_sql.EMBEDDING_LINES) if line["status"] == "ok"}
+    expected = []
+    for line in dataset.sql(sequences_sql.SENTENCES_AND_LABELS):
+        label_id = None if line["file_name"] == "test" else labels.get(line["label"])
+        if line["sentence"] and (line["file_name"] == "test" or label_id is not None):
+            tokens = [token if token in ids else "<UNK>" for token in line["sentence"][:400]]
+            row = {"token_ids": [ids[token] for token in (tokens + ["<PAD>"] * 400)[:400]], "label_id": label_id}
+            row.update(line_id=line["line_id"], file_name=line["file_name"])
+            expected.append({**row, "n_pretrained": sum(token in valid for token in tokens)})
+    assert_same_rows(sequences.run_prepare_with_options(spark, dataset.folder), expected)

@@ -5,7 +5,7 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from tickertone.defaults import SEED
+from tickertone.defaults import EMBEDDING_DIMENSION, SEED, SEQUENCE_LENGTH
 from tickertone.functions.text import TOKEN_UNITS
 from tickertone.modes import INPUT_FORMATS, MODES, run
 from tickertone.runtime import build_session
@@ -31,13 +31,19 @@ def _parser() -> argparse.ArgumentParser:
     add("mode", type=str.lower, choices=MODES)
     add("--data", dest="data_dir", required=True, metavar="FOLDER", help="where the inputs are")
     add("--output", dest="output_dir", required=True, metavar="FOLDER", help="where the stores are kept")
+    add("--model", dest="model_dir", metavar="FOLDER", help="where the model is kept (default: the output folder)")
+    add("--version", default="", metavar="NAME", help="the version of the results that rescore writes and others use")
     add("--input-format", choices=INPUT_FORMATS, default="parquet", help="Parquet tables, or CSV and text files")
     add("--seed", type=int, default=SEED, help="for shuffles and random vectors (default: %(default)s)")
     add("--no-history", dest="use_history", action="store_false", help="ignore the input's scored posts")
+    add("--no-input-posts", dest="use_input_posts", action="store_false", help="score only what ingest has stored")
+    add("--no-dictionary", dest="use_dictionary", action="store_false", help="cut Chinese into single characters")
     add("--day", type=datetime.date.fromisoformat, help="analyze: the crawl date (default: the latest)")
     add("--token-unit", choices=TOKEN_UNITS, default="word", help="how texts are read when they are scored")
     add("--repair-years", action="store_true", help="move posts dated after their crawl back a year")
     add("--find-new-words", action="store_true", help="let segmentation form words that the dictionary lacks")
     add("--all-days", action="store_true", help="index: keep days without a quote")
     add("--sentence", dest="sentences", action="append", default=[], help="predict: a sentence; may be repeated")
+    add("--sequence-length", type=int, default=SEQUENCE_LENGTH, help="prepare: ids per sentence (default: %(default)s)")
+    add("--vector-size", type=int, default=EMBEDDING_DIMENSION, help="prepare: values per token (default: %(default)s)")
     return parser

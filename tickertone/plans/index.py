@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.jobs.index import export_all_days, export_trading_days, load_quotes, update_index
+from tickertone.jobs.index import export_all_days, export_trading_days, load_quotes, trading_day_index, update_index
+from tickertone.jobs.publishing import publish_index
 from tickertone.jobs.scoring import insert_new_posts
 from tickertone.operators import index
 from tickertone.operators.correlation import lead_lag, price_correlation
@@ -30,6 +31,12 @@ def build_index_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_all_days(tables["scored_posts"], tables["quotes"], Workspace.fresh(spark))
 
 
+def publish_index_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each stock's trading-day index at a fixed path, and return the catalogue of files and newest values."""
+    tables = ParquetTables(spark, data_dir)
+    return publish_index(trading_day_index(tables["scored_posts"], tables["quote_files"]), Workspace.fresh(spark))
+
+
 def daily_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of posts and both bullishness indices per stock and day."""
     scored = ParquetTables(spark, data_dir)["scored_posts"]

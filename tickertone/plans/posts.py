@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import has_chinese
 from tickertone.jobs.crawl import clean_files, quarantine_posts
+from tickertone.jobs.publishing import export_results, exported_records
 from tickertone.jobs.scoring import remove_repeats
 from tickertone.operators.joins import Watchlist
 from tickertone.operators.posts import correct_years, fold_sightings, latest_crawl_date, readiness
@@ -52,6 +53,12 @@ def clean_results_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(Workspace.fresh(spark, history)).select(history.columns)
 
 
+def export_results_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the results to other tools as a plain CSV file per stock, and return the records in those files."""
+    workspace = Workspace.fresh(spark, ParquetTables(spark, data_dir)["scored_posts"])
+    return exported_records(spark, export_results(workspace))
+
+
 def flag_chinese_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each title holds Chinese, which sets real posts apart from symbols and foreign text."""
     posts = ParquetTables(spark, data_dir)["posts"]

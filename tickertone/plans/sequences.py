@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs import sequences as jobs
+from tickertone.modes import run
 from tickertone.operators.embeddings import parse_embedding_lines
 from tickertone.operators.sentences import parse_sentence_lines, raw_sentences
 from tickertone.operators.sequences import character_rows, encode_and_decode, fit_report, prediction_inputs
@@ -35,7 +36,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train file, shuffled, and the dev file as fixed-length ids by the saved vocabularies."""
     tables = ParquetTables(spark, data_dir)
     vocabulary = Vocabulary(tables["saved_vocab"])
-    return jobs.encode_training_sets(tables["sentence_lines"], vocabulary, Workspace.fresh(spark))
+    return jobs.encode_training_sets(tables["sentence_lines"], vocabulary, Workspace.fresh(spark)).drop("file_name")
 
 
 def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,10 @@ def build_embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     vocabulary = Vocabulary(spread(tables["saved_vocab"]))
     return jobs.embed_vocabulary(tables["embedding_lines"], vocabulary, Workspace.fresh(spark))
+
+
+def run_prepare_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole preparation run with 400 ids per sentence: all three sets as saved, beside the saved matrix."""
+    workspace = Workspace.fresh(spark)
+    run(spark, "prepare", data_dir, workspace.folder, sequence_length=400, vector_size=200)
+    return jobs.saved_sentences(workspace)
