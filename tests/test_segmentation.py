@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import brute_force
-from tests.support.datasets import assert_same_rows, rows_of, table
+from tests.support.datasets import Dataset, assert_same_rows, reports, rows_of, table
 from tickertone.functions.lexicon import Lexicon, exact_log
+from tickertone.jobs.segmentation import evaluate_on_held_out
 from tickertone.operators.segmentation import Segmenter, count_words
 from tickertone.plans import scoring, streams, text
+from tickertone.sources.tables import ParquetTables
 
 
 def cut(sentence: str, counts: dict[str, int]) -> list[str]:
@@ -112,3 +114,35 @@ def test_new_words_are_found_in_held_out_text(spark, larger_sample):
     unseen = {span for span in wanted if span[2] not in known and len(span[2]) > 1}
     assert len(unseen & with_new) / len(unseen) > 0.6
     assert f1(with_new) > max(0.85, f1(found(False)) + 0.1)
+
+
+def test_discovered_words_are_true_words_of_held_out_text(spark, larger_sample, tmp_path):
+    corpus = sorted(larger_sample["corpus"], key=lambda row: row["doc_id"])
+    train = [row for number, row in enumerate(corpus) if number % 5]
+    truth = [brute_force.words(row["text"]) for row in corpus[::5]]
+    lines = [(number, "test", "".join(words)) for number, words in enumerate(truth)]
+    held_out = Dataset.write(tmp_path, {"corpus": [tuple(row.values()) for row in train], "sentence_lines": lines})
+
+    found = {row.word for row in text.discover_new_words(spark, held_out.folder).collect()}
+    new = {word for words in truth for word in words if regex.fullmatch("[一-鿿]{2,}", word)}
+    new -= brute_force.dictionary(train).keys()
+    assert len(found & new) / len(found) > 0.6 and len(found & new) / len(new) > 0.6
+
+
+def test_the_evaluation_holds_out_every_fifth_text_and_reports_its_scores(spark, larger_sample, workspace):
+    corpus = sorted(larger_sample["corpus"], key=lambda row: row["doc_id"])
+    known = brute_force.dictionary([row for number, row in enumerate(corpus, 1) if number % 5])
+    cuts = rows_of(evaluate_on_held_out(ParquetTables(spark, larger_sample.folder)["corpus"], workspace))
+    truth = {row["doc_id"]: brute_force.words(row["text"]) for row in corpus[4::5]}
+    assert {row["doc_id"]: row["true_words"] for row in cuts} == truth
+
+    def spans(column: str, pattern: str, without=()) -> set[tuple]:
+        ends = ((row["doc_id"], *span) for row in cuts for span in zip(accumulate(map(len, row[column])), row[column]))
+        return {span for span in ends if regex.fullmatch(pattern, span[2]) and span[2] not in without}
+
+    (report,) = reports(workspace, "segmentation")
+    for name, choice in {"all_words": ("[一-鿿]+",), "new_words": ("[一-鿿]{2,}", known)}.items():
+        true, found = spans("true_words", *choice), spans("words", *choice)
+        assert report[name]["precision"] == len(true & found) / len(found) > 0.6
+        assert report[name]["recall"] == len(true & found) / len(true) > 0.5
+    assert report["all_words"]["f1"] > max(0.85, report["dictionary_only"]["f1"])

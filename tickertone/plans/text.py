@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import characters_and_runs, corpus_tokens, words
+from tickertone.jobs.segmentation import evaluate_on_held_out
 from tickertone.operators.corpus import balance
 from tickertone.operators.joins import Lookup
 from tickertone.operators.posts import having
@@ -52,6 +53,11 @@ def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmenter.count_new_words(_segment(tables["sentence_lines"], segmenter))
 
 
+def evaluate_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true and the found words of a held-out fifth of the corpus, after their agreement has been reported."""
+    return evaluate_on_held_out(ParquetTables(spark, data_dir)["corpus"], Workspace.fresh(spark))
+
+
 def segment_without_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw sentence as single Chinese characters and whole other runs, for when there is no corpus."""
     sentences = raw_sentences(ParquetTables(spark, data_dir)["sentence_lines"])
