@@ -24,8 +24,8 @@ def test_held_out_documents_are_classified_well_and_calibrated(report, corpus, q
     assert sorted(row.doc_id for row in report) == sorted(doc_id for doc_id, _ in corpus)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in report)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in report)
-    held_out = [(row.score, quality_labels[row.doc_id]) for row in report if row.held_out and row.doc_id in quality_labels]
-    scores, labels = np.array(held_out).T
+    held_out = [row for row in report if row.held_out and row.doc_id in quality_labels]
+    scores, labels = np.array([(row.score, quality_labels[row.doc_id]) for row in held_out]).T
     assert ((scores >= 0.5) == labels).mean() >= 0.93
     assert (scores[labels == 1, None] > scores[labels == 0]).mean() >= 0.95
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.05)

@@ -1,7 +1,7 @@
 """A quality classifier made of two compression dictionaries.
 
 A text compresses better with a dictionary built from texts like it. Its *margin* is the difference between its
-sizes under the bad and the good dictionary, divided by their sum, and Platt scaling turns that into a probability.
+sizes under the bad and the good dictionary, per byte of text, and Platt scaling turns that into a probability.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,11 @@ from tickertone.runtime import checkpointed
 
 # The trainer wants many small samples, and at least this many times the dictionary's size to choose from.
 _SAMPLE_BYTES = 1024
-_MIN_CHOICE = 2
+_MIN_SAMPLES = 16
+_MIN_CHOICE = 4
+
+# Added to every text's length, so that a byte or two by chance do not give a very short text an extreme margin.
+_DAMPING_BYTES = 64
 
 _NEWTON_STEPS = 100
 
@@ -62,7 +67,7 @@ class CompressionClassifier:
         texts = sorted(set(chosen.select(F.xxhash64("text"), "label", "text").collect()))
 
         bad, good = ("\n".join(text for _, label, text in texts if label == wanted).encode() for wanted in (0, 1))
-        model = cls(_train(good, dictionary_bytes, level), _train(bad, dictionary_bytes, level), level)
+        model = cls(*_dictionaries([good, bad], dictionary_bytes, level), level)
         held_back = sorted(sample.where(~builds).select(model.margin(F.col("text")), "label").collect())
         slope, intercept = _platt_scale(held_back)
         return replace(model, slope=slope, intercept=intercept)
@@ -77,7 +82,7 @@ class CompressionClassifier:
         return margins.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * F.col("margin"))))
 
     def margin(self, text: Column) -> Column:
-        """Between -1 and 1: above 0 if the good dictionary compresses the text better."""
+        """Above 0 if the good dictionary compresses the text better."""
         return map_texts(text, self._measurer, "double")
 
     def _measurer(self) -> BatchFunction:
@@ -89,7 +94,7 @@ class CompressionClassifier:
         def measure(texts: pa.Array) -> pa.Array:
             contents = texts.cast(pa.binary()).to_pylist()
             good, bad = (np.array([len(each.compress(content)) for content in contents]) for each in compressors)
-            return pa.array((bad - good) / (bad + good))
+            return pa.array((bad - good) / (pc.binary_length(texts).to_numpy() + _DAMPING_BYTES))
 
         return measure
 
@@ -104,12 +109,18 @@ def _draw(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     return rows.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def _train(content: bytes, dictionary_bytes: int, level: int) -> bytes:
-    """A dictionary for texts like `content`. Too little content to choose from serves as a dictionary as it is."""
-    if len(content) < max(_MIN_CHOICE * dictionary_bytes, 16 * _SAMPLE_BYTES):
-        return content
-    samples = [content[start : start + _SAMPLE_BYTES] for start in range(0, len(content), _SAMPLE_BYTES)]
-    return zstandard.train_dictionary(dictionary_bytes, samples, k=200, d=6, level=level).as_bytes()
+def _dictionaries(contents: Sequence[bytes], max_bytes: int, level: int) -> Sequence[bytes]:
+    """A dictionary for each class, all of one size. Too little content to choose from serves as it is."""
+    least = min(map(len, contents))
+    if least < _MIN_SAMPLES * _SAMPLE_BYTES:
+        return contents
+
+    def train(content: bytes) -> bytes:
+        samples = [content[start : start + _SAMPLE_BYTES] for start in range(0, len(content), _SAMPLE_BYTES)]
+        size = min(max_bytes, least // _MIN_CHOICE)
+        return zstandard.train_dictionary(size, samples, k=200, d=6, level=level).as_bytes()
+
+    return list(map(train, contents))
 
 
 def _platt_scale(examples: Sequence[tuple[float, int]]) -> tuple[float, float]:
