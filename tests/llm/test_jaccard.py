@@ -48,18 +48,31 @@ def test_threshold_is_inclusive_and_links_chain(spark):
     )
 
 
+def crowds():
+    """Near copies that lie close to their original, with a few outliers, and others that lie further out."""
+    tight, loose = prose("tight", 400), prose("loose", 100)
+    return [
+        *((1000 + n, edited(tight, n % 50, 1 + 7 * (n % 50 > 39))) for n in range(70)),
+        *((2000 + n, edited(loose, n, 1 + n % 3)) for n in range(50)),
+    ]
+
+
 def test_regions_too_large_for_a_task_are_split_tiled_and_counted_once(spark):
-    tight, loose, drifting = prose("tight", 400), prose("loose", 100), prose("drifting", 700).split()
+    drifting = prose("drifting", 700).split()
     rows = [
         *odd_documents(),
-        *((1000 + n, edited(tight, n % 50, 1 + 7 * (n % 50 > 39))) for n in range(70)),
-        *((2000 + n, edited(loose, n, 1 + n % 3)) for n in range(50)),
+        *crowds(),
         *((3999 - n, " ".join(drifting[3 * n : 3 * n + 60])) for n in range(200) if not 100 <= n < 103),
         *((4000 + n, ["a b", "a b c", "A b", "a b c d e"][n % 4]) for n in range(8)),
     ]
     assert bag(jaccard_join(frame(spark, rows), task_load=12)) == bag(brute_force.jaccard_join(rows, 5, 0.8))
 
 
+def test_wider_cores_give_the_same_components_also_without_broadcasts(spark, nothing_fits):
+    firsts = {component for _, _, component, _ in brute_force.jaccard_join(crowds(), 5, 0.8)}
+    assert bag(remove_near_duplicates(frame(spark, crowds()), task_load=12).select("doc_id")) == bag(zip(firsts))
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose("kept", 200)
     rows = [(7, edited(text, 1, 1)), (3, text), (3, text), (None, text), (3, "other"), (8, None), (9, ""), (None, "z")]

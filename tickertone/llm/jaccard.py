@@ -49,7 +49,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8, task_l
     A null, empty or blank text is linked to nothing. Other repeated rows are linked like any copies. A component
     whose ids are all null has a null id. Other columns are ignored; no documents give no rows.
     """
-    joined = _join(docs, words, threshold, task_load)
+    joined = _join(docs, words, threshold, task_load, count_links=True)
     return joined.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
@@ -58,13 +58,14 @@ def remove_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0
 
     Ties in the id go by a hash of the text, and of several rows that are equal in id and text only one stays.
     """
-    firsts = _join(docs, words, threshold, task_load).where("doc_rank = first.doc_rank AND doc_hash = first.doc_hash")
+    joined = _join(docs, words, threshold, task_load, count_links=False)
+    firsts = joined.where("doc_rank = first.doc_rank AND doc_hash = first.doc_hash")
     kept = keyed(docs).select("row", *KEY).join(firsts.select(*KEY), KEY, "semi")
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
-def _join(docs: DataFrame, words: int, threshold: float, task_load: int) -> DataFrame:
+def _join(docs: DataFrame, words: int, threshold: float, task_load: int, count_links: bool) -> DataFrame:
     """Each document's id, key, `n_shingles` and `n_links`, and the `first` document of its component."""
     if words < 1 or task_load < 1 or not 0 < threshold <= 1:
         raise ValueError("words and task_load must be positive, and threshold above 0 and at most 1")
@@ -79,7 +80,7 @@ def _join(docs: DataFrame, words: int, threshold: float, task_load: int) -> Data
             _SLOT_BITS,
         )
     )
-    links = checkpointed(join_regions(_top_regions(measured), similarity, task_load))
+    links = checkpointed(join_regions(_top_regions(measured), similarity, task_load, count_links))
 
     place = F.struct(*KEY, "doc_id")
     roots = connected_components(links.select("set_id", "linked_to")).withColumnRenamed("node", "set_id")

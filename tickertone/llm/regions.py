@@ -1,8 +1,8 @@
 """The recursive join of Voronoi regions across a cluster.
 
 A region that is too large for a task is split around pivots, and so are its parts in turn. Where pivots cannot part
-a region because its sets crowd together, the *core* of sets within half a radius of the main pivot is linked
-without any comparison, and the rest is compared in tiles of two chunks each.
+a region because its sets crowd together, the *core* of sets near the main pivot is linked by the triangle
+inequality alone, in linear time. Pairs with a set outside the core are compared in tiles of two chunks each.
 
 Sets are copied on the way, yet every pair must count once. So a set carries a bit mask `settled`: two sets with a
 bit in common are dealt with somewhere else, and are not compared here.
@@ -31,11 +31,12 @@ _MEMBER_COLUMNS = [field.split()[0] for field in _MEMBERS.split(",")]
 _LINKS = "set_id binary, linked_to binary, n_links bigint"
 
 
-def join_regions(sets: DataFrame, similarity: Similarity, task_load: int) -> DataFrame:
+def join_regions(sets: DataFrame, similarity: Similarity, task_load: int, count_links: bool) -> DataFrame:
     """Find all links within each `region` of distinct sets (`set_id`, `n_shingles`, `text`, number of `copies`).
 
     A set gets a row for each place where it found links, with `n_links`, the documents linked to it there, and
-    `linked_to`, one set that it reaches. These rows span every component without listing its pairs.
+    `linked_to`, one set that it reaches. These rows span every component without listing its pairs. Unless
+    `count_links` is set, cores are wider and `n_links` means nothing.
     """
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD)
     members = sets.withColumns({"load": load, "settled": F.lit(0).cast("bigint")})
@@ -49,8 +50,8 @@ def join_regions(sets: DataFrame, similarity: Similarity, task_load: int) -> Dat
         leaves.append(large.join(members, ["set_id"], "anti"))
         placed = checkpointed(_place(large.join(members, ["set_id"]), similarity))
         if visitor_bit == _FIRST_VISITOR_BIT:
-            core_links.append(_link_cores(placed.where("in_core")))
-            placed = placed.withColumn("settled", _with_bit(F.when(F.col("in_core"), _CORE_BIT)))
+            placed, links = _settle_cores(placed, similarity.radius - voronoi.MARGIN, count_links)
+            core_links.append(links)
         judged = Lookup(checkpointed(_judge_splits(placed, task_load)), "region").join(placed, ["set_id"])
         leaves.append(_tiles(judged.where("NOT worthwhile")))
         members = _parts(judged.where("worthwhile"), visitor_bit)
@@ -62,7 +63,7 @@ def join_regions(sets: DataFrame, similarity: Similarity, task_load: int) -> Dat
 
 
 def _place(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each set's `home` pivot, the `pivots` whose regions need it, and whether it is `in_core`.
+    """Add each set's `home` pivot, the `pivots` whose regions need it, and its `distance` from the main one.
 
     Every chunk of a region gets the same sample, and so derives the same pivots.
     """
@@ -80,19 +81,29 @@ def _place(members: DataFrame, similarity: Similarity) -> DataFrame:
         added = {
             "home": homes,
             "pivots": pa.ListArray.from_arrays(offsets_of(regions.sum(axis=0)), np.nonzero(regions.T)[1]),
-            "in_core": pivot_distances[0] <= similarity.radius / 2 - voronoi.MARGIN,
+            "distance": pivot_distances[0],
         }
         return pa.table({**{name: chunk[name] for name in _MEMBER_COLUMNS}, **added})
 
+    # Both sides derive from one table, and Spark tells their columns apart only if one side names them anew.
     paired = chunks.groupBy("region", "chunk").cogroup(samples.toDF(*samples.columns).groupBy("region", "chunk"))
-    return paired.applyInArrow(place, f"{_MEMBERS}, home bigint, pivots array<bigint>, in_core boolean")
+    return paired.applyInArrow(place, f"{_MEMBERS}, home bigint, pivots array<bigint>, distance double")
 
 
-def _link_cores(core: DataFrame) -> DataFrame:
-    """By the triangle inequality, all sets of a core are linked to each other."""
-    totals = core.groupBy("region").agg(F.min("set_id").alias("linked_to"), F.sum("copies").alias("n_documents"))
-    linked = Lookup(checkpointed(totals), "region").join(core, ["set_id"])
-    return linked.select("set_id", "linked_to", (F.col("n_documents") - F.col("copies")).alias("n_links"))
+def _settle_cores(placed: DataFrame, radius: float, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """The sets with their cores marked as settled, and the links within the cores.
+
+    Sets within half a radius of the pivot are all linked to each other, so their links can be counted. To be in one
+    component, they need only be linked to the *hub*, the set nearest to the pivot.
+    """
+    is_close = F.col("distance") <= radius / 2
+    hubs = placed.groupBy("region").agg(
+        F.min(F.struct("distance", "set_id")).alias("hub"), F.sum(F.when(is_close, F.col("copies"))).alias("n_close")
+    )
+    around = Lookup(checkpointed(hubs), "region").join(placed, ["set_id"])
+    in_core = is_close if count_links else F.col("distance") + F.col("hub.distance") <= radius
+    links = around.where(in_core).selectExpr("set_id", "hub.set_id AS linked_to", "n_close - copies AS n_links")
+    return around.withColumn("settled", _with_bit(F.when(in_core, _CORE_BIT))).select(placed.columns), links
 
 
 def _judge_splits(placed: DataFrame, task_load: int) -> DataFrame:
