@@ -47,7 +47,7 @@ def odd_documents():
         (907, three_lines),
         (907, three_lines),
         (907, prose("same id", 70)),
-        (-(2**63), "\x00 😀 　 ÀÉ \u0085 " * 30),
+        (-(2**63), "\x00 😀 \u3000 ÀÉ \u0085 " * 30),
         (2**63 - 2, "w" * 70_000),
     ]
 

@@ -9,7 +9,8 @@ def test_every_row_but_the_first_learns_of_an_earlier_one(spark):
     rows = [("hot", n // 2) for n in range(4, 400)] + [("cold", 9), (None, 1), (None, 2)]
     result = with_earlier(spark.createDataFrame(rows, "key string, place int"), ["key"], "place").collect()
     assert bag(row[:2] for row in result) == bag(rows)
-    assert bag(row[:2] for row in result if row.earlier is None) == bag([("hot", 2), ("hot", 2), ("cold", 9), (None, 1)])
+    firsts = [("hot", 2), ("hot", 2), ("cold", 9), (None, 1)]
+    assert bag(row[:2] for row in result if row.earlier is None) == bag(firsts)
     assert all(row.earlier < row.place and (row.key, row.earlier) in rows for row in result if row.earlier is not None)
 
 

@@ -26,8 +26,8 @@ _TURN_ORDER = {
     "consulted": {"tool": "consulted", "assistant": "answered"},
 }
 
-_REFERENCE_START = "&#"
-_REFERENCE = re.compile(r"&#([0-9]+);")
+_ESCAPE_START = "&#"
+_ESCAPE = re.compile(r"&#([0-9]+);")
 
 _PARTS = "conv_id bigint, part bigint, segments array<struct<text: string, loss: boolean>>, problem string"
 _PART_FIELDS = {
@@ -45,7 +45,7 @@ class ChatTemplate:
     """How turns are written, which of them are learnt from, and in which order roles may speak.
 
     A turn is `turn_start`, the role, `role_end`, the text, `turn_end` and `separator`. Inside roles and texts, the
-    first character of each marker, `reserved` string or `&#` is written as a reference such as `&#60;`. So no text
+    first character of each marker, `reserved` string or `&#` is written by its number, as in `&#60;`. So no text
     can pose as a turn, all other text is left as it is, and `unescape` gives the original back.
     """
 
@@ -84,16 +84,16 @@ class ChatTemplate:
 
     @cached_property
     def _text_controls(self) -> re.Pattern:
-        return _any_ahead(_REFERENCE_START, self.turn_start, self.turn_end, *self.reserved)
+        return _any_ahead(_ESCAPE_START, self.turn_start, self.turn_end, *self.reserved)
 
     @cached_property
     def _role_controls(self) -> re.Pattern:
-        return _any_ahead(_REFERENCE_START, self.turn_start, self.role_end, self.turn_end, *self.reserved)
+        return _any_ahead(_ESCAPE_START, self.turn_start, self.role_end, self.turn_end, *self.reserved)
 
 
 def unescape(text: str) -> str:
     """The original of a role or a text as a template wrote it."""
-    return _REFERENCE.sub(lambda reference: chr(int(reference[1])), text)
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1])), text)
 
 
 def format_conversations(

@@ -16,7 +16,7 @@ from tickertone.operators.joins import Lookup
 from tickertone.runtime import checkpointed
 
 # A token is a word, a number with its separators, a sign that serves as a unit, or one kana or Chinese character.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[%°\p{{Sc}}{_UNSPACED}]"
 
 # In a template, these stand for slots, and the hash of its lower-case form for any other token.

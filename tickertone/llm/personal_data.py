@@ -2,7 +2,7 @@
 
 Email addresses, IP addresses, card numbers and phone numbers are the seeds. The words around them are patterns, and
 patterns and identifier-like values form a graph over the whole corpus. A pattern is trusted if most of its values
-are known to be personal; its other values then become known, and may earn further patterns trust in the next round.
+are known to be personal; its other values then become known, and may earn further patterns trust in turn.
 """
 
 import pyarrow as pa
@@ -35,7 +35,7 @@ class PersonalData:
 
     `seeds` may name further known identifiers in a column `value`. A pattern's confidence is the summed confidence
     of its distinct values over their number plus one. It is trusted from `min_confidence` on, if at least
-    `min_support` of its values are known. The bootstrap ends after `max_rounds`, or when a round finds nothing new.
+    `min_support` of its values are known. The bootstrap ends after `max_iterations`, or when one finds nothing new.
 
     Null and empty texts hold nothing. A value counts once for a pattern however often it is repeated, so copies of
     a document change nothing, and each gets its own result row, with or without an id. Other columns are never
@@ -48,10 +48,10 @@ class PersonalData:
         seeds: DataFrame | None = None,
         min_confidence: float = 0.7,
         min_support: int = 3,
-        max_rounds: int = 3,
+        max_iterations: int = 3,
     ):
-        if max_rounds < 1:
-            raise ValueError("the bootstrap needs at least one round")
+        if max_iterations < 1:
+            raise ValueError("the bootstrap needs at least one iteration")
         self._rows = keyed(docs)
         mentions = map_texts(F.col("text"), lambda: _mentions, _MENTIONS)
         self._scanned = checkpointed(self._rows.select("doc_id", *KEY, mentions.alias("mentions")))
@@ -65,7 +65,7 @@ class PersonalData:
         self.values = checkpointed(certain.distinct().withColumn("confidence", F.lit(1.0)))
         """Each `value` known to be personal, with its `confidence`."""
         n_known = self.values.count()
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             self.patterns = _trusted_patterns(by_value.join(self.values, "left"), min_confidence, min_support)
             """Each trusted `pattern`, with its `confidence` and `support`."""
             found = by_pattern.join(self.patterns).select("value", (_DECAY * F.col("confidence")).alias("confidence"))
