@@ -50,16 +50,17 @@ class Blocks:
         rows = keyed(docs)
         self._parallelism = full_parallelism(docs.sparkSession)
         self._n_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
-        block = F.pmod(F.xxhash64(*KEY), F.lit(self.n_groups(_BLOCK_BYTES)))
-        self._rows = rows.select(block.alias("block"), "doc_id", *KEY, "text")
+        self._block = F.pmod(F.xxhash64(*KEY), F.lit(self.n_groups(_BLOCK_BYTES))).alias("block")
+        self._rows = rows.select(self._block, "doc_id", *KEY, "text")
 
     def n_groups(self, bytes_each: int) -> int:
         """How many groups keep every core busy and stand for at most so many bytes of the corpus each."""
         return max(self._parallelism, -(-self._n_bytes // bytes_each))
 
     def meet(self, rows: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call `function` with each block's documents and the `rows` whose column `block` names it."""
-        return self._rows.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(function, schema)
+        """Call `function` with each block's documents and the `rows` that hold the key of one of them."""
+        addressed = rows.select("*", self._block)
+        return self._rows.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(function, schema)
 
     def census(
         self,
@@ -100,7 +101,8 @@ class Blocks:
 
         reply_schema = "block bigint, bucket bigint, counts binary, labels binary"
         requests = self._rows.groupBy("block").applyInArrow(ask, f"{reply_schema}, high binary, low binary")
-        return self.meet(requests.groupBy("bucket").applyInArrow(_reply, reply_schema), receive, schema)
+        replies = requests.groupBy("bucket").applyInArrow(_reply, reply_schema)
+        return self._rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 
 def _reply(requests: pa.Table) -> pa.Table:

@@ -13,20 +13,21 @@ first dealt into bins such that equal windows meet, and each bin is merged withi
    compared between bins.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm import bwt
 from tickertone.llm.arrays import changes, mix, offsets_of, pack, rows_of, run_bounds, unpack
 from tickertone.llm.census import Blocks, Keys, Totals
 from tickertone.llm.documents import KEY
-from tickertone.llm.groups import with_earlier
 
 _STRETCH_BYTES = 1 << 12
 _OCCURRENCES_PER_BIN = 128
@@ -34,10 +35,8 @@ _CORPUS_BYTES_PER_BIN = 1 << 20
 _CORPUS_BYTES_PER_BUCKET = 8 << 20
 _WINDOWS_HASHED_AT_ONCE = 1 << 15
 
-_ADDRESS = ["block", *KEY]
-_ADDRESS_SCHEMA = "block bigint, doc_rank bigint, doc_hash bigint"
-_PASSAGES = f"{_ADDRESS_SCHEMA}, start bigint, bin bigint, spread boolean, content binary"
-_REPEATS = f"{_ADDRESS_SCHEMA}, start bigint, end bigint, undecided binary"
+_PASSAGES = "doc_rank bigint, doc_hash bigint, start bigint, bin bigint, spread boolean, content binary"
+_REPEATS = "doc_rank bigint, doc_hash bigint, start bigint, length bigint, undecided binary"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -156,8 +155,7 @@ def _repeats_in_bin(passages: pa.Table, width: int) -> pa.Table:
     shifts = passages["start"].to_numpy() - offsets[:-1]
 
     def spans(firsts: np.ndarray, lasts: np.ndarray, undecided: pa.Array) -> pa.Table:
-        shift = shifts[rows[firsts]]
-        columns = {"start": firsts + shift, "end": lasts + shift + width, "undecided": undecided}
+        columns = {"start": firsts + shifts[rows[firsts]], "length": lasts - firsts + width, "undecided": undecided}
         return _addressed(passages, rows[firsts], columns)
 
     lost = whole & later
@@ -176,23 +174,33 @@ def _repeats_in_bin(passages: pa.Table, width: int) -> pa.Table:
 def _decide_between_bins(repeats: DataFrame) -> DataFrame:
     """Keep the decided spans, and each undecided window that survived for an earlier document in another bin.
 
-    Decided spans ride along under a key of their own; setting them apart would have every bin merged twice.
+    Windows are told apart by 96 bits of hash. Each task first decides among its own bins, which leaves a frequent
+    window one row per task. Decided spans then ride along under a digest of their own, since setting them apart
+    would have every bin merged twice.
     """
-    content = F.coalesce("undecided", F.concat_ws(" ", "doc_hash", "start").cast("binary"))
-    decided = F.col("undecided").isNull().alias("decided")
-    spans = repeats.select(*_ADDRESS, "start", "end", decided, F.unhex(F.md5(content)).alias("digest"))
-    spans = with_earlier(spans, ["digest"], "doc_rank").where("decided OR earlier IS NOT NULL")
-    return spans.select("block", "doc_hash", "start", "end")
+    hashes = {"digest": F.xxhash64("undecided"), "check": F.hash("undecided"), "decided": F.isnull("undecided")}
+    spans = repeats.withColumns(hashes).drop("undecided").sortWithinPartitions("digest", "check", "doc_rank")
+    spans = spans.mapInArrow(_decide_in_task, spans.schema)
+    spans = spans.withColumn("digest", F.expr("IF(decided, doc_hash, digest)"))
+    first_holder = F.min("doc_rank").over(Window.partitionBy("digest", "check"))
+    return spans.withColumn("first", first_holder).where("decided OR doc_rank > first").select(*KEY, "start", "length")
+
+
+def _decide_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ranks, bounds = batch["doc_rank"].to_numpy(), run_bounds(batch["digest"].to_numpy(), batch["check"].to_numpy())
+        later = ranks > np.repeat(ranks[bounds[:-1]], np.diff(bounds))
+        yield batch.set_column(batch.schema.get_field_index("decided"), "decided", pc.or_(batch["decided"], later))
 
 
 def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
     """Unite the spans of each document in a block, and cut them from its text."""
     hashes, originals, copy_of = np.unique(block["doc_hash"].to_numpy(), return_index=True, return_inverse=True)
     data, offsets = unpack(block["text"].take(originals))
-    shifts = offsets[np.searchsorted(hashes, spans["doc_hash"].to_numpy())]
+    places = offsets[np.searchsorted(hashes, spans["doc_hash"].to_numpy())] + spans["start"].to_numpy()
     depth = np.zeros(len(data) + 1, np.int32)
-    np.add.at(depth, shifts + spans["start"].to_numpy(), 1)
-    np.add.at(depth, shifts + spans["end"].to_numpy(), -1)
+    np.add.at(depth, places, np.int32(1))
+    np.add.at(depth, places + spans["length"].to_numpy(), np.int32(-1))
     covered = np.cumsum(depth[:-1], dtype=np.int32) > 0
 
     cuts = np.append(changes(covered), True)
@@ -212,5 +220,5 @@ def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
 
 
 def _addressed(source: pa.Table, rows: np.ndarray, columns: dict) -> pa.Table:
-    """`columns`, beside the block and document of the given rows of `source`."""
-    return pa.table({**{name: source[name].take(rows) for name in _ADDRESS}, **columns})
+    """`columns`, beside the document key of the given rows of `source`."""
+    return pa.table({**{name: source[name].take(rows) for name in KEY}, **columns})
