@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of text columns. Neither needs a shuffle."""
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,8 @@ _MAX_ID = 1 << 22
 
 _ROWS_DECODED_AT_ONCE = 512
 
+_OUTPUT_TYPES = {"ids": "array<int>", "offsets": "array<int>", "packed_ids": "binary", "decoded": "binary"}
+
 
 class Tokenizer:
     """The vocabulary of a rank file, whose lines hold a token in Base64 and its rank, which is also its id.
@@ -39,15 +41,19 @@ class Tokenizer:
             raise ValueError(f"the ranks of {path} must differ and lie between 0 and {_MAX_ID}")
         self._ranks = spark.sparkContext.broadcast(ranks)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Each document's `doc_id`, its token `ids`, and the `offsets` in its UTF-8 bytes at which they start.
+    def encode(self, docs: DataFrame, outputs: Sequence[str] = ("ids", "offsets")) -> DataFrame:
+        """Each document's `doc_id` and the chosen `outputs`, all from one Python process per task.
+
+        They are the token `ids`; the `offsets` in the UTF-8 bytes at which the tokens start; `packed_ids`, as
+        little-endian unsigned 32-bit integers for trainers to map into memory; and `decoded`, the bytes that the
+        ids give back.
 
         A null or empty text has no tokens, and a text of any length is encoded whole. Each row is encoded on its
         own, repeated or not, with or without an id. Other columns are ignored; no documents give no rows.
         """
         ranks, pretokenizer = self._ranks, Pretokenizer.build()
-        result_type = "struct<ids: array<int>, offsets: array<int>>"
-        tokens = map_texts(F.col("text"), lambda: _encoder(ranks.value, pretokenizer), result_type)
+        result_type = f"struct<{', '.join(f'{name}: {_OUTPUT_TYPES[name]}' for name in outputs)}>"
+        tokens = map_texts(F.col("text"), lambda: _encoder(ranks.value, pretokenizer, outputs), result_type)
         return keyed(docs).select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
     def decode(self, ids: Column | str) -> Column:
@@ -59,29 +65,14 @@ class Tokenizer:
             vocabulary = _tokens_by_id(ranks.value)
             for batch in batches:
                 for first in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
-                    id_lists = batch[first : first + _ROWS_DECODED_AT_ONCE]
-                    tokens = vocabulary.take(id_lists.flatten())
-                    if tokens.null_count:
-                        raise ValueError("an id is not in the vocabulary")
-                    data, token_bounds = unpack(tokens)
-                    yield pack(data, token_bounds[_list_bounds(id_lists)])
+                    yield _decode(batch[first : first + _ROWS_DECODED_AT_ONCE], vocabulary)
 
         return decode(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which trainers map them into memory."""
-
-    @F.arrow_udf("binary")
-    def packed(id_lists: pa.Array) -> pa.Array:
-        return pack(id_lists.flatten().to_numpy().astype("<i4", copy=False), _list_bounds(id_lists))
-
-    return packed(ids)
-
-
-def _encoder(ranks: dict[bytes, int], pretokenizer: Pretokenizer) -> BatchFunction:
-    merger = Merger(ranks)
-    token_bytes = np.diff(unpack(_tokens_by_id(ranks))[1])
+def _encoder(ranks: dict[bytes, int], pretokenizer: Pretokenizer, outputs: Sequence[str]) -> BatchFunction:
+    merger, vocabulary = Merger(ranks), _tokens_by_id(ranks)
+    token_bytes = np.diff(unpack(vocabulary)[1])
 
     def encode(texts: pa.Array) -> pa.Array:
         data, text_bounds = unpack(texts)
@@ -89,16 +80,26 @@ def _encoder(ranks: dict[bytes, int], pretokenizer: Pretokenizer) -> BatchFuncti
         ids, ids_before_piece = unpack(merger.ids(pack(data, piece_bounds)), np.int32)
         id_bounds = ids_before_piece[np.searchsorted(piece_bounds, text_bounds)]
         starts = offsets_of(token_bytes[ids])[:-1] - np.repeat(text_bounds[:-1], np.diff(id_bounds))
-        lists = [pa.ListArray.from_arrays(id_bounds, values) for values in (ids, starts.astype(np.int32))]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+        id_lists = pa.ListArray.from_arrays(id_bounds, ids)
+        columns = {
+            "ids": id_lists,
+            "offsets": pa.ListArray.from_arrays(id_bounds, starts.astype(np.int32)),
+            "packed_ids": pack(ids, id_bounds),
+            "decoded": _decode(id_lists, vocabulary) if "decoded" in outputs else None,
+        }
+        return pa.StructArray.from_arrays([columns[name] for name in outputs], outputs)
 
     return encode
 
 
+def _decode(id_lists: pa.ListArray, vocabulary: pa.BinaryArray) -> pa.BinaryArray:
+    tokens = vocabulary.take(id_lists.flatten())
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    data, token_bounds = unpack(tokens)
+    return pack(data, token_bounds[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.BinaryArray:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
-
-
-def _list_bounds(lists: pa.ListArray) -> np.ndarray:
-    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())

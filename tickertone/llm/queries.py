@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm.bpe import Tokenizer, packed_ids
+from tickertone.llm.bpe import Tokenizer
 from tickertone.llm.compression import CompressionClassifier
 from tickertone.llm.decontamination import find_benchmark_items
 from tickertone.llm.documents import read_table
@@ -73,17 +73,18 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = standard_tokenizer(spark)
-    return tokenizer.encode(_documents(spark, data_dir)).select("doc_id", *token_digests(tokenizer))
+    return digest_tokens(_documents(spark, data_dir), standard_tokenizer(spark))
 
 
-def token_digests(tokenizer: Tokenizer) -> list[Column]:
-    """`n_tokens`, `ids_sha256` and `decoded_sha256` of a column `ids`."""
-    return [
-        _count(F.col("ids")).alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    ]
+def digest_tokens(docs: DataFrame, tokenizer: Tokenizer, *outputs: str) -> DataFrame:
+    """Each document's `doc_id`, `n_tokens`, `ids_sha256` and `decoded_sha256`, and any outputs of the tokenizer."""
+    return tokenizer.encode(docs, list(dict.fromkeys(["packed_ids", "decoded", *outputs]))).selectExpr(
+        "doc_id",
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        *outputs,
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
