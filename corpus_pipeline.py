@@ -13,7 +13,7 @@ from tickertone.llm.documents import read_table
 from tickertone.llm.jaccard import remove_near_duplicates
 from tickertone.llm.lines import remove_repeated_lines
 from tickertone.llm.quality_rules import remove_low_quality
-from tickertone.llm.queries import standard_tokenizer, token_digests
+from tickertone.llm.queries import digest_tokens, standard_tokenizer
 from tickertone.runtime import new_run_folder, spread
 
 
@@ -46,8 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id` and token `ids`, with digests of the ids and of their decoding. A null text has no ids."""
-    tokenizer = standard_tokenizer(spark)
-    return tokenizer.encode(spread(docs)).select("doc_id", *token_digests(tokenizer), "ids")
+    return digest_tokens(spread(docs), standard_tokenizer(spark), "ids")
 
 
 STAGES = [
