@@ -1,7 +1,8 @@
 """A quality classifier made of two compression dictionaries.
 
 A text compresses better with a dictionary built from texts like it. Its *margin* is the difference between its
-sizes under the bad and the good dictionary, per byte of text, and Platt scaling turns that into a probability.
+sizes under the bad and the good dictionary, divided by the square root of its length, which is how differences by
+chance grow. Platt scaling turns the margin into a probability.
 """
 
 from collections.abc import Sequence
@@ -94,7 +95,7 @@ class CompressionClassifier:
         def measure(texts: pa.Array) -> pa.Array:
             contents = texts.cast(pa.binary()).to_pylist()
             good, bad = (np.array([len(each.compress(content)) for content in contents]) for each in compressors)
-            return pa.array((bad - good) / (pc.binary_length(texts).to_numpy() + _DAMPING_BYTES))
+            return pa.array((bad - good) / np.sqrt(pc.binary_length(texts).to_numpy() + _DAMPING_BYTES))
 
         return measure
 
