@@ -37,6 +37,9 @@ class PersonalData:
     of its distinct values over their number plus one. It is trusted from `min_confidence` on, if at least
     `min_support` of its values are known. The bootstrap ends after `max_iterations`, or when one finds nothing new.
 
+    For review, `values` then holds each known `value` with its `confidence`, and `patterns` each trusted `pattern`
+    with its `confidence` and `support`.
+
     Null and empty texts hold nothing. A value counts once for a pattern however often it is repeated, so copies of
     a document change nothing, and each gets its own result row, with or without an id. Other columns are never
     read; no documents give no rows.
@@ -63,11 +66,9 @@ class PersonalData:
         by_value, by_pattern = Salting(edges, ["value"], ["pattern"]), Salting(edges, ["pattern"], ["value"])
 
         self.values = checkpointed(certain.distinct().withColumn("confidence", F.lit(1.0)))
-        """Each `value` known to be personal, with its `confidence`."""
         n_known = self.values.count()
         for _ in range(max_iterations):
             self.patterns = _trusted_patterns(by_value.join(self.values, "left"), min_confidence, min_support)
-            """Each trusted `pattern`, with its `confidence` and `support`."""
             found = by_pattern.join(self.patterns).select("value", (_DECAY * F.col("confidence")).alias("confidence"))
             best = F.max("confidence").alias("confidence")
             self.values = checkpointed(self.values.union(found).groupBy("value").agg(best))

@@ -115,8 +115,8 @@ class LabelModel:
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
     """Fit the label model to the votes on all documents, and judge each.
 
-    Returns `doc_id`, the counts of `text_statistics`, `votes`, `quality` (the posterior), `base_failed` (under 50
-    words, or over half of them in repeated three-word windows) and `kept` (not failed, and likely enough to be good).
+    Returns `doc_id`, the counts of `text_statistics`, `votes`, `probability` (of being good), `base_failed` (under
+    50 words, or over half of them in repeated three-word windows) and `kept` (not failed, and probable enough).
 
     A null or empty text has counts of zero and fails. Every row votes and is judged on its own, repeated or not,
     with or without an id; a posterior of exactly `min_probability` is enough. Other columns are ignored; no
@@ -147,5 +147,5 @@ def _fit(voted: DataFrame, n_rules: int) -> LabelModel:
 
 def _judge(voted: DataFrame, model: LabelModel, min_probability: float) -> DataFrame:
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    judged = voted.withColumns({"quality": model.probability(F.col("votes")), "base_failed": base_failed})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
+    judged = voted.withColumns({"probability": model.probability(F.col("votes")), "base_failed": base_failed})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= min_probability))

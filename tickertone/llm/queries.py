@@ -98,7 +98,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_repeat_words",
         "base_failed",
         "kept",
-        "quality",
+        "probability",
     )
 
 

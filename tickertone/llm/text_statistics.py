@@ -7,7 +7,7 @@ from pyspark.sql import Column
 
 from tickertone.llm.arrays import changes, map_texts, split_words
 
-_COUNTS = {
+COUNTS = {
     "n_words": "words",
     "word_chars": "code points in words",
     "n_symbols": "characters among #*$%&|<>",
@@ -27,8 +27,8 @@ _NOISE = "[!?#*$%&|<>=_~^]{2}"
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of the counts that `_COUNTS` describes, for a text that is not null. All are exact."""
-    return map_texts(text, lambda: _count, f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}>")
+    """A struct of the counts that `COUNTS` describes, for a text that is not null. All are exact."""
+    return map_texts(text, lambda: _count, f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>")
 
 
 def _count(texts: pa.Array) -> pa.Array:
@@ -57,7 +57,7 @@ def _count(texts: pa.Array) -> pa.Array:
         "n_capital_words": total(pc.and_(pc.utf8_is_upper(words), pc.greater(lengths, 1))),
         "n_noisy_words": total(pc.match_substring_regex(words, _NOISE)),
     }
-    return pa.StructArray.from_arrays([counts[name].astype(np.int64) for name in _COUNTS], list(_COUNTS))
+    return pa.StructArray.from_arrays([counts[name].astype(np.int64) for name in COUNTS], list(COUNTS))
 
 
 def _in_repeated_window(rows: np.ndarray, terms: np.ndarray, term_counts: np.ndarray) -> np.ndarray:
