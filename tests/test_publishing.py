@@ -43,7 +43,8 @@ def test_exported_records_are_each_post_once_in_order(spark, dataset):
 
 
 def test_any_title_and_stock_id_come_back_unchanged(spark, workspace):
-    titles = ['a,"b"', '"', '""', "x\ny", "x\r\ny\r", "\n", " padded\t", "back\\slash\\", '\\"', "#", "NA", "😀\x00\ufeff"]
+    titles = ['a,"b"', '"', '""', "x\ny", "x\r\ny\r", "\n", " padded\t", "back\\slash\\", '\\"']
+    titles += ["#", "NA", "😀\x00\ufeff"]
     stocks = ["000001", "usAAPL", "../up", "50%25", "_hidden", "a-idx", "id-1", "a+b [c] "]
     time = datetime(2024, 3, 10, 2, 30)
     rows = [(seq, stocks[seq % 8], f"#{seq}", time, title, seq % 3 - 1) for seq, title in enumerate(titles * 2)]

@@ -22,10 +22,15 @@ _SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Unix sockets spare each short Python task the delays of TCP. A cluster's temporary paths may be too long for them.
+_ONE_MACHINE_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+_ONE_MACHINE = re.compile(r"local(\[.*\])?")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, or return the one that is running."""
-    builder = SparkSession.builder.appName("tickertone").config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    defaults = _SESSION_DEFAULTS | (_ONE_MACHINE_DEFAULTS if _ONE_MACHINE.fullmatch(master or "") else {})
+    builder = SparkSession.builder.appName("tickertone").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not _ONE_MACHINE.fullmatch(context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tickertone-"))
     return folder or context.getCheckpointDir()

@@ -4,6 +4,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options that keep a local disk from getting a checksum file beside each of many small files.
+WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""

@@ -137,7 +137,7 @@ class Workspace:
             "post_files",
             "id string, created_time string, title string, stock_id string, crawl_date date",
             file_format="csv",
-            options=_UNQUOTED_CSV,
+            options=_UNQUOTED_CSV | filesystem.WITHOUT_CHECKSUM_FILES,
             partition_by=folders,
             arrange=lambda rows: in_ranges(rows, *folders, "seq"),
         )
@@ -207,7 +207,7 @@ class Workspace:
             "index_files",
             schema,
             file_format="csv",
-            options={"header": True},
+            options={"header": True, **filesystem.WITHOUT_CHECKSUM_FILES},
             partition_by=["stock_id"],
             arrange=lambda rows: rows.repartition(n_tasks, "stock_id").sortWithinPartitions(schemas.DAY_KEY),
         )
