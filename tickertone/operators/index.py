@@ -64,6 +64,11 @@ def join_quotes(days: DataFrame, quotes: DataFrame, how: str) -> DataFrame:
     return days.join(quotes.withColumnRenamed("trade_date", "post_date"), DAY_KEY, how)
 
 
+def index_with_quotes(scored: DataFrame, quotes: DataFrame, all_days: bool) -> DataFrame:
+    """The daily index of scored posts, as `beside_quotes` gives it."""
+    return beside_quotes(daily_index(scored), quotes, all_days)
+
+
 def beside_quotes(index: DataFrame, quotes: DataFrame, all_days: bool) -> DataFrame:
     """A daily index, smoothed, beside prices: on quoted days only or, with `all_days`, on every day with posts."""
     joined = join_quotes(index, quotes, "left" if all_days else "inner")
