@@ -22,7 +22,7 @@ from tickertone.runtime import checkpointed
 # The trainer wants many small samples, and at least this many times the dictionary's size to choose from.
 _SAMPLE_BYTES = 1024
 _MIN_SAMPLES = 16
-_MIN_CHOICE = 4
+_MIN_CHOICE = 2
 
 # Added to every text's length, so that a byte or two by chance do not give a very short text an extreme margin.
 _DAMPING_BYTES = 64
@@ -68,7 +68,7 @@ class CompressionClassifier:
         texts = sorted(set(chosen.select(F.xxhash64("text"), "label", "text").collect()))
 
         bad, good = ("\n".join(text for _, label, text in texts if label == wanted).encode() for wanted in (0, 1))
-        model = cls(*_dictionaries([good, bad], dictionary_bytes, level), level)
+        model = cls(_train(good, dictionary_bytes, level), _train(bad, dictionary_bytes, level), level)
         held_back = sorted(sample.where(~builds).select(model.margin(F.col("text")), "label").collect())
         slope, intercept = _platt_scale(held_back)
         return replace(model, slope=slope, intercept=intercept)
@@ -110,18 +110,13 @@ def _draw(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     return rows.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-def _dictionaries(contents: Sequence[bytes], max_bytes: int, level: int) -> Sequence[bytes]:
-    """A dictionary for each class, all of one size. Too little content to choose from serves as it is."""
-    least = min(map(len, contents))
-    if least < _MIN_SAMPLES * _SAMPLE_BYTES:
-        return contents
-
-    def train(content: bytes) -> bytes:
-        samples = [content[start : start + _SAMPLE_BYTES] for start in range(0, len(content), _SAMPLE_BYTES)]
-        size = min(max_bytes, least // _MIN_CHOICE)
-        return zstandard.train_dictionary(size, samples, k=200, d=6, level=level).as_bytes()
-
-    return list(map(train, contents))
+def _train(content: bytes, max_bytes: int, level: int) -> bytes:
+    """A dictionary for texts like `content`. Too little content to choose from serves as a dictionary as it is."""
+    samples = [content[start : start + _SAMPLE_BYTES] for start in range(0, len(content), _SAMPLE_BYTES)]
+    if len(samples) < _MIN_SAMPLES:
+        return content
+    size = min(max_bytes, len(content) // _MIN_CHOICE)
+    return zstandard.train_dictionary(size, samples, k=200, d=6, level=level).as_bytes()
 
 
 def _platt_scale(examples: Sequence[tuple[float, int]]) -> tuple[float, float]:
