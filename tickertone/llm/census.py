@@ -34,7 +34,10 @@ class Keys(NamedTuple):
 
 
 class Totals(NamedTuple):
-    """For each occurrence: how often its key occurs in the corpus, and the smallest label that it has there."""
+    """For each occurrence: how often its key occurs in the corpus, and the smallest label that it has there.
+
+    Most keys occur once. They get the label 0, which compresses to nothing.
+    """
 
     counts: np.ndarray
     labels: np.ndarray | None
@@ -108,6 +111,8 @@ class Blocks:
 def _reply(requests: pa.Table) -> pa.Table:
     (high, bounds), (low, _) = unpack(requests["high"], np.uint16), unpack(requests["low"], np.uint16)
     _, entries, totals = _tally(high.astype(np.uint32) << 16 | low, _unpack_totals(requests))
+    if totals.labels is not None:
+        totals.labels[totals.counts == 1] = 0
     replies = _pack_totals(_take(totals, entries), bounds)
     return pa.table({"block": requests["block"], "bucket": requests["bucket"], **replies})
 
