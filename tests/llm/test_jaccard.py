@@ -1,3 +1,4 @@
+import random
 from fractions import Fraction
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.support import bag, edited, frame, odd_documents, prose, sql_rows
-from tickertone.llm import queries, queries_sql, voronoi
+from tickertone.llm import queries, queries_sql, regions, voronoi
 from tickertone.llm.jaccard import jaccard_join, remove_near_duplicates
 from tickertone.llm.shingles import Similarity, distances
 
@@ -68,6 +69,28 @@ def test_regions_too_large_for_a_task_are_split_tiled_and_counted_once(spark):
     assert bag(jaccard_join(frame(spark, rows), task_load=12)) == bag(brute_force.jaccard_join(rows, 5, 0.8))
 
 
+def patchwork(n_texts):
+    """Texts made of three passages each from one pool, so that shared passages chain them all but link none."""
+    draw, pool = random.Random(n_texts), range(n_texts // 2)
+    return [(n, " ".join(prose(passage, 40) for passage in draw.sample(pool, 3))) for n in range(n_texts)]
+
+
+def test_chained_unrelated_texts_are_copied_to_their_circles_and_not_to_every_chunk(spark, monkeypatch):
+    rows = patchwork(600)
+    rows += [(1000 + n, edited(rows[n % 30][1], n, 1 + n % 3)) for n in range(90)]
+    rows += [(2000 + n, f"{rows[50][1]} {prose(f'ending {n}', 1)}") for n in range(60)] + rows[:10]
+    tiles, n_copies = regions._tiles, []
+
+    def counted_tiles(*arguments):
+        copies = tiles(*arguments)
+        n_copies.append(copies.count())
+        return copies
+
+    monkeypatch.setattr(regions, "_tiles", counted_tiles)
+    assert bag(jaccard_join(frame(spark, rows), task_load=12)) == bag(brute_force.jaccard_join(rows, 5, 0.8))
+    assert len(rows) < sum(n_copies) < 12 * len(rows)
+
+
 def test_wider_cores_give_the_same_components_also_without_broadcasts(spark, nothing_fits):
     firsts = {component for _, _, component, _ in brute_force.jaccard_join(crowds(), 5, 0.8)}
     assert bag(remove_near_duplicates(frame(spark, crowds()), task_load=12).select("doc_id")) == bag(zip(firsts))

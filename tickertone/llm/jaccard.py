@@ -80,7 +80,7 @@ def _join(docs: DataFrame, words: int, threshold: float, task_load: int, count_l
             _SLOT_BITS,
         )
     )
-    links = checkpointed(join_regions(_top_regions(measured), similarity, task_load, count_links))
+    links = checkpointed(join_regions(*_top_regions(measured), similarity, task_load, count_links))
 
     place = F.struct(*KEY, "doc_id")
     roots = connected_components(links.select("set_id", "linked_to")).withColumnRenamed("node", "set_id")
@@ -99,8 +99,8 @@ def _join(docs: DataFrame, words: int, threshold: float, task_load: int, count_l
     return joined.withColumns({"first": F.coalesce("first", place), "n_links": F.coalesce("n_links", F.lit(0))})
 
 
-def _top_regions(measured: DataFrame) -> DataFrame:
-    """The distinct sets that may have a link, each in the `region` that holds all its possible partners."""
+def _top_regions(measured: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct sets that may have a link, each in the `region` of all its partners, and their rare shingles."""
     sets = (
         measured.where("text IS NOT NULL")
         .groupBy("set_id", "n_shingles")
@@ -108,7 +108,7 @@ def _top_regions(measured: DataFrame) -> DataFrame:
     )
     rare = sets.select("set_id", "copies", F.inline("rarest")).where("holders > copies").select("shingle", "set_id")
     sharing = with_earlier(rare, ["shingle"], "set_id").where("earlier IS NOT NULL").select("set_id", "earlier")
-    return sets.drop("rarest").join(connected_components(sharing).toDF("set_id", "region"), "set_id")
+    return sets.drop("rarest").join(connected_components(sharing).toDF("set_id", "region"), "set_id"), rare
 
 
 def _find_shingles(block: pa.Table, similarity: Similarity) -> tuple[tuple[np.ndarray, np.ndarray], Keys]:

@@ -2,10 +2,11 @@
 
 A region that is too large for a task is split around pivots, and so are its parts in turn. Where pivots cannot part
 a region because its sets crowd together, the *core* of sets near the main pivot is linked by the triangle
-inequality alone, in linear time. Pairs with a set outside the core are compared in tiles of two chunks each.
+inequality alone, in linear time. Where they cannot because its sets lie far apart, it is cut into `circles`. Pairs
+with a set outside the core are then compared in tiles of two chunks each.
 
-Sets are copied on the way, yet every pair must count once. So a set carries a bit mask `settled`: two sets with a
-bit in common are dealt with somewhere else, and are not compared here.
+Sets are copied on the way, yet every pair must count once. So a set carries a bit mask `settled`, and in a circle the
+list of its `earlier_circles`: two sets with a bit or such a circle in common are dealt with somewhere else.
 """
 
 from functools import reduce
@@ -17,29 +18,41 @@ from pyspark.sql import functions as F
 
 from tickertone.llm import voronoi
 from tickertone.llm.arrays import offsets_of
-from tickertone.llm.shingles import Similarity, distances
+from tickertone.llm.circles import LOADS, chunk_counts, find_circles
+from tickertone.llm.shingles import Similarity, distances, intersecting
 from tickertone.operators.joins import Lookup
 from tickertone.runtime import checkpointed
 
 # A set weighs one for each 1,024 shingles begun, so that a load bounds both the sets and the shingles of a task.
 _SHINGLES_PER_LOAD = 1024
 
+# With up to so many chunks outside a core, tiles cost less than the search for circles would.
+_FEW_CHUNKS = 4
+
 _CORE_BIT, _LOW_CHUNK_BIT, _HIGH_CHUNK_BIT, _FIRST_VISITOR_BIT = 1, 2, 4, 8
 
-_MEMBERS = "region binary, set_id binary, copies bigint, load bigint, settled bigint, text string"
+_MEMBERS = (
+    "region binary, set_id binary, copies bigint, load bigint, settled bigint, earlier_circles array<bigint>,"
+    " text string"
+)
 _MEMBER_COLUMNS = [field.split()[0] for field in _MEMBERS.split(",")]
 _LINKS = "set_id binary, linked_to binary, n_links bigint"
 
 
-def join_regions(sets: DataFrame, similarity: Similarity, task_load: int, count_links: bool) -> DataFrame:
+def join_regions(
+    sets: DataFrame, rare: DataFrame, similarity: Similarity, task_load: int, count_links: bool
+) -> DataFrame:
     """Find all links within each `region` of distinct sets (`set_id`, `n_shingles`, `text`, number of `copies`).
 
+    `rare` has rows of `set_id` and `shingle`, such that any two linked sets have a shingle in common there.
+
     A set gets a row for each place where it found links, with `n_links`, the documents linked to it there, and
     `linked_to`, one set that it reaches. These rows span every component without listing its pairs. Unless
     `count_links` is set, cores are wider and `n_links` means nothing.
     """
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD)
-    members = sets.withColumns({"load": load, "settled": F.lit(0).cast("bigint")})
+    unsettled = {"settled": F.lit(0).cast("bigint"), "earlier_circles": F.array().cast("array<bigint>")}
+    members = sets.withColumns({"load": load, **unsettled})
     leaves, core_links, visitor_bit = [], [], _FIRST_VISITOR_BIT
     while True:
         members = checkpointed(members.select(*_MEMBER_COLUMNS))
@@ -52,8 +65,12 @@ def join_regions(sets: DataFrame, similarity: Similarity, task_load: int, count_
         if visitor_bit == _FIRST_VISITOR_BIT:
             placed, links = _settle_cores(placed, similarity.radius - voronoi.MARGIN, count_links)
             core_links.append(links)
-        judged = Lookup(checkpointed(_judge_splits(placed, task_load)), "region").join(placed, ["set_id"])
-        leaves.append(_tiles(judged.where("NOT worthwhile")))
+        verdicts = checkpointed(_judge_splits(placed))
+        judged = Lookup(verdicts, "region").join(placed, ["set_id"])
+        unsplit = judged.where("NOT worthwhile")
+        if not verdicts.where(f"NOT worthwhile AND outer_load > {_FEW_CHUNKS * task_load}").isEmpty():
+            unsplit = _in_circles(unsplit, rare, task_load)
+        leaves.append(_tiles(unsplit, task_load))
         members = _parts(judged.where("worthwhile"), visitor_bit)
         visitor_bit *= 2
 
@@ -106,8 +123,8 @@ def _settle_cores(placed: DataFrame, radius: float, count_links: bool) -> tuple[
     return around.withColumn("settled", _with_bit(F.when(in_core, _CORE_BIT))).select(placed.columns), links
 
 
-def _judge_splits(placed: DataFrame, task_load: int) -> DataFrame:
-    """For each region: whether its split is `worthwhile`, and how many chunks lie outside and inside its core."""
+def _judge_splits(placed: DataFrame) -> DataFrame:
+    """For each region: whether its split is `worthwhile`, and the load outside and inside its core."""
     visits = placed.select("region", "load", "home", _in_core().alias("core"), F.explode("pivots").alias("pivot"))
     parts = visits.groupBy("region", "pivot").agg(
         F.sum("load").alias("part_load"),
@@ -117,8 +134,7 @@ def _judge_splits(placed: DataFrame, task_load: int) -> DataFrame:
     pairs_before = F.pow(F.sum(F.col("outer_load") + F.col("core_load")), 2)
     return parts.groupBy("region").agg(
         (F.sum(F.pow("part_load", 2)) <= voronoi.WORTHWHILE_SHARE * pairs_before).alias("worthwhile"),
-        F.ceil(F.sum("outer_load") / task_load).alias("n_outer"),
-        F.ceil(F.sum("core_load") / task_load).alias("n_core"),
+        *(F.sum(name).alias(name) for name in LOADS),
     )
 
 
@@ -129,13 +145,29 @@ def _parts(placed: DataFrame, visitor_bit: int) -> DataFrame:
     return visits.withColumns({"region": _subregion(F.col("pivot")), "settled": settled})
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
+def _in_circles(judged: DataFrame, rare: DataFrame, task_load: int) -> DataFrame:
+    """Make a region of each circle, wherever that needs fewer copies than tiling the whole region."""
+    core_load = F.when(_in_core(), F.col("load")).otherwise(0)
+    sets = judged.withColumns({"outer_load": F.col("load") - core_load, "core_load": core_load})
+    circles = find_circles(sets.select("region", "set_id", *LOADS), rare, task_load)
+    # A set whose region stays whole has null for its circles, and passes as it is.
+    listed = judged.join(circles, ["region", "set_id"], "left").where("circles IS NULL OR size(circles) > 0")
+    visits = listed.select("*", F.posexplode_outer("circles").alias("n_earlier", "circle"))
+    in_circle = {
+        "region": _subregion(F.lit("circle"), F.col("circle.shingle")),
+        "earlier_circles": F.slice("circles.shingle", 1, F.col("n_earlier")),
+        **{name: F.col("circle")[name] for name in LOADS},
+    }
+    return visits.withColumns({name: F.nvl2(F.col("circle"), new, F.col(name)) for name, new in in_circle.items()})
+
+
+def _tiles(placed: DataFrame, task_load: int) -> DataFrame:
     """Cut regions into chunks, and make a region of every two chunks that are not both of the core."""
-    draw, n_outer, n_core = F.xxhash64("set_id"), F.col("n_outer"), F.col("n_core")
+    draw, (n_outer, n_core) = F.xxhash64("set_id"), chunk_counts(task_load)
     chunk = F.when(_in_core(), n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
     n_partners = F.when(_in_core(), n_outer).otherwise(n_outer + n_core)
     partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
-    copied = placed.where("n_outer > 0").select("*", chunk.alias("chunk"), partners.alias("partner"))
+    copied = placed.where(n_outer > 0).select("*", chunk.alias("chunk"), partners.alias("partner"))
     side = F.when(F.expr("chunk < partner"), _LOW_CHUNK_BIT).when(F.expr("chunk > partner"), _HIGH_CHUNK_BIT)
     tile = _subregion(F.least("chunk", "partner"), F.greatest("chunk", "partner"))
     return copied.withColumns({"region": tile, "settled": _with_bit(side)})
@@ -146,6 +178,9 @@ def _join_in_task(members: pa.Table, similarity: Similarity) -> pa.Table:
     settled = members["settled"].to_numpy()
     linked = voronoi.find_links(similarity.sets(members["text"]), similarity) & (settled[:, None] & settled == 0)
     np.fill_diagonal(linked, False)
+    earlier_circles = members["earlier_circles"].to_numpy()
+    if linked.any() and any(map(len, earlier_circles)):
+        linked &= ~intersecting(list(earlier_circles))
 
     roots, before = np.arange(len(members)), None
     while not np.array_equal(roots, before):

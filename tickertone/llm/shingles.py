@@ -66,6 +66,11 @@ def distances(pivots: Sets, sets: Sets) -> np.ndarray:
     return 1 - (shared / united)[:, len(pivots) :]
 
 
+def intersecting(sets: Sets) -> np.ndarray:
+    """Which of the sets have a member in common. The diagonal means nothing."""
+    return _overlaps(sets, len(sets))[0] > 0
+
+
 def _overlaps(sets: Sets, n_first: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of intersection and union of the first sets with all others, from slabs of the incidence matrix."""
     sizes = np.array([len(members) for members in sets])
