@@ -39,6 +39,15 @@ def test_held_out_labels_change_no_score(spark, report, corpus_dir, quality_labe
     assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(report)
 
 
+def test_every_part_of_a_very_long_text_counts(spark, report, corpus, quality_labels):
+    held_out = {row.doc_id for row in report if row.held_out}
+    seen = [(doc_id, label) for doc_id, label in quality_labels.items() if doc_id not in held_out]
+    bad, good = ("\n".join(text for n, text in corpus if n in held_out and quality_labels.get(n) == k) for k in (0, 1))
+    rows = [(1, good * 4), (2, bad[:8000] + good), (3, bad * 20), (4, good[:8000] + bad * 20)]
+    scores = CompressionClassifier.fit(frame(spark, corpus), label_frame(spark, seen)).score(frame(spark, rows))
+    assert {row.doc_id: round(row.score, 2) for row in scores.collect()} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
 def test_odd_documents_and_labels(spark):
     # The bad texts are made up for the test.
     good = [(n, f"the meeting of the committee took place in {prose(n, 2)} on the following day") for n in range(40)]

@@ -2,7 +2,8 @@
 
 A text compresses better with a dictionary built from texts like it. Its *margin* is the difference between its
 sizes under the bad and the good dictionary, divided by the square root of its length, which is how differences by
-chance grow. Platt scaling turns the margin into a probability.
+chance grow. Platt scaling turns the margin into a probability, by a curve that depends on the length: a short text
+may well suit neither dictionary, but a long good one gains under its own in piece after piece.
 """
 
 from collections.abc import Sequence
@@ -27,18 +28,23 @@ _MIN_CHOICE = 2
 # Added to every text's length, so that a byte or two by chance do not give a very short text an extreme margin.
 _DAMPING_BYTES = 64
 
+# A dictionary helps only until a text has a history of its own, so it is applied afresh to each piece of this size.
+_PIECE_BYTES = 4096
+
 _NEWTON_STEPS = 100
 
+# A slight pull of the curve's slopes towards zero, which settles those that the examples leave open.
+_RIDGE = 0.01
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two Zstandard dictionaries, the level to compress at, and the logistic curve from margin to probability."""
+    """Two Zstandard dictionaries, the level to compress at, and the weights of the curve from margin to probability."""
 
     good_dictionary: bytes
     bad_dictionary: bytes
     level: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    weights: tuple[float, ...] = ()
 
     @classmethod
     def fit(
@@ -69,9 +75,8 @@ class CompressionClassifier:
 
         bad, good = ("\n".join(text for _, label, text in texts if label == wanted).encode() for wanted in (0, 1))
         model = cls(_train(good, dictionary_bytes, level), _train(bad, dictionary_bytes, level), level)
-        held_back = sorted(sample.where(~builds).select(model.margin(F.col("text")), "label").collect())
-        slope, intercept = _platt_scale(held_back)
-        return replace(model, slope=slope, intercept=intercept)
+        held_back = model._measured(sample.where(~builds)).select(*_curve_inputs(), "label")
+        return replace(model, weights=_platt_scale(sorted(held_back.collect())))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's `doc_id`, `margin` and `score`, the probability that it is good, from its whole text alone.
@@ -79,13 +84,16 @@ class CompressionClassifier:
         A null or empty text has a margin of 0. Equal texts get equal scores, with or without an id. Other columns
         are ignored; no documents give no rows.
         """
-        margins = keyed(docs).select("doc_id", self.margin(F.col("text")).alias("margin"))
-        return margins.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * F.col("margin"))))
+        log_odds = sum((weight * value for weight, value in zip(self.weights, _curve_inputs())), F.lit(0.0))
+        return self._measured(keyed(docs)).select("doc_id", "margin", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
     def margin(self, text: Column) -> Column:
         """Above 0 if the good dictionary compresses the text better."""
         return map_texts(text, self._measurer, "double")
 
+    def _measured(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"margin": self.margin(F.col("text")), "n_bytes": F.octet_length("text")})
+
     def _measurer(self) -> BatchFunction:
         compressors = [
             zstandard.ZstdCompressor(self.level, zstandard.ZstdCompressionDict(content), write_dict_id=False)
@@ -94,12 +102,23 @@ class CompressionClassifier:
 
         def measure(texts: pa.Array) -> pa.Array:
             contents = texts.cast(pa.binary()).to_pylist()
-            good, bad = (np.array([len(each.compress(content)) for content in contents]) for each in compressors)
+            good, bad = (np.array([_compressed_size(each, content) for content in contents]) for each in compressors)
             return pa.array((bad - good) / np.sqrt(pc.binary_length(texts).to_numpy() + _DAMPING_BYTES))
 
         return measure
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, content: bytes) -> int:
+    starts = range(0, len(content), _PIECE_BYTES)
+    return sum(len(compressor.compress(content[start : start + _PIECE_BYTES])) for start in starts)
+
+
+def _curve_inputs() -> list[Column]:
+    """An intercept and the `margin`, and both again in proportion to how short a text of `n_bytes` is."""
+    shortness = F.sqrt(_DAMPING_BYTES / (F.col("n_bytes").cast("double") + _DAMPING_BYTES))
+    return [F.lit(1.0), F.col("margin"), shortness, F.col("margin") * shortness]
+
+
 def _draw(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """The `doc_id`, `label` and `text` of a bounded sample. Only the ids of the other documents are shuffled."""
     rows = keyed(docs)
@@ -119,25 +138,27 @@ def _train(content: bytes, max_bytes: int, level: int) -> bytes:
     return zstandard.train_dictionary(size, samples, k=200, d=6, level=level).as_bytes()
 
 
-def _platt_scale(examples: Sequence[tuple[float, int]]) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit, with Platt's softened targets so that both stay finite."""
+def _platt_scale(examples: Sequence[Sequence[float]]) -> tuple[float, ...]:
+    """The weights of a logistic fit to rows of curve inputs and a label. Platt's softened targets keep them finite."""
     if not examples:
-        return 0.0, 0.0
-    margins, labels = np.array(examples, float).T
+        return ()
+    table = np.array(examples, float)
+    inputs, labels = table[:, :-1], table[:, -1]
     n_good, n_bad = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    inputs = np.column_stack([margins, np.ones(len(margins))])
+    ridge = _RIDGE * (np.arange(inputs.shape[1]) > 0)
 
     def loss(weights: np.ndarray) -> float:
-        return (np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights)).sum()
+        return (np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights)).sum() + ridge @ weights**2 / 2
 
-    weights = np.zeros(2)
+    weights = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
         fitted = np.exp(-np.logaddexp(0, -inputs @ weights))
-        step = np.linalg.pinv(inputs.T * (fitted * (1 - fitted)) @ inputs) @ (inputs.T @ (targets - fitted))
+        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + np.diag(ridge)
+        step = np.linalg.pinv(curvature) @ (inputs.T @ (targets - fitted) - ridge * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
         if np.abs(step).max() < 1e-8:
             break
-    return float(weights[0]), float(weights[1])
+    return tuple(weights.tolist())
