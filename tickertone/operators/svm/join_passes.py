@@ -26,7 +26,7 @@ _SCALED_COUNT = f"term_count * IF({_IS_INTERCEPT}, 1, unit_#)"
 class JoinPasses:
     """Keeps each fit's trail as an array column in a table with a row per term."""
 
-    def __init__(self, samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec]):
+    def __init__(self, samples: DataFrame, terms: DataFrame, specs: Sequence[FitSpec], mean_copies: float):
         self._specs, fits = specs, range(len(specs))
         counts = term_counts(samples, F.array_append("tokens", INTERCEPT_TERM), ["doc_id"])
         self._by_sample = checkpointed_by(counts, ["doc_id"])
@@ -42,7 +42,7 @@ class JoinPasses:
 
         features = self._by_sample.join(self._samples, "doc_id")
         squares = features.groupBy("term").agg(*_per_fit(fits, f"sum(copies_# * pow({_SCALED_COUNT}, 2)) AS squares_#"))
-        scales = (specs[fit].scale(F.col(f"squares_{fit}")).alias(f"scale_{fit}") for fit in fits)
+        scales = (specs[fit].scale(F.col(f"squares_{fit}"), mean_copies).alias(f"scale_{fit}") for fit in fits)
         trails = _per_fit(fits, "CAST(array() AS array<double>) AS trail_#")
         self._latest = checkpointed(terms.join(squares, "term").select(*terms.columns, *scales, *trails))
         self._last_state_of = {}
