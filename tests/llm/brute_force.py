@@ -90,3 +90,54 @@ def known_forms(text):
         if is_valid(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def spelling_groups(words, min_length=6, min_count=5, dominance=5):
+    """Rows of word, form, root, count, near words and the form's count, by trying every edit of every word."""
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
+    letters, near, forms = set("".join(counts)) | {""}, {}, {}
+    for word in counts:
+        cuts = [(word[:at], word[at + width :]) for at in range(len(word) + 1) for width in (0, 1)]
+        near[word] = {head + letter + tail for head, tail in cuts for letter in letters} - {word} & counts.keys()
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= dominance * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
+
+
+def phrase_counts(rows, max_words=4):
+    """The count of every language and tuple of words in rows of language and text. The empty tuple counts words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            words = re.findall(r"[^ \t]+", piece)
+            for start in range(len(words)):
+                for end in range(start, min(start + max_words, len(words)) + 1):
+                    counts["und" if lang is None else lang, tuple(words[start:end])] += 1
+    return counts
+
+
+def collocations(rows, max_words=4, min_count=30, top=2000):
+    counts = phrase_counts(rows, max_words)
+    candidates = [(lang, words, a) for (lang, words), a in counts.items() if len(words) > 1 and a >= min_count]
+    absorbed = {
+        (lang, words[start:end])
+        for lang, words, a in candidates
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * a >= 80 * counts[lang, words[start:end]]
+    }
+    by_language = {}
+    for lang, words, a in candidates:
+        cuts = [(counts[lang, words[:cut]], counts[lang, words[cut:]]) for cut in range(1, len(words))]
+        parts = min(cuts, key=lambda pair: 2_000_000 * a // sum(pair))
+        if (lang, words) not in absorbed:
+            row = " ".join(words), a, *parts, counts[lang, ()], 2_000_000 * a // sum(parts)
+            by_language.setdefault(lang, []).append(row)
+    return [
+        (lang, rank, *row)
+        for lang, found in by_language.items()
+        for rank, row in enumerate(sorted(found, key=lambda row: (-row[5], -row[1], row[0].encode()))[:top], 1)
+    ]
