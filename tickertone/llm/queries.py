@@ -1,4 +1,4 @@
-"""Ready-made reports: each applies one operator to a whole table in a folder, and returns a row per document."""
+"""Ready-made reports: each applies one operator to a whole table in a folder."""
 
 import os
 from pathlib import Path
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.bpe import Tokenizer
+from tickertone.llm.collocations import mine_collocations
 from tickertone.llm.compression import CompressionClassifier
 from tickertone.llm.decontamination import find_benchmark_items
 from tickertone.llm.documents import read_table
@@ -17,7 +18,8 @@ from tickertone.llm.mentions import KINDS
 from tickertone.llm.personal_data import DISCOVERED_KIND, PersonalData
 from tickertone.llm.quality_rules import judge_quality
 from tickertone.llm.substrings import remove_repeated_substrings
-from tickertone.runtime import spread
+from tickertone.llm.token_files import read_token_files, write_token_files
+from tickertone.runtime import new_run_folder, spread
 
 
 def standard_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
@@ -144,6 +146,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times or more."""
+    return mine_collocations(_documents(spark, data_dir), max_words=4, min_count=30, absorbing_percent=80, top=2000)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token files, and report each one's place, length and checksum in them."""
+    folder, tokenizer = new_run_folder(spark), Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
+    return read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(packed_ids) AS ids_crc32")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
