@@ -25,6 +25,9 @@ _FIELD_BYTES = 8
 # Bounds the broadcast list of hot keys. Any other key holds under 1/100,000 of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 100_000
 
+# A stream cannot be counted beforehand, so each of its keys is spread over so many tasks.
+_STREAM_SALTS = 32
+
 # A pushed filter lists up to so many values, and gives their range if there are more.
 _MAX_LISTED_VALUES = 256
 
@@ -77,6 +80,10 @@ class Lookup:
         """Join `rows` to the table (inner, left, semi or anti). `row_id` tells the rows of one key apart."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        if rows.isStreaming:
+            salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.lit(_STREAM_SALTS)))
+            copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0L, {_STREAM_SALTS - 1}L))"))
+            return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
         return Salting(rows, self.key, row_id).join(self.table, how)
 
 
@@ -90,6 +97,14 @@ class Watchlist(Lookup):
         """The rows of watched stocks."""
         return self.join(rows, [row_id], "semi")
 
+    def scan(self, stored: DataFrame, row_id: str = "seq") -> DataFrame:
+        """Like `filter`, for a list that may be short: the scan gets its ids too, and skips what it can by them."""
+        return self.filter(stored.where(self._span), row_id)
+
+    @cached_property
+    def _span(self) -> Column:
+        return spanned_by(self.table, "stock_id")
+
 
 def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """Thin out a large table, in its scan, to what may share a key with at most `n_rows` new rows.

@@ -1,18 +1,19 @@
 """Continuous extraction, deduplication and scoring of posts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickertone.functions.text import widen_commas
 from tickertone.jobs.scoring import insert_new_posts
-from tickertone.operators.joins import Watchlist, narrow_to, unseen
+from tickertone.operators.joins import Watchlist
 from tickertone.operators.pages import page_entries, sightings
 from tickertone.operators.posts import having
-from tickertone.operators.rows import keep_first
 from tickertone.operators.scoring import Scorer, predict_sentences
 from tickertone.operators.segmentation import Segmenter
-from tickertone.runtime import checkpointed, spread
+from tickertone.runtime import spread
 from tickertone.schemas import POST_KEY
 from tickertone.sources.workspace import Workspace
 from tickertone.streaming.batches import append_stateful, for_each_batch
@@ -22,20 +23,20 @@ from tickertone.streaming.event_time import instant_of
 def extract_posts(pages: DataFrame, watchlist: Watchlist, workspace: Workspace) -> DataStreamWriter:
     """Store the first sighting of each post on a watched board in `first_sightings`.
 
-    The store itself is the memory of what has been seen, so a post that stays pinned for months is not
-    taken for a new one, and there is no streaming state to grow.
+    The stream's state remembers every post, with no watermark, so one that stays pinned for months is not taken
+    for new. A batch looks up only its own posts there, and never reads the store.
     """
     store = workspace.first_sightings
-
-    def store_unseen(batch: DataFrame, label: str) -> None:
-        seen = sightings(page_entries(watchlist.filter(spread(batch), "page_id")))
-        first = checkpointed(keep_first(seen, POST_KEY, ["page_id", "entry_no"]))
-        n_posts, *span = first.agg(F.count("*"), F.min("post_id"), F.max("post_id")).first()
-        stored = narrow_to(store.read().where(F.col("post_id").between(*span)), first, POST_KEY, n_posts)
-        new = unseen(first, stored, POST_KEY)
-        store.append(new.withColumn("title", widen_commas("title")), label)
-
-    return for_each_batch(pages, workspace, "extract_posts", store_unseen)
+    seen = sightings(page_entries(watchlist.filter(pages, "page_id"))).withColumn("batch_time", F.current_timestamp())
+    details = (name for name in store.schema.fieldNames() if name not in POST_KEY)
+    # Unlike `dropDuplicates`, an aggregate picks the first sighting within a batch, and folds repeats before the
+    # shuffle. It emits a post whenever it is seen, and the post is new if all its sightings are from one batch.
+    firsts = seen.groupBy(POST_KEY).agg(
+        F.min(F.struct("page_id", "entry_no", *details)).alias("first"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+    new = firsts.where("is_new").select(*POST_KEY, "first.*").withColumn("title", widen_commas("title"))
+    return for_each_batch(new, workspace, "extract_posts", partial(append_stateful, store), "update")
 
 
 def drop_recent_repeats(posts: DataFrame, workspace: Workspace) -> DataStreamWriter:
