@@ -1,73 +1,164 @@
-"""A batch or a rerun reads what it touches, and not the whole history."""
+"""A batch or a rerun reads what it touches, and not the whole history. All pages, posts and prices are made up."""
 
-import re
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support.datasets import reports, table, values_of
+from tests.support import brute_force
+from tests.support.datasets import assert_same_rows, reports, rows_of, table, values_of
 from tests.support.pages import page
-from tests.support.settings import session_settings
+from tests.support.scans import counting_scans
+from tests.support.stops import stopped_after_write
 from tickertone.jobs.index import run_chain
+from tickertone.jobs.scoring import import_history, insert_new_posts, inserted_posts
+from tickertone.operators import skipping
 from tickertone.operators.joins import Watchlist
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.segmentation import CharacterSegmenter
-from tickertone.sources.store import Store
+from tickertone.schemas import INPUT_TABLES
+from tickertone.sources.workspace import Workspace
+from tickertone.streaming.batches import read_inbox
 from tickertone.streaming.index import smoothed_index
 from tickertone.streaming.posts import extract_posts
 from tickertone.streaming.replay import Feed, replay
 
+FIRST_ID = 1_000_000_000
+
 
 @pytest.fixture
-def pushed_filters(spark, monkeypatch):
-    """For each store that was appended to, by name: the filters pushed into the scans of its last append."""
-    append, pushed = Store.append, {}
+def watchlist(spark):
+    return Watchlist(table(spark, "watchlist", [("1",), ("2",)]))
 
-    def look_then_append(store: Store, rows, label=""):
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        pushed[store.path.rpartition("/")[2]] = " ".join(re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan))
-        return append(store, rows, label)
 
-    monkeypatch.setattr(Store, "append", look_then_append)
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        yield pushed
+@pytest.fixture(scope="module")
+def scorer(spark):
+    return Scorer(table(spark, "saved_model", [("涨", 1.0, 1.0)]))
 
 
-@pytest.fixture
-def watchlist(spark):
-    return Watchlist(table(spark, "watchlist", [("1",)]))
+def fetch(day: int, titles: dict[str, str], stock: str = "1") -> tuple:
+    return day * 10 + int(stock), stock, datetime(2024, 3, day), page(stock, titles, f"03-0{day} 00:00")
 
 
-def fetch(day: int, titles: dict[str, str]) -> tuple:
-    return day, "1", datetime(2024, 3, day), page("1", titles, f"03-0{day} 00:00")
+def with_even_ids(spark, folder, n_posts: int) -> Workspace:
+    """A results store in four files, each of which has ids from all over the history."""
+    columns = "id AS seq", "'1' AS stock_id", f"string({FIRST_ID} + 2 * id) AS post_id", "'t' AS title", "1 AS polarity"
+    history = spark.range(n_posts).selectExpr(*columns, "TIMESTAMP_NTZ '2024-01-01' AS created_time")
+    import_history(history.repartition(4, "seq"), workspace := Workspace(spark, str(folder)))
+    return workspace
 
 
-def one_by_one(two_rows) -> Feed:
-    return Feed(two_rows.coalesce(1), two_rows.columns[:1], min_deliveries=2)
+def posts_with_ids(spark, offsets):
+    rows = [(seq, "1", date(2024, 3, 1), str(FIRST_ID + n), "2024-03-01 10:00", "涨") for seq, n in enumerate(offsets)]
+    return table(spark, "posts", rows)
 
 
-def test_a_second_chain_reads_only_its_own_posts_ids_and_days(spark, watchlist, workspace, pushed_filters):
-    scorer, quotes = Scorer(table(spark, "saved_model", [("涨", 1.0, 1.0)])), table(spark, "quotes", [])
-    for day, titles in [(1, {"10": "涨", "11": "涨", "12": "跌"}), (2, {"20": "跌", "21": "涨"})]:
-        pages = table(spark, "board_pages", [fetch(day, titles)])
-        index = run_chain(pages, quotes, watchlist, CharacterSegmenter(), scorer, workspace, f"day-{day}")
-    assert values_of(index, "post_date", "pos", "neg") == [(date(2024, 3, 1), 2, 1), (date(2024, 3, 2), 1, 1)]
-    assert [report["ok"] for report in reports(workspace, "post_checks")] == [3, 2]
-    assert "GreaterThanOrEqual(post_id,20), LessThanOrEqual(post_id,21)" in pushed_filters["results"]
-    assert "EqualTo(post_date,2024-03-02)" in pushed_filters["daily_index"]
+@pytest.mark.parametrize("n_new", [40, 6000])
+def test_pinned_posts_cost_the_same_in_a_history_ten_times_as_long(spark, scorer, tmp_path, n_new):
+    costs = []
+    for n_stored in (40_000, 400_000):
+        workspace = with_even_ids(spark, tmp_path / str(n_stored), n_stored)
+        with counting_scans() as scanned:
+            new = range(2 * n_stored, 2 * n_stored + n_new)
+            insert_new_posts(posts_with_ids(spark, [10, n_stored, *new]), scorer, workspace)
+        assert values_of(inserted_posts(workspace), "post_id") == [(str(FIRST_ID + n),) for n in new]
+        costs.append(scanned["results"])
+    assert 0 < costs[1] <= 2 * costs[0] and costs[1] <= 400_000 / 50
 
 
-def test_a_batch_of_pages_reads_only_its_range_of_known_posts(spark, watchlist, workspace, pushed_filters):
-    pages = one_by_one(table(spark, "board_pages", [fetch(1, {"10": ""}), fetch(2, {"20": "", "21": ""})]))
-    settings = spark.conf.getAll
-    replay([pages], [extract_posts(pages.stream, watchlist, workspace)])
-    assert "GreaterThanOrEqual(post_id,20), LessThanOrEqual(post_id,21)" in pushed_filters["first_sightings"]
-    assert spark.conf.getAll == settings
+def test_bloom_filters_deny_old_ids_that_were_never_stored(spark, scorer, tmp_path):
+    workspace = with_even_ids(spark, tmp_path, 40_000)
+    with counting_scans() as scanned:
+        insert_new_posts(posts_with_ids(spark, range(1, 80_000, 800)), scorer, workspace)
+    assert (scanned["results"], inserted_posts(workspace).count()) == (0, 100)
 
 
-def test_a_batch_of_quotes_reads_only_its_stocks(spark, workspace, pushed_filters):
-    posts = [(seq, str(seq), "p", datetime(2024, 3, 1), "t", 1) for seq in (1, 2)]
-    prices = [(stock, date(2024, 3, 1), 1.0, 1.0, 1.0, 1.0, 1) for stock in "12"]
-    feeds = [one_by_one(table(spark, "scored_posts", posts)), one_by_one(table(spark, "quotes", prices))]
-    replay(feeds, [smoothed_index(feeds[0].stream, feeds[1].stream, workspace)])
-    assert "EqualTo(stock_id,2)" in pushed_filters["smoothed_index"]
+def test_skipping_loses_no_id_of_any_form(spark, tmp_path, monkeypatch):
+    draw = random.Random(1)
+    ids = sorted({"".join(draw.choices("0019a'\\ ${}涨😀￿", k=draw.randint(0, 5))) for _ in range(3000)})
+    stored = spark.createDataFrame(zip(ids), "id string").sortWithinPartitions("id")
+    stored.write.options(**skipping.lookup_layout("id")).parquet(folder := str(tmp_path / "ids"))
+    monkeypatch.setattr(skipping, "_MAX_STRETCHES", 60)
+    monkeypatch.setattr(skipping, "_IDS_PER_TASK", 100)
+    for size in (0, 1, 50, 400):
+        wanted = draw.sample(ids, size)
+        rows = spark.createDataFrame(zip([*wanted, *wanted[:5], None]), "id string")
+        found = [value for (value,) in skipping.around_ids(spark.read.parquet(folder), rows, "id", size).collect()]
+        assert set(wanted) <= set(found) and len(found) == len(set(found))
+
+
+def test_a_second_chain_reads_its_own_posts_and_writes_its_own_stocks(spark, watchlist, scorer, workspace):
+    def chain(run_id: str, pages: list, closes: dict, into: Workspace = workspace):
+        quotes = table(spark, "quotes", [(s, date(2024, 3, 1), 1.0, 1.0, 1.0, close, 1) for s, close in closes.items()])
+        fetched = table(spark, "board_pages", pages)
+        return run_chain(fetched, quotes, watchlist, CharacterSegmenter(), scorer, into, run_id)
+
+    def stocks_written_last() -> set[str]:
+        store = workspace.smoothed_index
+        return {stock for (stock,) in values_of(store.read_commits(store.writes()[-1]), "stock_id")}
+
+    first = [fetch(1, {"10": "涨", "11": "涨", "12": "跌"}), fetch(1, {"13": "涨"}, stock="2")]
+    second = [fetch(2, {"20": "跌", "21": "涨"})]
+    chain("first", first, {"2": 5.0})
+    with counting_scans() as scanned:
+        index = chain("second", second, {"2": 5.0}).where("stock_id = '1'")
+    assert values_of(index, "post_date", "pos", "neg") == [(date(2024, 3, 1), 2, 1), (date(2024, 3, 2), 1, 1)]
+    assert [report["ok"] for report in reports(workspace, "post_checks")] == [4, 2]
+    # The two new results are read twice: for their counts, and for their stocks.
+    assert (scanned["daily_posts"], scanned["results"], stocks_written_last()) == (2, 2 * 2, {"1"})
+
+    repriced = chain("third", [], {"2": 6.0})
+    assert stocks_written_last() == {"2"}
+    assert_same_rows(repriced, chain("all", first + second, {"2": 6.0}, Workspace.fresh(spark)))
+
+
+@pytest.mark.parametrize("watchlist_fits", [True, False])
+def test_first_sightings_never_read_their_store_or_repeat_a_post(spark, watchlist, workspace, watchlist_fits, request):
+    if not watchlist_fits:
+        request.getfixturevalue("nothing_fits")
+    fetches = [fetch(day, {"10": f"pinned {day}", f"{day}1": "new"}) for day in (1, 2, 3)]
+    fetches.append(fetch(4, {"9": "unwatched"}, stock="3"))
+    pages, settings = Feed(table(spark, "board_pages", fetches).coalesce(1), ["page_id"], 4), spark.conf.getAll
+    with counting_scans() as scanned:
+        with stopped_after_write("first_sightings", nth=2):
+            replay([pages], [extract_posts(pages.stream, watchlist, workspace)])
+        replay([pages], [extract_posts(pages.stream, watchlist, workspace)])
+    stored = values_of(workspace.first_sightings.read(), "post_id", "title")
+    assert stored == [("10", "pinned 1"), ("11", "new"), ("21", "new"), ("31", "new")]
+    assert not scanned and spark.conf.getAll == settings
+
+
+def test_recent_days_are_smoothed_from_the_tail_and_late_ones_from_the_history(spark, workspace, tmp_path):
+    names = ("scored_posts", "quotes")
+
+    def deliver(polarities: dict[int, int], closes: dict[int, float | None]) -> None:
+        time = {day: datetime(2024, 1, 1) + timedelta(day) for day in {*polarities, *closes}}
+        posts = [(day, "1", "p", time[day], "t", polarity) for day, polarity in polarities.items()]
+        quotes = [("1", time[day].date(), 1.0, 1.0, 1.0, close, 1) for day, close in closes.items()]
+        for name, rows in zip(names, (posts, quotes)):
+            table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+
+    def catch_up() -> int:
+        streams = [read_inbox(spark, str(tmp_path / name), INPUT_TABLES[name]) for name in names]
+        with counting_scans() as scanned:
+            smoothed_index(*streams, workspace).trigger(availableNow=True).start().awaitTermination()
+        delivered = (rows_of(spark.read.parquet(str(tmp_path / name))) for name in names)
+        expected = brute_force.smoothed_index(*delivered, ["close_price"], all_days=False)
+        assert_same_rows(workspace.smoothed_index.read(), expected)
+        return scanned["quoted_days"]
+
+    # From day 10 on there is no price and no label, so fills reach back far beyond the tail.
+    deliver({day: day % 2 if day < 10 else 2 for day in range(60)}, {**dict.fromkeys(range(1, 60)), 3: 7.0})
+    catch_up()
+    deliver({60: 2}, {60: None})
+    assert catch_up() <= 4
+
+    deliver({51: 1, 60: 0, 61: 2}, {61: 9.0})
+    with stopped_after_write("smoothed_index"):
+        catch_up()
+    assert catch_up() <= 12
+
+    deliver({20: 0, 50: 1}, {0: 1.0})
+    assert catch_up() >= 60
+    deliver({62: 2}, {62: None})
+    assert catch_up() <= 4

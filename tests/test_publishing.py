@@ -10,11 +10,12 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.datasets import assert_same_rows, table, values_of
+from tests.support.settings import session_settings
 from tickertone.jobs.index import trading_day_index
 from tickertone.jobs.publishing import export_results, exported_records, publish_index
 from tickertone.plans import index, posts
 from tickertone.sources import filesystem
-from tickertone.sources.files import TextTables
+from tickertone.sources.files import TextTables, read_result_records
 from tickertone.sources.tables import ParquetTables
 
 HEADER = ["id", "created_time", "title", "polarity"]
@@ -105,3 +106,20 @@ def test_publishing_again_replaces_the_catalogue_and_leaves_the_results_alone(sp
     assert header == ["date", "bi", "bi_simple", "close_price", "high_price", "low_price", "bi_ma", "bi_simple_ma"]
     assert int(n_days) == len(days) == stock.n_days - 1 and days == sorted(days)
     assert all(file.read_bytes() == content for file, content in results.items())
+
+
+def test_a_large_results_file_is_shared_among_tasks_unless_a_title_holds_a_line_end(spark, tmp_path):
+    titles = ["涨 停", 'a,"b"', "x\ry", " padded ", "#", "back\\"]
+    plain = [[str(n), "2024-03-01 10:00:00", titles[n % 6], "1"] for n in range(3000)]
+    contents = {"plain": plain, "broken": [*plain, ["x", "t", "two\nlines", "0"], *plain], "small": plain[:3]}
+    for stock, records in contents.items():
+        lines = "".join(record_text(fields) + "\n" for fields in [HEADER, *records])
+        (tmp_path / f"{stock}.csv").write_bytes(lines.encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        read = read_result_records(spark, str(tmp_path), split_from_bytes=20_000)
+        rows = read.selectExpr("*", "spark_partition_id() AS task").collect()
+    for stock, records in contents.items():
+        in_file = sorted((row for row in rows if row.stock_id == stock), key=lambda row: row.place)
+        assert [[row[name] for name in HEADER] for row in in_file] == records
+        assert (len({row.task for row in in_file}) > 1) == (stock == "plain")

@@ -9,6 +9,7 @@ from tickertone.defaults import EMBEDDING_DIMENSION, SEED, SEQUENCE_LENGTH
 from tickertone.functions.text import TOKEN_UNITS
 from tickertone.modes import INPUT_FORMATS, MODES, run
 from tickertone.runtime import build_session
+from tickertone.sources.files import NEGATIVE_FILE, POSITIVE_FILE
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tickertone",
         description="Stock-forum posts to daily sentiment indices. @FILE reads arguments from a file, one per line.",
-        epilog="modes:\n" + "\n".join(f"  {name:10}{mode.__doc__}" for name, mode in MODES.items()),
+        epilog="modes:\n" + "\n".join(f"  {name:12}{mode.__doc__}" for name, mode in MODES.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
         fromfile_prefix_chars="@",
     )
@@ -34,6 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--model", dest="model_dir", metavar="FOLDER", help="where the model is kept (default: the output folder)")
     add("--version", default="", metavar="NAME", help="the version of the results that rescore writes and others use")
     add("--input-format", choices=INPUT_FORMATS, default="parquet", help="Parquet tables, or CSV and text files")
+    add("--positive-file", metavar="NAME", help=f"the input's file of bullish texts (default: {POSITIVE_FILE})")
+    add("--negative-file", metavar="NAME", help=f"the input's file of bearish texts (default: {NEGATIVE_FILE})")
+    add("--dictionary", dest="dictionary_file", metavar="FILE", help="segment by these lines of word and frequency")
     add("--seed", type=int, default=SEED, help="for shuffles and random vectors (default: %(default)s)")
     add("--no-history", dest="use_history", action="store_false", help="ignore the input's scored posts")
     add("--no-input-posts", dest="use_input_posts", action="store_false", help="score only what ingest has stored")

@@ -1,5 +1,6 @@
 """Jobs that turn fetched pages and raw daily files into stored posts."""
 
+import datetime
 from collections import Counter
 from dataclasses import replace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import widen_commas
 from tickertone.operators.joins import Watchlist, unseen
 from tickertone.operators.pages import SIGHTING_ORDER, page_entries, sightings
-from tickertone.operators.posts import FILE_COLUMNS, OK, check_posts, posts_from_lines, split_post_lines
+from tickertone.operators.posts import FILE_COLUMNS, OK, accepted, check_posts, posts_from_lines, split_post_lines
 from tickertone.operators.rows import keep_first
 from tickertone.operators.segmentation import AnySegmenter
 from tickertone.runtime import checkpointed
@@ -42,15 +43,13 @@ def ingest_pages(
     """
     entries = page_entries(watchlist.filter(pages, "page_id"))
     entries = checkpointed(entries.withColumn("crawl_date", F.col("crawl_ts").cast("date")))
-    summary = entries.groupBy("status").agg(F.count("*"), F.collect_set("crawl_date")).collect()
-    counts = Counter({status: count for status, count, _ in summary})
+    counts, days = _statuses_and_days(entries)
     workspace.report("page_entries", counts, label)
 
     seen = sightings(entries)
     log_sightings(seen, workspace, label)
 
     store = workspace.daily_posts
-    days = sorted({day for _, _, status_days in summary for day in status_days})
     wanted = seen.select(*_DAILY_POST_KEY, *SIGHTING_ORDER, "created_time", "title")
     new = keep_first(wanted, _DAILY_POST_KEY, SIGHTING_ORDER)
     if days:
@@ -67,6 +66,32 @@ def ingest_pages(
     return counts
 
 
+def store_arrivals(posts: DataFrame, workspace: Workspace) -> Counter:
+    """Store the first valid row of each post and crawl date among the daily posts, whether it is watched or not.
+
+    So its stock can be caught up later, when the input has long gone. A rerun adds nothing. The number of rows per
+    validation status is reported and returned. Rows get a new `seq`, as in `ingest_pages`.
+    """
+    checked, store = check_posts(posts), workspace.daily_posts
+    counts, days = _statuses_and_days(checked)
+    workspace.report("arrivals", {"dropped": counts.total() - counts[OK], **counts})
+
+    valid = checked.where(F.col("status") == OK).withColumn("created_time", F.col("raw_time")).select(posts.columns)
+    stored = accepted(check_posts(store.read().where(F.col("crawl_date").isin(days))))
+    new = checkpointed(unseen(keep_first(valid, _DAILY_POST_KEY, ["seq"]), stored, _DAILY_POST_KEY))
+    if not new.isEmpty():
+        placed = in_ranges(new, "crawl_date", "stock_id", "seq")
+        numbered = placed.withColumn("seq", F.monotonically_increasing_id() + _next_seq(store))
+        replace(store, arrange=None).append(numbered)
+    return counts
+
+
+def _statuses_and_days(rows: DataFrame) -> tuple[Counter, list[datetime.date]]:
+    summary = rows.groupBy("status").agg(F.count("*"), F.collect_set("crawl_date")).collect()
+    days = sorted({day for _, _, status_days in summary for day in status_days})
+    return Counter({status: count for status, count, _ in summary}), days
+
+
 def _next_seq(store: Store) -> int:
     """A number above every stored `seq`. They grow from write to write, so the last commit with rows has the top."""
     highest = (store.read_commits(commit).agg(F.max("seq")).first()[0] for commit in reversed(store.live_commits()))

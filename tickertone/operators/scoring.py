@@ -84,7 +84,7 @@ class Scorer:
 
 
 def predict_sentences(sentences: DataFrame, segmenter: AnySegmenter, scorer: Scorer) -> DataFrame:
-    """Segment and label raw text: `line_id, sentence` in, `line_id, segmented, polarity` out."""
+    """Segment and label raw text: `line_id, sentence` in, `line_id, segmented, decision, polarity` out."""
     segmented = segmenter.segment(sentences, F.col("sentence"), ["line_id"])
     titles = segmented.select("line_id", F.array_join("words", " ").alias("title"))
-    return scorer.score_titles(titles, ["line_id"]).selectExpr("line_id", "title AS segmented", "polarity")
+    return scorer.score_titles(titles, ["line_id"]).selectExpr("line_id", "title AS segmented", "decision", "polarity")

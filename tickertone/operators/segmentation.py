@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.lexicon import Lexicon, Spelling, exact_log
 from tickertone.functions.text import HAN, characters, characters_and_runs, corpus_tokens, is_chinese_word
 from tickertone.operators.joins import Lookup
-from tickertone.runtime import checkpointed
+from tickertone.runtime import checkpointed, spread
 
 
 def count_words(corpus: DataFrame) -> DataFrame:
@@ -88,12 +88,13 @@ class Segmenter:
         joined = rows.join(self._longer_words_within(rows, text, key), list(key), "left")
         return joined.withColumn("words", cut_words(text, "_found")).drop("_found")
 
-    def count_new_words(self, segmented: DataFrame) -> DataFrame:
-        """The Chinese words of several characters in `words` that the dictionary lacks, as `word, freq`."""
+    def count_new_words(self, segmented: DataFrame, *totals: Column) -> DataFrame:
+        """Each Chinese `word` of several characters in `words` that the dictionary lacks, its `freq` and any totals."""
         # A plain explode would add a filter on `words`, and Spark would segment every text again for it.
-        occurrences = segmented.select(F.explode_outer("words").alias("word"))
-        candidates = occurrences.where(is_chinese_word("word") & (F.length("word") > 1))
-        return candidates.groupBy("word").agg(F.count("*").alias("freq")).join(self._words.table, "word", "anti")
+        occurrences = segmented.withColumn("word", F.explode_outer("words"))
+        candidates = occurrences.where(is_long_chinese_word("word"))
+        counted = candidates.groupBy("word").agg(F.count("*").alias("freq"), *totals)
+        return counted.join(self._words.table, "word", "anti")
 
     @cached_property
     def _beginnings(self) -> Lookup:
@@ -123,6 +124,32 @@ class Segmenter:
         return self._words.join(stretches, key).groupBy(*key).agg(found)
 
 
+def learn_new_words(dictionary: DataFrame, texts: DataFrame, n_rounds: int = 2, min_contexts: int = 2) -> DataFrame:
+    """The words in unsegmented `text` that the dictionary lacks, as `word, freq`.
+
+    Each round cuts all texts with new words allowed. Those that it finds in `min_contexts` different runs of Chinese
+    join the dictionary for the next round, where they compete with known words that would otherwise break them up.
+    Equal runs are cut once, so a title that is posted a million times is no better evidence than any other.
+    """
+    if n_rounds < 1:
+        raise ValueError("learning takes at least one round")
+    runs = texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"[{HAN}]{{2,}}"), 0)).alias("run"))
+    distinct = spread(checkpointed(runs.groupBy("run").agg(F.count("*").alias("copies"))))
+    known = segmenter = Segmenter(dictionary, find_new_words=True)
+    for rounds_left in reversed(range(n_rounds)):
+        segmented = segmenter.segment(distinct, F.col("run"), ["run"])
+        found = known.count_new_words(segmented, F.sum("copies").alias("occurrences"))
+        if rounds_left:
+            confirmed = found.where(F.col("freq") >= min_contexts).select("word", "freq")
+            segmenter = Segmenter(dictionary.select("word", "freq").union(confirmed), find_new_words=True)
+    return found.selectExpr("word", "occurrences AS freq")
+
+
+def is_long_chinese_word(word: str) -> Column:
+    """Whether a word is of the kind that segmentation can discover: two or more Chinese characters."""
+    return is_chinese_word(word) & (F.length(word) > 1)
+
+
 def _exact_logs(counts: str) -> Column:
     @F.arrow_udf("bigint")
     def exact_logs(values: pa.Array) -> pa.Array:

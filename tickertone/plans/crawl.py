@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.jobs.crawl import ingest_pages, log_sightings, logged_sightings
 from tickertone.jobs.index import run_chain
+from tickertone.jobs.scoring import numbered_results
 from tickertone.modes import run
 from tickertone.operators.joins import Watchlist
 from tickertone.operators.pages import audit_entries, crawl_gaps, page_entries, sightings, summarise_authors
-from tickertone.operators.rows import number_within
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.segmentation import Segmenter, count_words
 from tickertone.runtime import spread
@@ -42,8 +42,7 @@ def run_ingest_then_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.fresh(spark)
     run(spark, "ingest", data_dir, workspace.folder, use_dictionary=False)
     run(spark, "analyze", data_dir, workspace.folder, model_dir=data_dir, use_history=False, use_input_posts=False)
-    results = number_within(workspace.results.read(), "stock_id", ["seq"], "arrival_no")
-    return results.select("stock_id", "post_id", "arrival_no", "crawl_date", "created_time", "title", "polarity")
+    return numbered_results(workspace)
 
 
 def archive_page_posts(spark: SparkSession, data_dir: str) -> DataFrame:

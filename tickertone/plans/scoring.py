@@ -46,7 +46,8 @@ def predict_raw_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sentence segmented and labelled."""
     tables = ParquetTables(spark, data_dir)
     sentences = raw_sentences(spread(tables["sentence_lines"]))
-    return predict_sentences(sentences, Segmenter(count_words(tables["corpus"])), Scorer(tables["saved_model"]))
+    segmenter, scorer = Segmenter(count_words(tables["corpus"])), Scorer(tables["saved_model"])
+    return predict_sentences(sentences, segmenter, scorer).drop("decision")
 
 
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:

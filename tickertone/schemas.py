@@ -36,6 +36,9 @@ INPUT_TABLES = {
 # The columns that identify a post. Sorts are fastest with the more varied one first.
 POST_KEY = ["post_id", "stock_id"]
 
+# The order in which results were stored. The history has only `seq`, and so comes first.
+STORING_ORDER = ["write_no", "crawl_date", "seq"]
+
 # The columns that identify a row of a daily index, and a quote.
 DAY_KEY = ["stock_id", "post_date"]
 QUOTE_KEY = ["stock_id", "trade_date"]

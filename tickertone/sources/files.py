@@ -27,6 +27,13 @@ from tickertone.sources.store import Listing
 RESULT_FIELDS = ("id", "created_time", "title", "polarity")
 INDEX_VALUES = ("bi", "bi_simple", "close_price", "high_price", "low_price", "bi_ma", "bi_simple_ma")
 
+POSITIVE_FILE = "positive.txt"
+NEGATIVE_FILE = "negative.txt"
+
+# A CSV line that leaves no quote open: each field is wholly quoted, or holds no quote.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 Paths = str | list[str]
 
 
@@ -62,12 +69,29 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return posts_from_lines(read_post_lines(spark, path))
 
 
-def read_result_records(spark: SparkSession, path: Paths, header: bool = True) -> DataFrame:
-    """The `RESULT_FIELDS` of result files `<stock>.csv` as text, with `stock_id` and the `place` in the file."""
-    schema = ", ".join(f"{name} string" for name in RESULT_FIELDS)
-    # Quoted titles may hold line ends, which come back unchanged only if the line separator is not guessed.
-    records = _placed(spark.read.csv(path, schema, header=header, escape='"', multiLine=True, lineSep="\n"))
-    return records.select(_stock_of_file(), *RESULT_FIELDS, F.col("_offset").alias("place"))
+def read_result_records(
+    spark: SparkSession, path: Paths, header: bool = True, split_from_bytes: int = 4 << 20
+) -> DataFrame:
+    """The `RESULT_FIELDS` of result files `<stock>.csv` as text, with `stock_id` and the `place` in the file.
+
+    A quoted title may hold line ends, and then a file can only be read from its start, by one task. So the lines of
+    files from `split_from_bytes` on are looked at first, and a file in which each is a record is shared among tasks.
+    """
+
+    def records(multi_line: bool) -> DataFrame:
+        schema = ", ".join(f"{name} string" for name in RESULT_FIELDS)
+        # Line ends within titles come back unchanged only if the line separator is not guessed.
+        return spark.read.csv(path, schema, header=header, escape='"', multiLine=multi_line, lineSep="\n")
+
+    file, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") >= split_from_bytes
+    scans = [records(multi_line=True)]
+    if not scans[0].where(is_large).isEmpty():
+        lines = spark.read.text(path, lineSep="\n").where(is_large)
+        files = lines.groupBy(file).agg(F.bool_and(F.col("value").rlike(_WHOLE_RECORD)).alias("by_line"))
+        by_line = file.isin([name for name, _ in files.where("by_line").collect()])
+        scans = [scans[0].where(~by_line), records(multi_line=False).where(by_line)]
+    placed = reduce(DataFrame.union, map(_placed, scans))
+    return placed.select(_stock_of_file(), *RESULT_FIELDS, F.col("_offset").alias("place"))
 
 
 def read_scored_posts(spark: SparkSession, path: Paths) -> DataFrame:
@@ -156,7 +180,8 @@ class TextTables:
 
 
 def _read_corpus_pair(spark: SparkSession, positive_path: str) -> DataFrame:
-    return read_corpus(spark, positive_path, posixpath.join(posixpath.dirname(positive_path), "negative.txt"))
+    negative_path = posixpath.join(posixpath.dirname(positive_path), NEGATIVE_FILE)
+    return read_corpus(spark, positive_path, filesystem.named_file(spark, negative_path))
 
 
 def _read_present_sentence_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -171,7 +196,7 @@ _LAYOUT = {
     "post_lines": ("ID-*/<day>.csv", read_post_lines),
     "posts": ("ID-*/<day>.csv", read_posts),
     "scored_posts": ("results/*.csv", read_scored_posts),
-    "corpus": ("positive.txt", _read_corpus_pair),
+    "corpus": (POSITIVE_FILE, _read_corpus_pair),
     "quote_files": ("*.csv", read_quote_files),
     "quotes": ("id-*.csv", read_quotes),
     "sentence_lines": ("{train,dev,test}.csv", _read_present_sentence_files),

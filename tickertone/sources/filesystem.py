@@ -1,9 +1,12 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from tickertone.runtime import new_run_folder
+
 # Writer options that keep a local disk from getting a checksum file beside each of many small files.
 WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
@@ -23,6 +26,19 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def named_file(spark: SparkSession, file: str) -> str:
+    """The pattern by which Spark reads exactly this file, whatever its name. It is an error if there is none."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.exists(path):
+        raise FileNotFoundError(file)
+    if path.getName().startswith(("_", ".")):
+        # Spark takes such a file for hidden, and would silently read nothing.
+        file = f"{new_run_folder(spark)}/copy{path.getName()}"
+        copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(file_system, path, *_resolve(spark, file), False, file_system.getConf())
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone import schemas
+from tickertone.operators.skipping import lookup_layout
 from tickertone.runtime import full_parallelism, new_run_folder
 from tickertone.sources import filesystem
 from tickertone.sources.store import Listing, Store
@@ -167,11 +168,25 @@ class Workspace:
 
     @property
     def results(self) -> Store:
-        """The scored posts, with the model's `decision` and the `crawl_date`, which the history lacks."""
-        added = {"decision": F.lit(None).cast("double"), "crawl_date": F.lit(None).cast("date")}
-        initial = None if self.history is None or self.version else self.history.withColumns(added)
-        schema = f"{schemas.SCORED_POSTS}, decision double, crawl_date date"
-        return self.store(self._versioned("results"), schema, initial=initial, sorted_by=["post_id"])
+        """The scored posts, laid out for finding known ones.
+
+        The history lacks the model's `decision`, the `crawl_date`, and `write_no`, which grows from write to write.
+        """
+        added = {"decision": "double", "crawl_date": "date", "write_no": "int"}
+        nulls = {name: F.lit(None).cast(kind) for name, kind in added.items()}
+        initial = None if self.history is None or self.version else self.history.withColumns(nulls)
+        schema = ", ".join([schemas.SCORED_POSTS, *map(" ".join, added.items())])
+        layout = {"sorted_by": ["post_id"], "options": lookup_layout("post_id")}
+        return self.store(self._versioned("results"), schema, initial=initial, **layout)
+
+    @property
+    def scoring_progress(self) -> Store:
+        """For each stock, the commit of the daily posts `through` which its posts have been scored."""
+        return self.store(self._versioned("scoring_progress"), "stock_id string, through int", key=["stock_id"])
+
+    def job_inputs(self, job: str) -> Store:
+        """What a job last worked from: each stock's prices, and a version of the results `through` a commit."""
+        return self.store(f"job_inputs/{job}", "stock_id string, prices_digest string, version string, through int")
 
     @property
     def scored_days(self) -> Store:
