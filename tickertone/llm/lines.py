@@ -48,9 +48,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     A document that loses all but blank lines goes. One that loses nothing stays as it is, even if its text is null.
     """
     untouched = F.size("removed") == 0
-    edited = find_repeated_lines(docs, window).where(untouched | F.col("text").rlike(r"\S"))
-    text = F.when(untouched, F.col("row.text")).otherwise(F.col("text"))
-    return edited.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    edited = F.col("row").withField("text", F.when(untouched, F.col("row.text")).otherwise(F.col("text")))
+    # Not a `where`: Spark would push it down, and cut the text and sort its spans anew for every single span.
+    kept = F.filter(F.array(edited), lambda row: untouched | row["text"].rlike(r"\S"))
+    return find_repeated_lines(docs, window).select(F.inline(kept))
 
 
 def _windows(rows: DataFrame, window: int) -> DataFrame:
