@@ -1,8 +1,12 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import bag, final_plan, frame, odd_documents, prose, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.support import bag, edited, final_plan, frame, odd_documents, prose, with_clashing_columns
 from tickertone.llm import queries
+from tickertone.llm.benchmark_index import BenchmarkIndex
 from tickertone.llm.decontamination import find_benchmark_items, remove_contaminated
 
 # All questions are made up for the tests.
@@ -39,7 +43,8 @@ def test_reparameterised_items_match_and_inconsistent_ones_do_not(spark, any_joi
         "unrelated slots": question("Priya", "Omar", a2="Lee", a3="Kim", b2="Zoe", unit2="kg"),
         "twelve words": " ".join(PASSAGE.split()[5:17]),
         "other numbers": "5 2 9 4 5 1 7 3 9 10 41 12 17 14",
-        "too short an item": "yes indeed",
+        "tiny item as a line": "well\nyes, indeed!\nso it is",
+        "tiny item within a line": "yes indeed it is",
     }
     benchmark = [(1, question()), (1, question()), (None, PASSAGE), (3, "Which river crosses the northern plain?")]
     benchmark += [(4, texts["same numbers"]), (5, "Yes indeed."), (6, None), (7, "")]
@@ -57,7 +62,76 @@ def test_reparameterised_items_match_and_inconsistent_ones_do_not(spark, any_joi
         "thirteen words": [(None, 13 / 40, 0)],
         "short item": [(3, 1.0, 0)],
         "same numbers": [(4, 1.0, 0)],
+        "tiny item as a line": [(5, 1.0, 0)],
+    }
+
+
+def matched_items(spark, texts, benchmark):
+    found = find_benchmark_items(frame(spark, list(enumerate(texts))), items(spark, list(enumerate(benchmark))))
+    return [item_ids for _, item_ids in sorted(found.select("doc_id", "matches.item_id").collect())]
+
+
+def test_questions_that_are_mostly_values_match_with_others(spark):
+    race = "{} ran {} {} in {} {} and {} ran {} {} in {} {}. Who was faster?"
+    cases = {
+        race.format(*"Tom 5 miles 40 minutes Ann 3 miles 30 minutes".split()): race.format(
+            *"Priya 12 km 2 hours Omar 9 km 1 hours".split()
+        ),
+        "Convert 7 km to miles.": "Convert 12 km to miles.",
+        "Sort the list 5 3 8 1 9 2 7 4 6": "Sort the list 15 13 18 11 19 12 17 14 16",
+        "Define photosynthesis briefly": "Define photosynthesis briefly",
     }
+    texts = [*cases.values(), "Berlin 3 days to weeks", "9 8 7 6 5 4 3 2 1 " * 9]
+    assert matched_items(spark, texts, cases) == [[0], [1], [2], [3], [], []]
+
+
+def test_a_shared_instruction_matches_nothing_and_is_not_indexed_per_item(spark):
+    first, second = prose("instruction", 18), prose("other instruction", 18)
+    benchmark = [f"{first} {prose(n, 3 + n % 20)}" for n in range(300)]
+    benchmark += [f"{second} What is {n} plus {n + 1}?" for n in range(300)] + [PASSAGE] * 5
+    started = " ".join(benchmark[7].split()[:20])
+    texts = [first, started, second, benchmark[0], prose(19, 22), f"{second} What is 1000 plus 7?", PASSAGE[:150]]
+    expected = [[], [], [], [0], [19], list(range(300, 600)), list(range(600, 605))]
+    assert matched_items(spark, texts, benchmark) == expected
+
+    index = BenchmarkIndex.build(items(spark, list(enumerate(benchmark))), window=8, min_tokens=13, max_sharing=3)
+    assert max(bag(index.windows.table.select("hash")).values()) == 1
+
+
+def test_generated_variants_match_a_plain_search_at_every_shift(spark):
+    draw = random.Random(5)
+    values = {"NAME": ["Tom", "Ann", "Omar", "Kim"], "NUMBER": ["3", "12", "7.5"], "UNIT": ["km", "kg", "hours"]}
+    kind_of = {value: kind for kind, listed in values.items() for value in listed}.get
+    pool = [value for listed in values.values() for value in listed]
+
+    def variant(item: list[str], seed: int) -> str:
+        swap = {old: new for listed in values.values() for old, new in zip(listed, draw.sample(listed, len(listed)))}
+        slip = draw.choice([0, 0, 0.5])
+        slipped = (draw.choice(values[kind_of(w)]) if w in swap and draw.random() < slip else w for w in item)
+        words = [swap.get(word, word) for word in slipped]
+        words.insert(draw.randrange(3 * len(words)), "moreover")
+        return f"{prose(-seed, 5)} {edited(' '.join(words), seed, draw.choice([0, 0, 1, 2]))}"
+
+    benchmark = [
+        [word if at % 4 == 0 or draw.random() < 0.4 else draw.choice(pool) for at, word in enumerate(wording.split())]
+        for wording in (prose(f"item {n}", 5 + 4 * n) for n in range(8))
+    ]
+    texts, expected = [variant(benchmark[n % 8], n + 1) for n in range(160)], []
+    benchmark = [" ".join(item) for item in benchmark]
+    for n, text in enumerate(texts):
+        item = benchmark[n % 8]
+        n_tokens = max(brute_force.covered_item_tokens(text, spelling, kind_of) for spelling in (item, item.lower()))
+        expected.append((n, [n % 8], [n_tokens]) if n_tokens >= min(13, len(item.split())) else (n, [], []))
+    found = find_benchmark_items(frame(spark, list(enumerate(texts))), items(spark, list(enumerate(benchmark))))
+    assert bag(found.select("doc_id", "matches.item_id", "matches.n_tokens")) == bag(expected)
+    assert 40 < sum(bool(item_ids) for _, item_ids, _ in expected) < 130
+
+
+def test_a_very_long_item_is_matched_whole(spark):
+    item = prose("long item", 20_000)
+    assert bag(find_benchmark_items(frame(spark, [(1, item)]), items(spark, [(2, item)]))) == bag(
+        [(1, [(2, 20_000, 1.0, 0)])]
+    )
 
 
 def test_odd_rows_stay_with_their_columns_and_every_contaminated_row_goes(spark):

@@ -6,177 +6,128 @@ its slots are filled consistently: what is one value in the item is one value in
 stay different. Everything here runs in Spark SQL.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.documents import KEY, keyed, whole_text
-from tickertone.operators.joins import Lookup
-from tickertone.runtime import checkpointed
-
-# A token is a word, a number with its separators, a sign that serves as a unit, or one kana or Chinese character.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[%°\p{{Sc}}{_UNSPACED}]"
-
-# In a template, these stand for slots, and the hash of its lower-case form for any other token.
-_NUMBER, _NAME, _UNIT = 0, 1, 2
-
-# English words that are numbers, words and signs that are units, and capitalised words that are not names.
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-_UNITS = """
-    % percent $ € £ ¥ dollar dollars euro euros cent cents yen yuan rupee rupees
-    mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers kilometre kilometres
-    inch inches foot feet ft yard yards mile miles mph
-    mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons
-    ml liter liters litre litres cup cups gallon gallons
-    second seconds minute minutes hour hours day days week weeks month months year years
-    ° degree degrees
-""".split()
-_NOT_NAMES = """
-    an the this that these those there he she it we you they his her its their each every all some
-    if when while after before then so and but or in on at for of to with from by
-    how what which who why where is are was were does do did find calculate
-""".split()
+from tickertone.llm.benchmark_index import NO_SLOT, BenchmarkIndex
+from tickertone.llm.documents import KEY, keyed
+from tickertone.llm.templates import NAME, NUMBER, as_templates, count_tokens, windows_of
 
+_TEMPLATE = ["template_id", "n_sought", "min_covered", "min_own"]
 _MATCHES = "array<struct<item_id: bigint, n_tokens: int, coverage: double, n_changed_slots: int>>"
 
 
-def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
-) -> DataFrame:
-    """Each document's `doc_id` and its `matches` among the items (`item_id`, `text`) of `benchmark`.
+class MatchRules(NamedTuple):
+    """What it takes for a document to hold an item."""
 
-    An item matches if consistent alignments cover `min_tokens` of its tokens, or all of a shorter item. A match
-    gives the `item_id`, the `n_tokens` covered, their share as `coverage`, and `n_changed_slots`, which is 0 for a
-    literal copy. `min_consistency` is the share of an alignment's slots that must agree with the others. Punctuation
-    and spacing never matter, and a copy all in lower or upper case is found too. An item shorter than a window is
-    matched whole, unless it is shorter than half a window and so proves nothing.
+    # The tokens in a window. A shorter item is one window, and one under half this size must be a whole line.
+    window: int = 8
+    # So many of an item's own tokens must be covered, or all if it has fewer.
+    min_tokens: int = 13
+    # Wording is stock, and not an item's own, if over so many times more items share it than its rarest wording.
+    # If even that is shared by more items than this, as in a generated family, all of it must be covered.
+    max_sharing: int = 3
+    # The share of an alignment's slots that must agree with the others.
+    min_consistency: float = 0.8
+    # The share of an alignment's tokens that must be the item's very words, numbers aside, unless nothing was changed.
+    min_wording: float = 0.25
 
-    Null and empty texts match nothing on either side. Repeated items count once, and a null `item_id` is reported
-    as it is. Each document row gets its own result row. Other columns are ignored; no documents give no rows, and
-    an empty benchmark gives no matches.
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **rules) -> DataFrame:
+    """Each document's `doc_id` and its `matches` among the items (`item_id`, `text`), by the fields of `MatchRules`.
+
+    A match gives the `item_id`, the `n_tokens` that consistent alignments cover, their share of the item without its
+    stock wording as `coverage`, and `n_changed_slots`, which is 0 for a literal copy. Punctuation and spacing never
+    matter, and a copy all in lower or upper case is found too. Stock wording alone matches nothing.
+
+    Texts that are null or have no tokens match nothing on either side, and all others are searched whole. Repeated
+    items count once, equal texts under several ids all match, and a null `item_id` is reported as it is. Each document
+    row gets its own result row. Other columns are ignored; no documents give no rows, and no items no matches.
     """
     rows = keyed(docs)
-    matches = _matches(rows, benchmark, window, min_tokens, min_consistency)
+    matches = _matches(rows, benchmark, MatchRules(**rules))
     listed = matches.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches"))
     found = rows.select("doc_id", *KEY).join(listed, KEY, "left")
     return found.select("doc_id", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
 
 
-def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
-) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **rules) -> DataFrame:
     """The documents, with all their columns, in which `find_benchmark_items` finds nothing."""
     rows = keyed(docs)
-    return rows.join(_matches(rows, benchmark, window, min_tokens, min_consistency), KEY, "anti").select("row.*")
+    return rows.join(_matches(rows, benchmark, MatchRules(**rules)), KEY, "anti").select("row.*")
 
 
-def _matches(rows: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_consistency: float) -> DataFrame:
+def _matches(rows: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """A row with the document's key and the struct `match` for each item that a document holds."""
-    if window < 2:
-        raise ValueError("a window has at least two tokens")
-    item_windows = checkpointed(_item_windows(benchmark, window))
-    widths = sorted({window, *(width for (width,) in item_windows.select("width").distinct().collect())})
-    doc_windows = _windows(_templates(rows.select(*KEY, "text")), widths)
-    doc_windows = doc_windows.selectExpr(*KEY, "hash", "start AS doc_start", "slice(tokens, start + 1, width) AS words")
-    hits = Lookup(item_windows, "hash").join(doc_windows, [*KEY, "doc_start"])
-
-    consistent = _alignments(hits).where(_consistency(F.col("fillings")) >= min_consistency)
-    spellings = consistent.groupBy(*KEY, "item_id", "spelling", "item_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_tokens"),
-        F.expr("max(size(filter(fillings, slot -> slot.was != slot.now)))").alias("n_changed_slots"),
-    )
-    coverage = (F.col("n_tokens") / F.col("item_tokens")).alias("coverage")
-    enough = spellings.where(F.col("n_tokens") >= F.least(F.lit(min_tokens), F.col("item_tokens")))
-    best = F.max(F.struct("item_id", "n_tokens", coverage, "n_changed_slots"))
+    if rules.window < 2 or rules.max_sharing < 1:
+        raise ValueError("a window has at least two tokens, and max_sharing is at least 1")
+    index = BenchmarkIndex.build(benchmark, rules.window, rules.min_tokens, rules.max_sharing)
+    widths = {width for (width,) in index.windows.table.select("width").distinct().collect()}
+    hits = index.windows.join(_document_windows(rows.select(*KEY, "text"), widths, rules.window), [*KEY, "doc_start"])
+
+    # A template's items come in only for the documents that hold enough of it.
+    candidates = _alignments(hits).where(_cover_enough(F.flatten("alignments")))
+    filled = _with_item_tokens(index.items.join(candidates, KEY))
+    aligned, slots = F.col("aligned"), F.filter("aligned", lambda token: token["kind"] != NO_SLOT)
+    n_changed = F.size(F.filter(slots, lambda slot: slot["was"] != slot["now"]))
+    n_worded = F.size(F.filter(aligned, lambda token: (token["was"] == token["now"]) & (token["kind"] != NUMBER)))
+    is_worded = (n_changed == 0) | (n_worded >= rules.min_wording * F.size(aligned))
+    consistent = filled.where(is_worded & (_consistency(slots) >= rules.min_consistency))
+
+    totals = F.flatten(F.collect_set(aligned)).alias("covered"), F.max(n_changed).alias("n_changed_slots")
+    spellings = consistent.groupBy(*KEY, "item_id", "spelling", *_TEMPLATE).agg(*totals)
+    enough = spellings.where(_cover_enough(F.col("covered"))).withColumn("n_tokens", _n_places(F.col("covered")))
+    best = F.max(F.struct("item_id", "n_tokens", F.expr("n_tokens / n_sought AS coverage"), "n_changed_slots"))
     return enough.groupBy(*KEY, "item_id").agg(best.alias("match"))
 
 
-def _templates(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens` and its `template`."""
+def _document_windows(texts: DataFrame, widths: set[int], window: int) -> DataFrame:
+    """The `hash`, `doc_start` and `words` of each window that has the width of an item's."""
+    short = sorted(width for width in widths if 2 * width < window)
+    running = windows_of(as_templates(texts), sorted({window, *widths} - set(short)))
+    windows = running.selectExpr(*KEY, "hash", "start AS doc_start", "slice(tokens, start + 1, width) AS words")
+    if not short:
+        return windows
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    whole = windows_of(as_templates(lines.where(count_tokens("text").isin(short))), short).where("width = size(tokens)")
+    return windows.union(whole.select(*KEY, "hash", "line", "tokens"))
 
-    def canonical(token: Column, lower: Column) -> Column:
-        # Most tokens start with a to z, and are spared the patterns.
-        unusual = (token < "a") | (token >= "{")
-        return (
-            F.when(lower.isin(_UNITS), _UNIT)
-            .when(lower.isin(_NUMBER_WORDS) | (unusual & token.rlike(r"^\p{N}")), _NUMBER)
-            .when(unusual & token.rlike(r"^\p{Lu}\p{Ll}") & ~lower.isin(_NOT_NAMES), _NAME)
-            .otherwise(F.xxhash64(lower))
-        )
 
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0)).drop("text")
-    return tokens.withColumn("template", F.zip_with("tokens", F.transform("tokens", F.lower), canonical))
+def _alignments(hits: DataFrame) -> DataFrame:
+    """Per document and template, the tokens that match at each shift: their `place`, `own` flag, and word `now`."""
+    token = "struct(start + i AS place, substr(own, i + 1, 1) = '1' AS own, lower(word) AS now)"
+    tokens = hits.select("*", F.posexplode_outer("words").alias("i", "word"))
+    shift = (F.col("doc_start") - F.col("start")).alias("shift")
+    shifts = tokens.groupBy(*KEY, *_TEMPLATE, shift).agg(F.collect_set(F.expr(token)).alias("aligned"))
+    return shifts.groupBy(*KEY, *_TEMPLATE).agg(F.collect_set(F.sort_array("aligned")).alias("alignments"))
 
 
-def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add the `start`, `width` and `hash` of every window.
+def _with_item_tokens(candidates: DataFrame) -> DataFrame:
+    """A row per alignment, whose tokens also have their slot's `kind` and the word that `was` there in the item."""
+    lists = {"item_words": F.split("item_words", " "), "kinds": F.split("kinds", " ").cast("array<int>")}
+    described = "struct(t.place, t.own, t.now, item_words[t.place] AS was, kinds[t.place] AS kind)"
+    alignments = candidates.withColumns(lists).withColumn("aligned", F.explode("alignments"))
+    return alignments.withColumn("aligned", F.expr(f"transform(aligned, t -> {described})"))
 
-    A window that is mostly slots, such as a row of numbers, would match any other, so its tokens count as they are.
-    """
-    starts = templates.select("*", F.explode_outer(F.sequence(F.lit(0), F.size("template"))).alias("start"))
-    sized = starts.withColumn("width", F.explode(F.lit(list(widths))))
-    window_hash = F.lit(None)
-    for width in widths:
-        members = [F.get("template", F.col("start") + step) for step in range(width)]
-        n_slots = sum(member.isin(_NUMBER, _NAME, _UNIT).cast("int") for member in members)
-        literal = F.xxhash64(F.lower(F.array_join(F.slice("tokens", F.col("start") + 1, width), " ")))
-        of_width = F.when(2 * n_slots > width, literal).otherwise(F.xxhash64(*members))
-        window_hash = F.when(F.col("width") == width, of_width).otherwise(window_hash)
-    # The hash is never null; saying so keeps the join from computing it a second time to test that.
-    return sized.where("start + width <= size(template)").withColumn("hash", F.coalesce(window_hash, F.lit(0)))
-
-
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item in two spellings: as it is, and in lower case, where no word looks like a name.
-
-    `item_words` holds a window's tokens and `kinds` their slot types, or a dash, each joined by spaces.
-    """
-    texts = F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("bigint"), texts).distinct()
-    windows = _windows(_templates(items.withColumn("spelling", F.xxhash64("text"))), range(-(-window // 2), window + 1))
-    kinds = f"transform(slice(template, start + 1, width), x -> IF(x IN ({_NUMBER}, {_NAME}, {_UNIT}), string(x), '-'))"
-    return windows.where(F.col("width") == F.least(F.size("template"), F.lit(window))).selectExpr(
-        "hash",
-        "item_id",
-        "spelling",
-        "start",
-        "width",
-        "size(template) AS item_tokens",
-        "lower(array_join(slice(tokens, start + 1, width), ' ')) AS item_words",
-        f"array_join({kinds}, ' ') AS kinds",
-    )
 
+def _cover_enough(tokens: Column) -> Column:
+    own = F.filter(tokens, lambda token: token["own"])
+    return (_n_places(tokens) >= F.col("min_covered")) & (_n_places(own) >= F.col("min_own"))
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """For each shift between a document and an item: the item's `covered` tokens, and the `fillings` of its slots."""
-    slots = """
-        filter(
-            transform(split(kinds, ' '), (kind, i) -> IF(kind = '-', NULL, struct(
-                start + i AS place, int(kind) AS kind, split_part(item_words, ' ', i + 1) AS was, lower(words[i]) AS now
-            ))),
-            slot -> slot IS NOT NULL
-        )
-    """
-    filled = hits.withColumn("slot", F.explode_outer(F.expr(slots)))
-    shift = (F.col("doc_start") - F.col("start")).alias("shift")
-    return filled.groupBy(*KEY, "item_id", "spelling", "item_tokens", shift).agg(
-        F.expr("array_sort(array_distinct(flatten(collect_set(sequence(start, start + width - 1)))))").alias("covered"),
-        F.collect_set("slot").alias("fillings"),
-    )
+
+def _n_places(tokens: Column) -> Column:
+    return F.size(F.array_distinct(tokens["place"]))
 
 
-def _consistency(fillings: Column) -> Column:
+def _consistency(slots: Column) -> Column:
     """The share of slots left after one is taken off for each second filling of a value, and each merged name."""
 
-    def n_different(slots: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(slots, lambda slot: F.concat_ws(" ", *(slot[f] for f in fields)))))
+    def n_different(chosen: Column, *fields: str) -> Column:
+        return F.size(F.array_distinct(F.transform(chosen, lambda slot: F.concat_ws(" ", *(slot[f] for f in fields)))))
 
-    names = F.filter(fillings, lambda slot: slot["kind"] == _NAME)
-    split_values = n_different(fillings, "was", "now") - n_different(fillings, "was")
+    names = F.filter(slots, lambda slot: slot["kind"] == NAME)
+    split_values = n_different(slots, "was", "now") - n_different(slots, "was")
     merged_names = n_different(names, "was", "now") - n_different(names, "now")
-    return 1 - (split_values + merged_names) / F.greatest(F.size(fillings), F.lit(1))
+    return 1 - (split_values + merged_names) / F.greatest(F.size(slots), F.lit(1))
