@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from tests.llm.support import bag, frame, odd_documents, prose, with_clashing_columns
 from tickertone.llm import queries
@@ -48,6 +49,33 @@ def test_every_part_of_a_very_long_text_counts(spark, report, corpus, quality_la
     assert {row.doc_id: round(row.score, 2) for row in scores.collect()} == {1: 1, 2: 1, 3: 0, 4: 0}
 
 
+def test_texts_beyond_the_byte_bound_leave_the_scores_level_and_as_plain_zstandard_gives_them(
+    spark, report, corpus, quality_labels
+):
+    held_out = {row.doc_id: row.score for row in report if row.held_out and row.doc_id in quality_labels}
+    huge = [(-n, f"{prose(n, 20_000)} " * 15) for n in range(1, 5)]
+    seen = [(n, label) for n, label in quality_labels.items() if n not in held_out] + [(n, 1) for n, _ in huge]
+    model = CompressionClassifier.fit(frame(spark, corpus + huge), label_frame(spark, seen), max_text_bytes=1 << 20)
+    assert len(model.good_dictionary) == 64 << 10 and len(model.bad_dictionary) > 8 << 10
+
+    def size(content: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(content[at : at + 4096])) for at in range(0, len(content), 4096))
+
+    texts = {doc_id: text.encode() for doc_id, text in corpus if doc_id in held_out}
+    rows = [row for row in model.score(frame(spark, corpus)).collect() if row.doc_id in held_out]
+    for doc_id, margin, score in rows:
+        content, damped = texts[doc_id], len(texts[doc_id]) + 64
+        gain = size(content, model.bad_dictionary) - size(content, model.good_dictionary)
+        log_odds = np.dot(model.weights, np.kron([1, (64 / damped) ** 0.5], [1, margin]))
+        assert (margin, score) == pytest.approx((gain / damped**0.5, 1 / (1 + np.exp(-log_odds))))
+    before, after = (
+        np.mean([(score >= 0.5) == quality_labels[doc_id] for doc_id, score in scores.items()])
+        for scores in (held_out, {row.doc_id: row.score for row in rows})
+    )
+    assert after >= before - 0.02
+
+
 def test_odd_documents_and_labels(spark):
     # The bad texts are made up for the test.
     good = [(n, f"the meeting of the committee took place in {prose(n, 2)} on the following day") for n in range(40)]

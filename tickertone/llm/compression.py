@@ -6,6 +6,7 @@ chance grow. Platt scaling turns the margin into a probability, by a curve that
 may well suit neither dictionary, but a long good one gains under its own in piece after piece.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import BatchFunction, map_texts
@@ -53,13 +54,15 @@ class CompressionClassifier:
         labels: DataFrame,
         max_documents: int = 30_000,
         max_text_bytes: int = 8 << 20,
+        max_bytes_per_text: int = 32 << 10,
         dictionary_bytes: int = 64 << 10,
         level: int = 3,
     ) -> "CompressionClassifier":
         """Fit to the documents that `labels` (`doc_id`, `label`) marks as 1 for good or 0 for bad.
 
-        At most `max_documents` labelled ids are drawn, by hash. About half of their texts, up to `max_text_bytes`
-        of each class, build the dictionaries. The others calibrate the score, because a dictionary flatters the
+        At most `max_documents` labelled ids are drawn, by hash. About half of their texts build the dictionaries.
+        Those of a class share `max_text_bytes` evenly, with `max_bytes_per_text` at most for one; a text longer than
+        its share gives pieces from all over it. The others calibrate the score, because a dictionary flatters the
         texts that it was built from; copies of a text stay on one side.
 
         Null ids, other labels and ids with both labels are left out, and of several texts under one id the first
@@ -67,13 +70,7 @@ class CompressionClassifier:
         """
         sample = checkpointed(_draw(docs, labels, max_documents))
         builds = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-        running = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-        sizes = sample.where(builds).select("doc_id", "label", F.octet_length("text").alias("n_bytes"))
-        within = sizes.withColumn("total", F.sum("n_bytes").over(running)).where(F.col("total") <= max_text_bytes)
-        chosen = sample.join(F.broadcast(within), "doc_id", "semi")
-        texts = sorted(set(chosen.select(F.xxhash64("text"), "label", "text").collect()))
-
-        bad, good = ("\n".join(text for _, label, text in texts if label == wanted).encode() for wanted in (0, 1))
+        bad, good = _training_bytes(sample.where(builds), max_text_bytes, max_bytes_per_text)
         model = cls(_train(good, dictionary_bytes, level), _train(bad, dictionary_bytes, level), level)
         held_back = model._measured(sample.where(~builds)).select(*_curve_inputs(), "label")
         return replace(model, weights=_platt_scale(sorted(held_back.collect())))
@@ -129,6 +126,27 @@ def _draw(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     return rows.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def _training_bytes(sample: DataFrame, max_per_class: int, max_per_text: int) -> list[bytes]:
+    """What the dictionaries of label 0 and of label 1 are built from. Every text has a part in it."""
+    texts = sample.selectExpr("label", "binary(text) AS content", "bigint(octet_length(text)) AS n_bytes").distinct()
+    labels, sizes = np.array(texts.select("label", "n_bytes").collect(), np.int64).reshape(-1, 2).T
+    shares = [_even_share(sizes[labels == label], max_per_class, max_per_text) for label in (0, 1)]
+    share = F.least("n_bytes", F.get(F.lit(shares), "label"))
+    n_pieces = F.when(share < F.col("n_bytes"), F.greatest(F.ceil(share / _SAMPLE_BYTES), F.lit(1))).otherwise(1)
+    # Each piece is the middle of its equal part of the text.
+    piece = "substr(content, int((i * n_bytes + (n_bytes - share) DIV 2) DIV n_pieces) + 1, int(share DIV n_pieces))"
+    excerpts = texts.withColumns({"share": share, "n_pieces": n_pieces}).selectExpr(
+        "xxhash64(content)", "label", f"transform(sequence(0, n_pieces - 1), i -> {piece})"
+    )
+    rows = sorted(excerpts.collect())
+    return [b"\n".join(b"".join(pieces) for _, label, pieces in rows if label == wanted) for wanted in (0, 1)]
+
+
+def _even_share(sizes: np.ndarray, max_total: int, max_share: int) -> int:
+    """The most bytes that each text may give, so that all together give no more than the total."""
+    return bisect_right(range(1, max_share + 1), max_total, key=lambda share: np.minimum(sizes, share).sum())
+
+
 def _train(content: bytes, max_bytes: int, level: int) -> bytes:
     """A dictionary for texts like `content`. Too little content to choose from serves as a dictionary as it is."""
     samples = [content[start : start + _SAMPLE_BYTES] for start in range(0, len(content), _SAMPLE_BYTES)]
