@@ -14,26 +14,36 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_TOKEN = re.compile(r"[A-Za-z0-9]++(?:[._@+/:-][A-Za-z0-9]++)*+")
+# A candidate is an account number in blocks of four, digits in groups, or any other token, perhaps after an at sign.
+_ENDS = r"(?![._@+/:-]?[A-Za-z0-9])"
+_BLOCKS = rf"[A-Z]{{2}}[0-9]{{2}}(?: [A-Z0-9]{{4}}{_ENDS}){{2,}}+(?: [A-Z]{{0,2}}[0-9][A-Z0-9]{{0,2}}{_ENDS})?"
+_GROUP = rf"(?:\([0-9]++\)(?=[ -]?[0-9])|[0-9]++(?:[.-][0-9]++)*+{_ENDS})"
+_TOKEN = r"@?[A-Za-z0-9_]++(?:[.@+/:-][A-Za-z0-9_]++)*+"
+_CANDIDATE = re.compile(rf"{_BLOCKS}|\+?{_GROUP}(?:[ -]?{_GROUP})*+|{_TOKEN}")
+
+_YEAR, _DAY = r"(?:19|20)[0-9]{2}", r"(?:[0-2]?[0-9]|3[01])"
+_DATE = rf"{_YEAR}[./-]{_DAY}[./-]{_DAY}|{_DAY}[./-]{_DAY}[./-]{_YEAR}"
+_TIME = r"[0-2]?[0-9](?::[0-5][0-9]){1,2}(?:[ap]m|Z)?"
+_DATE_OR_TIME = re.compile(rf"(?:{_DATE})(?:T{_TIME})?|{_TIME}")
+
 _DIGIT = re.compile(r"[0-9]")
-_DIGIT_OR_AT = re.compile(r"[0-9@]")
+_NOT_IN_WORDS = re.compile(r"[0-9@_]")
 _WORD = re.compile(r"[^\W\d_]+")
 
-_MIN_CANDIDATE_LENGTH = 6
-_MIN_CANDIDATE_DIGITS = 4
 _CONTEXT_CHARACTERS = 64
 
 Span = tuple[int, int, str | None]
 
 
-def find_mentions(text: str) -> list[Span]:
+def find_mentions(text: str, min_length: int = 1) -> list[Span]:
     """The start, end and kind of each match of a known form, then of each other candidate, whose kind is None."""
-    if not _DIGIT_OR_AT.search(text):
+    if not _NOT_IN_WORDS.search(text):
         return []
     known = sorted(_known_forms(text))
     starts = [start for start, _, _ in known]
     reached = [0, *accumulate((end for _, end, _ in known), max)]
-    candidates = (match.span() for match in _TOKEN.finditer(text) if _could_identify(match[0]))
+    matches = _CANDIDATE.finditer(_as_letters(text, known))
+    candidates = (match.span() for match in matches if len(match[0]) >= min_length and _could_identify(match[0]))
     return known + [(start, end, None) for start, end in candidates if reached[bisect_left(starts, end)] <= start]
 
 
@@ -72,5 +82,14 @@ def _is_phone(value: str) -> bool:
     return 10 <= len(_DIGIT.findall(value)) <= 15
 
 
-def _could_identify(token: str) -> bool:
-    return len(token) >= _MIN_CANDIDATE_LENGTH and ("@" in token or len(_DIGIT.findall(token)) >= _MIN_CANDIDATE_DIGITS)
+def _as_letters(text: str, spans: list[Span]) -> str:
+    """The text with letters over the sorted spans, so that digits next to one do not form a group with its own."""
+    pieces, done = [], 0
+    for start, end, _ in spans:
+        pieces += [text[done:start], "x" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join(pieces) + text[done:]
+
+
+def _could_identify(value: str) -> bool:
+    return bool(_NOT_IN_WORDS.search(value.strip("_"))) and not _DATE_OR_TIME.fullmatch(value)

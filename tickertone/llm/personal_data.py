@@ -5,6 +5,8 @@ patterns and identifier-like values form a graph over the whole corpus. A patter
 are known to be personal; its other values then become known, and may earn further patterns trust in turn.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ class PersonalData:
     of its distinct values over their number plus one. It is trusted from `min_confidence` on, if at least
     `min_support` of its values are known. The bootstrap ends after `max_iterations`, or when one finds nothing new.
 
+    What can be discovered is any token with a digit, an at sign or an inner underscore, and any number written in
+    groups, but no date or time of day. It must have `min_length` characters, since a discovered value is marked
+    throughout the corpus, and a short number means something else nearly everywhere.
+
     For review, `values` then holds each known `value` with its `confidence`, and `patterns` each trusted `pattern`
     with its `confidence` and `support`.
 
@@ -52,11 +58,12 @@ class PersonalData:
         min_confidence: float = 0.7,
         min_support: int = 3,
         max_iterations: int = 3,
+        min_length: int = 5,
     ):
         if max_iterations < 1:
             raise ValueError("the bootstrap needs at least one iteration")
         self._rows = keyed(docs)
-        mentions = map_texts(F.col("text"), lambda: _mentions, _MENTIONS)
+        mentions = map_texts(F.col("text"), lambda: partial(_mentions, min_length), _MENTIONS)
         self._scanned = checkpointed(self._rows.select("doc_id", *KEY, mentions.alias("mentions")))
         self._mentions = self._scanned.select(*KEY, F.inline("mentions"))
 
@@ -106,9 +113,12 @@ class PersonalData:
         return self._scanned.join(discovered, KEY, "left").select("doc_id", *KEY, spans.alias("spans"))
 
 
-def _mentions(texts: pa.Array) -> pa.Array:
+def _mentions(min_length: int, texts: pa.Array) -> pa.Array:
     found = [
-        [(*span, text[span[0] : span[1]], context_patterns(text, *span[:2])) for span in find_mentions(text)]
+        [
+            (start, end, kind, text[start:end], context_patterns(text, start, end))
+            for start, end, kind in find_mentions(text, min_length)
+        ]
         for text in texts.to_pylist()
     ]
     return pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
