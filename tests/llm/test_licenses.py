@@ -1,10 +1,12 @@
+import re
 from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import bag, frame, odd_documents, prose
+from tests.llm import brute_force
+from tests.llm.support import bag, edited, frame, odd_documents, prose
 from tickertone.llm import queries
 from tickertone.llm.license_templates import TEMPLATES, Template
 from tickertone.llm.licenses import scan_licenses
@@ -20,6 +22,7 @@ def test_alignments_pair_equal_words_in_order(text, template):
     assert all(text[one] == template[other] for one, other in pairs)
     assert all(first[0] < second[0] and first[1] < second[1] for first, second in pairwise(pairs))
     assert len(align(text, text)) == len(text)
+    assert len(pairs) == brute_force.patience_length(text, template)
 
 
 @settings(deadline=None)
@@ -55,6 +58,42 @@ def test_odd_rows_reworded_repeated_and_scattered_notices(spark):
     assert bag(scan_licenses(frame(spark, rows))) == bag(expected)
 
 
+def test_notices_as_they_stand_in_files_and_unknown_relatives(spark):
+    header = """/* This library is free software; you can redistribute it and/or
+        * modify it under the terms of the {} Public
+        * License as published by the Free Software Foundation; either
+        * version {} of the License, or (at your option) any later version. */"""
+    commons = "This work is licensed under the Creative Commons Attribution-{} License. To view a copy, visit"
+    cases = {
+        header.format("GNU Lesser General", "2.1"): ["LGPL-2.1"],
+        header.format("GNU Library General", "2"): ["LGPL-2.0"],
+        header.format("GNU General", "2.0"): ["GPL-2.0"],
+        "GNU Free Documentation License\n   Version 1.3, 3 November 2008\n\n Copyright (C) 2000": ["GFDL-1.3"],
+        "// SPDX-License-Identifier: Apache-2.0\npackage main": ["Apache-2.0"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "<!-- SPDX-License-Identifier: MIT-0 -->": ["MIT-0"],
+        commons.format("NonCommercial 3.0 Unported"): ["CC-BY-NC-3.0"],
+        commons.format("NonCommercial-NoDerivs 3.0 United States"): ["CC-BY-NC-ND-3.0"],
+    }
+    # No template has these, and most of them are made up for the test.
+    relatives = [header.format(*name) for name in [("GNU Lesser General", "2"), ("Lesser GNU General", "3")]]
+    relatives += [header.format(*name) for name in [("GNU Hobby General", "3"), ("GNU General", "2.5")]]
+    relatives += [commons.format("NoRobots 4.0 International"), "Licensed under CC BY-XY 4.0."]
+    relatives += ["SPDX-License-Identifier: BSD-3-Clause-Clear", "Licensed under the Apache License, Version 1.1."]
+    cases |= dict.fromkeys(relatives, [])
+    found = scan_licenses(frame(spark, list(enumerate(cases)))).select("doc_id", "notices.license")
+    assert {list(cases)[n]: licenses for n, licenses in found.collect()} == cases
+
+
+def test_coverage_of_edited_notices_is_that_of_a_plain_alignment(spark):
+    words = re.findall("[a-z]+", max((each.text for each in TEMPLATES), key=len).lower())
+    texts = [edited(" ".join(words), seed, seed % 24) for seed in range(72)]
+    found = scan_licenses(frame(spark, list(enumerate(texts))), [Template("long", "", " ".join(words))])
+    shares = [brute_force.patience_length(text.split(), words) / len(words) for text in texts]
+    expected = [(n, [share] if share >= 0.75 else []) for n, share in enumerate(shares)]
+    assert bag(found.select("doc_id", "notices.coverage")) == bag(expected)
+
+
 def test_own_templates_ties_and_no_documents(spark):
     own = [Template("B", "", "for members only"), Template("A", "members", "For members only.")]
     assert bag(scan_licenses(frame(spark, [(1, "for members only")]), own)) == bag([(1, [(0, 16, "A", 1.0)])])

@@ -4,20 +4,34 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. A match must align all `keywords`, which set it apart from similar wordings."""
+    """One wording of a licence.
+
+    A match must align all `keywords`, which set it apart from similar wordings, with nothing between those that are
+    neighbours in the text. If the text `is_identifier`, it must not go on with a hyphen.
+    """
 
     license: str
     keywords: str
     text: str
+    is_identifier: bool = False
+
 
+# Words that make a notice one of another licence, wherever they are put in.
+QUALIFIERS = frozenset("lesser affero nc nd sa noncommercial noderivatives noderivs sharealike".split())
 
+# The identifier, name, version and date of the GNU public licences, and the last two of the documentation licence.
 _GNU = [
-    ("GPL", "General", 2),
-    ("GPL", "General", 3),
-    ("LGPL", "Lesser General", 3),
-    ("AGPL", "Affero General", 3),
+    ("GPL-1.0", "General", "1", "February 1989"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
 ]
+_GNU_DOCUMENTATION = [("1.1", "March 2000"), ("1.2", "November 2002"), ("1.3", "3 November 2008")]
 
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -27,7 +41,13 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+
+def _spelled_out(short: str, version: str) -> str:
+    spelled = _CREATIVE_COMMONS[short]
+    return spelled if version == "4.0" else spelled.replace("NoDerivatives", "NoDerivs")
+
+
+_NOTICES = (
     Template("MIT", "MIT license", "Released under the MIT License."),
     Template(
         "MIT",
@@ -38,6 +58,7 @@ TEMPLATES = (
         to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
     Template("Apache-2.0", "Apache 2", "Licensed under the Apache License, Version 2.0."),
+    Template("Apache-2.0", "Apache 2", "Apache License, Version 2.0, January 2004"),
     Template(
         "BSD",
         "redistribution binary",
@@ -53,12 +74,21 @@ TEMPLATES = (
     Template(
         "MPL-2.0", "Mozilla 2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
+    Template(
+        "MPL-1.1", "Mozilla 1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"
+    ),
     Template("Unlicense", "unencumbered", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "CC0", "This work is marked with CC0 1.0 Universal."),
+    Template("CC0-1.0", "CC0", "Creative Commons Legal Code: CC0 1.0 Universal"),
     Template("All-Rights-Reserved", "rights reserved", "All rights reserved."),
+    # The date tells the title of a licence's text from a mention of it in another.
+    *(
+        Template(identifier, f"GNU {name} {version} {date}", f"GNU {name} Public License, Version {version}, {date}")
+        for identifier, name, version, date in _GNU
+    ),
     *(
-        Template(f"{short}-{version}.0", f"GNU {name} {version}", wording)
-        for short, name, version in _GNU
+        Template(identifier, f"GNU {name} Public {version}", wording)
+        for identifier, name, version, _ in _GNU
         for wording in (
             f"This work is licensed under the GNU {name} Public License, version {version}.",
             f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
@@ -67,11 +97,30 @@ TEMPLATES = (
         )
     ),
     *(
-        Template(f"CC-{short}-4.0", f"{name} 4", wording.format(name))
-        for short, spelled in _CREATIVE_COMMONS.items()
+        Template(f"GFDL-{version}", f"GNU Documentation {version}", wording)
+        for version, date in _GNU_DOCUMENTATION
+        for wording in (
+            f"GNU Free Documentation License, Version {version}, {date}",
+            f"""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+            Documentation License, Version {version} or any later version published by the Free Software Foundation""",
+        )
+    ),
+    *(
+        Template(f"CC-{short}-{version}", f"{name} {version}", wording.format(f"{name} {version}", scope))
+        for short in _CREATIVE_COMMONS
+        for version, scope in _CREATIVE_COMMONS_VERSIONS.items()
         for name, wording in (
-            (f"CC {short}", "Licensed under {} 4.0."),
-            (f"Commons {spelled}", "This work is licensed under a Creative {} 4.0 International License."),
+            (f"CC {short}", "Licensed under {}."),
+            (f"Commons {_spelled_out(short, version)}", "This work is licensed under a Creative {} {} License."),
         )
     ),
 )
+
+# Licences without an identifier of the name that they have here, and identifiers without a notice here.
+_IDENTIFIERS = {notice.license for notice in _NOTICES} - {"BSD", "All-Rights-Reserved"}
+_IDENTIFIERS |= {"0BSD", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "EPL-2.0", "MIT-0", "Zlib"}
+
+TEMPLATES = _NOTICES + tuple(
+    Template(name, f"SPDX Identifier {name}", f"SPDX-License-Identifier: {name}", is_identifier=True)
+    for name in sorted(_IDENTIFIERS)
+)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import map_texts
 from tickertone.llm.documents import keyed
-from tickertone.llm.license_templates import TEMPLATES, Template
-from tickertone.llm.patience import align
+from tickertone.llm.license_templates import QUALIFIERS, TEMPLATES, Template
+from tickertone.llm.patience import Pair, align
 
-_WORD = re.compile(r"[^\W_]+")
+# A version number is one word.
+_WORD = re.compile(r"[^\W_]+(?:(?<=[0-9])(?:\.[0-9]+)+)?")
+
+# What makes an identifier that of another licence, unlike the two endings that only say which versions may be used.
+_LONGER_IDENTIFIER = re.compile(r"-(?!only\b|or-later\b)\w")
 
 # A notice may be this many times as long as its template, so words scattered over a long text add up to nothing.
 _MAX_STRETCH = 1.5
@@ -33,13 +38,14 @@ class _Match(NamedTuple):
     first: int
     last: int
     coverage: float
+    is_identifier: bool
 
 
 class _Matcher:
     """Finds one template in lists of words."""
 
     def __init__(self, template: Template, min_coverage: float):
-        self.license = template.license
+        self.license, self.is_identifier = template.license, template.is_identifier
         self.words = _words(template.text)
         self.counts = Counter(self.words)
         self.keywords = set(_words(template.keywords))
@@ -56,10 +62,21 @@ class _Matcher:
         reach = math.ceil(_MAX_STRETCH * len(self.words))
         for start in self._promising_starts(words, reach):
             pairs = align(words[start : start + reach], self.words)
-            if len(pairs) >= self.needed and self.keywords <= {self.words[place] for _, place in pairs}:
+            if len(pairs) >= self.needed and self._names_this_license(words[start : start + reach], pairs):
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 missing, put_in = len(self.words) - len(pairs), last + 1 - first - len(pairs)
-                yield _Match(missing + put_in - len(pairs), self.license, first, last, len(pairs) / len(self.words))
+                cost, coverage = missing + put_in - len(pairs), len(pairs) / len(self.words)
+                yield _Match(cost, self.license, first, last, coverage, self.is_identifier)
+
+    def _names_this_license(self, words: list[str], pairs: list[Pair]) -> bool:
+        """Whether all keywords are aligned, and nothing that was put in turns the name into a relative's."""
+        for (before, in_template), (after, next_in_template) in pairwise(pairs):
+            gap = words[before + 1 : after]
+            splits_name = self.keywords.issuperset(self.words[in_template : next_in_template + 1])
+            versions = (word for previous, word in pairwise(words[before:after]) if previous in ("version", "v"))
+            if gap and (splits_name or not QUALIFIERS.isdisjoint(gap) or any(word[0].isdigit() for word in versions)):
+                return False
+        return self.keywords <= {self.words[place] for _, place in pairs}
 
     def _promising_starts(self, words: list[str], reach: int) -> Iterator[int]:
         """Where the next `reach` words hold enough of the template's, in any order."""
@@ -81,7 +98,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     Coverage is the share of a template's words that patience alignment finds in order and close together, anywhere
     in the text and regardless of case and punctuation. Of overlapping notices the closest fit stays, and on a tie
-    the licence that sorts first.
+    the licence that sorts first. A notice with another version, or with a further word in the licence's name, is not
+    taken for its relative; without a template of its own it is not reported.
 
     Null and empty texts have no notices. Each row is scanned on its own, repeated or not, with or without an id.
     Other columns are ignored; no documents give no rows.
@@ -107,6 +125,8 @@ def _best_notices(text: str, matches: set[_Match]) -> list[tuple[int, int, str,
     spans = [word.span() for word in _WORD.finditer(text)]
     notices, taken = [], set()
     for match in sorted(matches):
+        if match.is_identifier and _LONGER_IDENTIFIER.match(text, spans[match.last][1]):
+            continue
         if taken.isdisjoint(places := range(match.first, match.last + 1)):
             taken.update(places)
             notices.append((spans[match.first][0], spans[match.last][1], match.license, match.coverage))
@@ -114,4 +134,4 @@ def _best_notices(text: str, matches: set[_Match]) -> list[tuple[int, int, str,
 
 
 def _words(text: str) -> list[str]:
-    return list(map(str.lower, _WORD.findall(text)))
+    return [word.lower().removesuffix(".0") for word in _WORD.findall(text)]
