@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -39,6 +40,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert (decoded[0], decoded[1]) == (sha256(prose(0, 80) + footer), sha256(prose(1, 80)))
 
 
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [("line_dedup", [None]), ("jaccard_join", [None, None, 906, 907]), ("decontamination", []), ("byte_bpe", [])],
+)
+def test_each_later_stage_takes_odd_rows_alone(spark, tmp_path, name, lost):
+    docs = write_tables(spark, tmp_path, odd_documents())
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect()
+    assert bag(row.doc_id for row in kept) + bag(lost) == bag(doc_id for doc_id, _ in odd_documents())
+
+
 def test_a_run_without_documents_gives_no_rows(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
