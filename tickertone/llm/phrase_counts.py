@@ -2,7 +2,7 @@
 
 Nearly all of a shard's phrases are rare everywhere, and spelling them out would shuffle many times the corpus. So
 shards enumerate them twice. First they add their counts to hashed cells, at four bytes a phrase, and learn which of
-their cells are full enough. Then they spell out the phrases of those cells, whose counts are summed as rows.
+their cells are full enough. Then they spell out the phrases of those cells, and each bucket sums its own.
 Phrases that share a cell can only fill it more, and so none is lost.
 """
 
@@ -45,6 +45,7 @@ _SHARDS_PER_TASK = 4
 _SHARDS = "shard bigint, lang string, vocabulary binary, before binary, after binary"
 _ENTRIES = "bucket bigint, shard bigint, entries binary"
 _FULL_CELLS = "shard bigint, bucket bigint, cells binary"
+_SPELLED = "bucket bigint, lang string, phrases string, counts binary"
 _COUNTS = "lang string, phrase string, count bigint"
 
 
@@ -73,8 +74,9 @@ def count_phrases(docs: DataFrame, max_words: int = 4, min_count: int = 30, shar
     buckets = entries.repartition(n_buckets, "bucket").groupBy("bucket")
     full = buckets.applyInArrow(lambda packs: _full_cells(packs, min_count), _FULL_CELLS)
     paired = shards.groupBy("shard").cogroup(full.groupBy("shard"))
-    found = paired.applyInArrow(lambda shard, cells: _spell_out(shard, cells, **options), _COUNTS)
-    return found.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    found = paired.applyInArrow(lambda shard, cells: _spell_out(shard, cells, **options), _SPELLED)
+    by_language = found.repartition(n_buckets, "bucket").groupBy("bucket", "lang")
+    return by_language.applyInArrow(lambda packs: _frequent(packs, min_count), _COUNTS)
 
 
 def _index(max_words: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,19 +159,34 @@ def _full_cells(packs: pa.Table, min_count: int) -> pa.Table:
 
 
 def _spell_out(shards: pa.Table, replies: pa.Table, max_words: int, n_buckets: int) -> pa.Table:
-    """One shard's number of words, and its counts of the phrases in full cells."""
+    """One shard's number of words, and its counts of the phrases in full cells, in a row per bucket."""
     (shard,) = shards.to_pylist()
     cells, bounds = unpack(replies["cells"], np.uint32)
     full = pa.array(np.repeat(replies["bucket"].to_numpy(), np.diff(bounds)) << _CELL_BITS | cells, pa.int64())
     words, levels = _enumerate(shard, max_words, n_buckets)
-    vocabulary, so_far, phrases, counts = pa.array(words, pa.string()), [], [], []
+    vocabulary, so_far, parts = pa.array(words, pa.string()), [], []
     for level, level_cells in levels:
         so_far.append(level)
         chosen = np.flatnonzero(pc.is_in(level_cells, full).to_numpy(zero_copy_only=False))
-        phrases.append(pc.binary_join_element_wise(*map(vocabulary.take, _words_of(so_far, chosen)), " "))
-        counts.append(level.counts[chosen])
-    phrase, count = pa.concat_arrays([*phrases, pa.array([""])]), np.hstack([*counts, so_far[0].counts.sum()])
-    return pa.table({"lang": pa.repeat(shard["lang"], len(count)), "phrase": phrase, "count": count})
+        spelled = pc.binary_join_element_wise(*map(vocabulary.take, _words_of(so_far, chosen)), " ")
+        parts.append((spelled, level.counts[chosen], level_cells[chosen] >> _CELL_BITS))
+    phrases, counts, buckets = zip(*parts, (pa.array([""]), so_far[0].counts.sum(), 0))
+
+    order = np.argsort(buckets := np.hstack(buckets), kind="stable")
+    bounds = run_bounds(buckets[order])
+    lines = pc.binary_join(pa.ListArray.from_arrays(bounds, pa.concat_arrays(phrases).take(order)), "\n")
+    columns = {"bucket": buckets[order[bounds[:-1]]], "lang": pa.repeat(shard["lang"], len(lines)), "phrases": lines}
+    return pa.table({**columns, "counts": pack(np.hstack(counts)[order].astype(np.uint32), bounds)})
+
+
+def _frequent(packs: pa.Table, min_count: int) -> pa.Table:
+    """Add up the shards' counts of the phrases of one bucket and language."""
+    phrases = pc.list_flatten(pc.split_pattern(packs["phrases"], "\n")).combine_chunks().dictionary_encode()
+    totals = np.zeros(len(phrases.dictionary), np.int64)
+    np.add.at(totals, phrases.indices.to_numpy(), unpack(packs["counts"], np.uint32)[0].astype(np.int64))
+    frequent = np.flatnonzero(totals >= min_count)
+    lang = pa.repeat(packs["lang"][0], len(frequent))
+    return pa.table({"lang": lang, "phrase": phrases.dictionary.take(frequent), "count": totals[frequent]})
 
 
 def _words_of(levels: list[Phrases], chosen: np.ndarray) -> list[np.ndarray]:
