@@ -64,6 +64,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_round(rows: DataFrame) -> DataFrame:
+    """Checkpoint the state of a long loop, and forget its estimated size.
+
+    A checkpoint keeps Spark's estimate, which for a join is the product of its sides'. If a round uses its state twice,
+    the digits of that number double each time, and after some twenty rounds planning takes minutes.
+    """
+    spark, stored = rows.sparkSession, checkpointed(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def checkpointed_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Checkpoint rows partitioned and sorted by `key`, so that repeated joins on it leave them in place."""
     # A checkpoint remembers its layout only if its plan was fixed before it ran.
