@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 _MAX_STRETCHES = 4096
 _MAX_RANGES = 16
 
+# Planning a long list does not pay for a table of few pages, so a small table gets a stretch per so many bytes.
+_TABLE_BYTES_PER_STRETCH = 16 << 10
+_MIN_STRETCHES = 128
+
 _IDS_PER_TASK = 2_000_000
 
 
@@ -43,7 +47,9 @@ def lookup_layout(column: str) -> dict[str, str | bool]:
 
 def around_ids(stored: DataFrame, rows: DataFrame, column: str, n_rows: int) -> DataFrame:
     """The rows of `stored` whose text `column` has a value that occurs in about `n_rows` `rows`, and perhaps more."""
-    stretches = _stretches(rows, column, n_rows)
+    table_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_stretches = min(_MIN_STRETCHES + table_bytes // _TABLE_BYTES_PER_STRETCH, _MAX_STRETCHES)
+    stretches = _stretches(rows, column, n_rows, n_stretches)
     runs = _united([stretch for stretch in stretches if stretch.low < stretch.high])
     strays = [stretch for stretch in stretches if not any(run.low <= stretch.low <= run.high for run in runs)]
     in_runs = stored.where(_within(column, runs))
@@ -54,8 +60,8 @@ def around_ids(stored: DataFrame, rows: DataFrame, column: str, n_rows: int) ->
     return in_runs.union(stored.where(f"{column} IN ({listed}) AND {_within(column, _united(strays))}"))
 
 
-def _stretches(rows: DataFrame, column: str, n_rows: int) -> list[_Stretch]:
-    """A bounded number of sorted, disjoint stretches that hold all ids. Each task looks for gaps in its own range."""
+def _stretches(rows: DataFrame, column: str, n_rows: int, n_stretches: int) -> list[_Stretch]:
+    """About so many sorted, disjoint stretches that hold all ids. Each task looks for gaps in its own range."""
     n_tasks = math.ceil((n_rows + 1) / _IDS_PER_TASK)
     ids = rows.select(F.col(column).alias("id")).dropna().repartitionByRange(n_tasks, "id")
     order = Window.partitionBy("task").orderBy("id")
@@ -64,7 +70,7 @@ def _stretches(rows: DataFrame, column: str, n_rows: int) -> list[_Stretch]:
     )
     is_outer, width = F.isnull("previous") | F.isnull("next"), F.abs(_position("id") - _position("previous"))
     gaps = neighbours.where(is_outer | (F.col("previous") < F.col("id"))).orderBy(is_outer.desc(), width.desc())
-    widest = gaps.limit(_MAX_STRETCHES + 2 * n_tasks).selectExpr("binary(previous) AS low", "binary(id) AS high")
+    widest = gaps.limit(n_stretches + 2 * n_tasks).selectExpr("binary(previous) AS low", "binary(id) AS high")
     found = list(zip(*widest.toArrow().to_pydict().values()))
     if not found:
         return []
