@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.jobs.scoring import inserted_posts
+from tickertone.jobs.scoring import import_history, inserted_posts
 from tickertone.operators.joins import Watchlist
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.segmentation import Segmenter, count_words
@@ -32,8 +32,9 @@ def stream_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that were scored into the results store as they arrived, because it lacked them."""
-    tables = ParquetTables(spark, data_dir)
-    workspace = Workspace.fresh(spark, tables["scored_posts"])
+    tables, workspace = ParquetTables(spark, data_dir), Workspace.fresh(spark)
+    # Copied once into the store's own layout, so that no batch has to read all of it.
+    import_history(tables["scored_posts"], workspace)
     posts = Feed(tables["posts"], ["seq"])
     replay([posts], [score_posts(posts.stream, Scorer(tables["saved_model"]), workspace)])
     return inserted_posts(workspace).select("stock_id", "post_id", "seq", "created_time", "title", "polarity")
