@@ -1,5 +1,6 @@
 """Inputs that are kept as CSV and text files, and the entry point on top of them. All content is made up."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -164,7 +165,7 @@ def test_command_line_ingests_trains_and_predicts(spark, awkward, tmp_path, caps
         main([*arguments, *folders])
     capsys.readouterr()
     main(["predict", "--sentence", "大涨涨停", *folders])
-    assert "大涨涨停|1|" in capsys.readouterr().out.replace(" ", "")
+    assert re.search(r"大涨涨停\|0\.\d+\|1\|", capsys.readouterr().out.replace(" ", ""))
 
 
 def test_stream_mode_takes_only_what_is_new(spark, tmp_path):
