@@ -75,7 +75,7 @@ def test_bloom_filters_deny_old_ids_that_were_never_stored(spark, scorer, tmp_pa
 
 def test_skipping_loses_no_id_of_any_form(spark, tmp_path, monkeypatch):
     draw = random.Random(1)
-    ids = sorted({"".join(draw.choices("0019a'\\ ${}涨😀￿", k=draw.randint(0, 5))) for _ in range(3000)})
+    ids = sorted({"".join(draw.choices("0019a'\\ ${}涨😀\uffff", k=draw.randint(0, 5))) for _ in range(3000)})
     stored = spark.createDataFrame(zip(ids), "id string").sortWithinPartitions("id")
     stored.write.options(**skipping.lookup_layout("id")).parquet(folder := str(tmp_path / "ids"))
     monkeypatch.setattr(skipping, "_MAX_STRETCHES", 60)
