@@ -41,7 +41,7 @@ def fetch(day: int, titles: dict[str, str], stock: str = "1") -> tuple:
 
 
 def with_even_ids(spark, folder, n_posts: int) -> Workspace:
-    """A results store in four files, each of which has ids from all over the history."""
+    """A results store that starts from a history in no particular order."""
     columns = "id AS seq", "'1' AS stock_id", f"string({FIRST_ID} + 2 * id) AS post_id", "'t' AS title", "1 AS polarity"
     history = spark.range(n_posts).selectExpr(*columns, "TIMESTAMP_NTZ '2024-01-01' AS created_time")
     import_history(history.repartition(4, "seq"), workspace := Workspace(spark, str(folder)))
@@ -66,6 +66,13 @@ def test_pinned_posts_cost_the_same_in_a_history_ten_times_as_long(spark, scorer
     assert 0 < costs[1] <= 2 * costs[0] and costs[1] <= 400_000 / 50
 
 
+def test_each_of_many_pinned_posts_costs_one_page(spark, scorer, tmp_path):
+    workspace, pinned = with_even_ids(spark, tmp_path, 400_000), range(2, 800_000, 13_334)
+    with counting_scans() as scanned:
+        insert_new_posts(posts_with_ids(spark, [*pinned, *range(800_000, 801_000)]), scorer, workspace)
+    assert scanned["results"] <= 2000 * len(pinned) and inserted_posts(workspace).count() == 1000
+
+
 def test_bloom_filters_deny_old_ids_that_were_never_stored(spark, scorer, tmp_path):
     workspace = with_even_ids(spark, tmp_path, 40_000)
     with counting_scans() as scanned:

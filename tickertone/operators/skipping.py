@@ -3,7 +3,7 @@
 Post ids grow with time. So a batch is a dense run of new ids and some strays: old posts that are pinned, or were
 answered again. One range around all of them would cover the whole history. Here the batch is cut at its widest gaps.
 Runs reach the scan as ranges, and skip the files and pages of a sorted table by their statistics. Strays reach it as
-a list, and also skip row groups by their Bloom filters.
+lists, and also skip row groups by their Bloom filters.
 """
 
 import math
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 _MAX_STRETCHES = 4096
 _MAX_RANGES = 16
 
-# Planning a long list does not pay for a table of few pages, so a small table gets a stretch per so many bytes.
-_TABLE_BYTES_PER_STRETCH = 16 << 10
+# Planning for one more stretch costs about as much as scanning so many bytes, so a small table gets fewer.
+_TABLE_BYTES_PER_STRETCH = 512 << 10
 _MIN_STRETCHES = 128
 
+# Spark hands Parquet a list of up to so many ids one by one. A longer list skips pages only by its two ends.
+_IDS_PER_LIST = 10
+
 _IDS_PER_TASK = 2_000_000
 
 
@@ -56,8 +59,7 @@ def around_ids(stored: DataFrame, rows: DataFrame, column: str, n_rows: int) ->
     if not strays:
         return in_runs
     # A scan of their own, since a Bloom filter can deny nothing to a condition that also allows a range.
-    listed = ", ".join(_literal(stray.low) for stray in strays)
-    return in_runs.union(stored.where(f"{column} IN ({listed}) AND {_within(column, _united(strays))}"))
+    return in_runs.union(stored.where(_among(column, [stray.low for stray in strays])))
 
 
 def _stretches(rows: DataFrame, column: str, n_rows: int, n_stretches: int) -> list[_Stretch]:
@@ -95,12 +97,26 @@ def _united(stretches: list[_Stretch]) -> list[_Stretch]:
 
 
 def _within(column: str, ranges: list[_Stretch]) -> str:
-    """SQL for lying in one of sorted ranges, nested so that a row is compared with few of their ends."""
-    if len(ranges) > 1:
-        lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
-        below, above = (f"{column} {sign} {_literal(upper[0].low)}" for sign in ("<", ">="))
-        return f"({below} AND {_within(column, lower)} OR {above} AND {_within(column, upper)})"
-    return next((f"({column} >= {_literal(low)} AND {column} <= {_literal(high)})" for low, high in ranges), "false")
+    """SQL for lying in one of sorted ranges."""
+    cases = [(low, f"{column} >= {_literal(low)} AND {column} <= {_literal(high)}") for low, high in ranges]
+    return _any_of(column, cases) if cases else "false"
+
+
+def _among(column: str, ids: list[bytes]) -> str:
+    """SQL for being one of sorted ids."""
+    lists = (ids[start : start + _IDS_PER_LIST] for start in range(0, len(ids), _IDS_PER_LIST))
+    cases = [(listed[0], f"{column} IN ({', '.join(map(_literal, listed))})") for listed in lists]
+    # A lambda keeps the filter out of whole-stage code generation, which cannot split so long a method.
+    return f"{_any_of(column, cases)} AND exists(array({column}), value -> value IS NOT NULL)"
+
+
+def _any_of(column: str, cases: list[tuple[bytes, str]]) -> str:
+    """Join conditions that are sorted by the lowest id that meets them, nested so that a row is tested by only one."""
+    if len(cases) == 1:
+        return f"({cases[0][1]})"
+    lower, upper = cases[: len(cases) // 2], cases[len(cases) // 2 :]
+    below, above = (f"{column} {sign} {_literal(upper[0][0])}" for sign in ("<", ">="))
+    return f"({below} AND {_any_of(column, lower)} OR {above} AND {_any_of(column, upper)})"
 
 
 def _literal(value: bytes) -> str:
