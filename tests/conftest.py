@@ -6,6 +6,7 @@ import pytest
 from tests.support.awkward import awkward_tables
 from tests.support.datasets import Dataset
 from tests.support.settings import session_settings
+from tickertone.jobs.known_posts import SMALL_STORE_SETTING
 from tickertone.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from tickertone.runtime import build_session
 from tickertone.sources.workspace import Workspace
@@ -62,7 +63,7 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def nothing_fits(spark):
-    """Behave as if every table were too large to broadcast and every repeated key were hot."""
+    """Behave as if every table were too large to broadcast or to scan, and every repeated key were hot."""
     settings = {BROADCAST_BYTES_SETTING: 0, ROWS_PER_SALT_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, settings):
+    with session_settings(spark, settings | {SMALL_STORE_SETTING: 0}):
         yield

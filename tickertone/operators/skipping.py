@@ -48,10 +48,14 @@ def lookup_layout(column: str) -> dict[str, str | bool]:
     }
 
 
+def table_bytes(stored: DataFrame) -> int:
+    """The size of a stored table, from the listing of its files."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def around_ids(stored: DataFrame, rows: DataFrame, column: str, n_rows: int) -> DataFrame:
     """The rows of `stored` whose text `column` has a value that occurs in about `n_rows` `rows`, and perhaps more."""
-    table_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    n_stretches = min(_MIN_STRETCHES + table_bytes // _TABLE_BYTES_PER_STRETCH, _MAX_STRETCHES)
+    n_stretches = min(_MIN_STRETCHES + table_bytes(stored) // _TABLE_BYTES_PER_STRETCH, _MAX_STRETCHES)
     stretches = _stretches(rows, column, n_rows, n_stretches)
     runs = _united([stretch for stretch in stretches if stretch.low < stretch.high])
     strays = [stretch for stretch in stretches if not any(run.low <= stretch.low <= run.high for run in runs)]

@@ -179,6 +179,12 @@ class Workspace:
         layout = {"sorted_by": ["post_id"], "options": lookup_layout("post_id")}
         return self.store(self._versioned("results"), schema, initial=initial, **layout)
 
+    @property
+    def returning_posts(self) -> Store:
+        """Old posts that keep being crawled, with the last such date. The results hold them from `base_commit` on."""
+        schema = "stock_id string, post_id string, crawl_date date, base_commit int"
+        return self.store(self._versioned("returning_posts"), schema)
+
     @property
     def scoring_progress(self) -> Store:
         """For each stock, the commit of the daily posts `through` which its posts have been scored."""
