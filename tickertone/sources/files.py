@@ -115,6 +115,18 @@ def read_index_files(spark: SparkSession, path: Paths) -> DataFrame:
     return rows.select(_stock_of_file(suffix=INDEX_SUFFIX), file_name, "date", *INDEX_VALUES)
 
 
+def list_published_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The `stock_id`, `file_name`, `n_bytes` and time `modified` of the results or index files. None is opened."""
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}")
+    of_kind = listed.where(F.col("path").endswith(INDEX_SUFFIX) == (suffix == INDEX_SUFFIX))
+    return of_kind.withColumn("_path", F.col("_metadata.file_path")).select(
+        _stock_of_file(suffix=suffix),
+        _from_path("/([^/]*)$", 1).alias("file_name"),
+        F.col("length").alias("n_bytes"),
+        F.col("modificationTime").alias("modified"),
+    )
+
+
 def read_quote_files(spark: SparkSession, path: Paths) -> DataFrame:
     """The bytes of price files `<stock>.csv` or `id-<stock>.csv`, each a line per calendar day at most."""
     files = spark.read.load(path, "binaryFile").withColumn("_path", F.col("_metadata.file_path"))

@@ -194,6 +194,10 @@ class Workspace:
         """What a job last worked from: each stock's prices, and a version of the results `through` a commit."""
         return self.store(f"job_inputs/{job}", "stock_id string, prices_digest string, version string, through int")
 
+    def file_manifest(self, kind: str) -> Store:
+        """Each stock's published file of a kind: the digest of the rows that it was made from, its size and time."""
+        return self.store(f"manifests/{kind}", "stock_id string, digest string, n_bytes bigint, modified timestamp")
+
     @property
     def scored_days(self) -> Store:
         """The crawl dates that a backfill has finished for each stock."""
