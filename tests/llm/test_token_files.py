@@ -15,10 +15,11 @@ from tokenizers import Tokenizer
 from tests.llm.support import bag, frame, odd_documents, prose
 from tickertone.llm import queries, range_coder
 from tickertone.llm.token_files import read_token_files, unpack_block, write_token_files
-from tickertone.llm.word_cache import TextEncoder
+from tickertone.llm.word_cache import TextEncoder, WordCache
 
 AWKWARD_PARTS = [*"aJZéÉßİΣ'.,!?<|>1½ \t\n\r\x0b\x1c\x85\xa0😀中", "'s", "the", "<|endoftext|>"]
-AWKWARD_PARTS += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING CARON}"]
+AWKWARD_PARTS += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING CARON}", "\N{COMBINING LONG SOLIDUS OVERLAY}"]
+AWKWARD_PARTS += [*'"$%&()*-/=_×÷©Ã…', "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,21 @@ def test_encoding_by_word_equals_the_library(by_word, library, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
 
 
+def test_the_word_cache_keeps_its_bound_and_its_frequent_words():
+    asked = []
+
+    def doubled(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word * 2 for word in words.to_pylist()], pa.binary())
+
+    cache = WordCache(doubled, max_bytes=2000)
+    batches = [[b"the"] * 5 + prose(seed, 20).encode().split() for seed in range(30)]
+    for words in [*batches, [], [b"w" * 5000] * 3, [b"last"]]:
+        assert cache.look_up(pa.array(words, pa.binary())).to_pylist() == [word * 2 for word in words]
+        assert cache.n_bytes <= 2000
+    assert asked.count(b"the") == 1
+
+
 @pytest.mark.parametrize("name, works_by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_come_back_in_order_from_small_blocks(spark, tmp_path, word_file, name, works_by_word):
     file, folder = word_file.with_name(name), str(tmp_path / "tokens")

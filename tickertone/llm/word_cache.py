@@ -1,24 +1,63 @@
 """Encoding texts with a tokenizer of the `tokenizers` library, which is asked only once about each word."""
 
-import re
 import string
 from array import array
-from itertools import product
+from collections.abc import Callable
+from itertools import chain, product
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tickertone.llm.arrays import offsets_of, pack, unpack
 
 _SPACES = " \t\n\x0b\x0c\r"
-_MARKS = ".,;:!?"
-_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_IS_LATIN = re.compile(f"[{_LATIN_LETTERS}]+").fullmatch
+_ACCENTED_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_LETTERS = string.ascii_letters + _ACCENTED_LETTERS
 
-_OTHER, _SPACE, _LETTER, _MARK = range(4)
-_MAX_CACHED_WORDS = 1 << 19
-_MAX_CACHED_BYTES = 64
+# Kinds of bytes. An accented letter is a lead and a tail.
+_OTHER, _SPACE, _LETTER, _LEAD, _TAIL, _MARK = range(6)
+
+# So few that their tokens are freed before the garbage collector looks at them.
+_WORDS_AT_ONCE = 512
+
+
+class WordCache:
+    """Remembers what `encode` gives for distinct words, in arrays of at most `max_bytes`. The rarest words go first."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 16 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._words = self._codes = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
+
+    @property
+    def n_bytes(self) -> int:
+        return self._words.nbytes + self._codes.nbytes + self._uses.nbytes
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The code of each word."""
+        distinct = words.dictionary_encode()
+        places = self._places_of(distinct.dictionary)
+        self._uses[places] += np.bincount(distinct.indices.to_numpy())
+        codes = self._codes.take(places).cast(pa.large_binary()).take(distinct.indices)
+        while len(self._words) and self.n_bytes > self._max_bytes:
+            kept = np.flatnonzero(self._uses > 1)
+            self._words, self._codes, self._uses = self._words.take(kept), self._codes.take(kept), self._uses[kept] // 2
+        return codes
+
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand in the cache, once the new ones have been added."""
+        # The batch has fewer words than the cache, so the hash table is built on it.
+        in_batch, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._codes = pa.concat_arrays([self._codes, self._encode(new_words)])
+        self._uses = np.pad(self._uses, (0, len(new_words)))
+        return places
 
 
 class TextEncoder:
@@ -29,13 +68,18 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, by_word: bool = False):
-        self._tokenizer, self._by_word, self._cache = Tokenizer.from_str(definition), by_word, {}
+        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+        self._cache = WordCache(self._ids_of_words)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenize = self._tokenizer.model.tokenize
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
-        self._kinds = np.full(256, _OTHER, np.uint8)
-        for kind, members in ((_SPACE, _SPACES), (_LETTER, string.ascii_letters), (_MARK, _MARKS)):
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # An added token must stay in one piece, and many tokenizers take the underscore for a letter.
+        self._marks = "".join(sorted(set(string.punctuation).difference("_", *self._added)))
+        self._kinds, accented = np.full(256, _OTHER, np.uint8), list(_ACCENTED_LETTERS.encode())
+        self._kinds[accented[::2]], self._kinds[accented[1::2]] = _LEAD, _TAIL
+        for kind, members in ((_SPACE, _SPACES), (_LETTER, string.ascii_letters), (_MARK, self._marks)):
             self._kinds[list(members.encode())] = kind
 
     @property
@@ -44,9 +88,9 @@ class TextEncoder:
 
     def works_by_word(self) -> bool:
         """Whether both ways agree on every added token, pair of Latin letters, mark after a letter and space."""
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [" ".join(first + second for second in _LATIN_LETTERS + _MARKS) for first in _LATIN_LETTERS]
-        probes += map("".join, product(["", "The", "3", "'", *added], _SPACES + _MARKS, ["", " ", "s", ".", *added]))
+        added, marks = self._added, self._marks
+        probes = [" ".join(first + second for second in _LATIN_LETTERS + marks) for first in _LATIN_LETTERS]
+        probes += map("".join, product(["", "The", "3", "'", *added], _SPACES + marks, ["", " ", "s", ".", *added]))
         texts = pa.array([*probes, *(f"in{token}side" for token in added)])
         return all(map(np.array_equal, self._encode_words(texts), self._encode_whole(texts)))
 
@@ -55,16 +99,11 @@ class TextEncoder:
         return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return unpack(pa.array([self._ids_of_text(text.as_py()) for text in texts], pa.large_binary()), np.uint32)
+        return unpack(self._ids_of_texts(texts), np.uint32)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = self._cut(texts)
-        numbered = words.dictionary_encode()
-        if len(self._cache) > _MAX_CACHED_WORDS:
-            self._cache.clear()
-        cached, distinct = self._cache.get, numbered.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([cached(word) or self._ids_of_word(word) for word in distinct], pa.large_binary())
-        ids, ids_before_word = unpack(encoded.take(numbered.indices), np.uint32)
+        ids, ids_before_word = unpack(self._cache.look_up(words), np.uint32)
         return ids, ids_before_word[first_words]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -72,25 +111,39 @@ class TextEncoder:
         data, text_bounds = unpack(texts)
         kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
         in_word, begins = kinds != _SPACE, np.zeros(len(data) + 1, bool)
-        begins[1:-1] = ~in_word[:-1] | ((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK))
+        begins[1:-1], marks = ~in_word[:-1], np.flatnonzero(kinds == _MARK)
+        last, before_last = (kinds.take(marks - back, mode="clip") for back in (1, 2))
+        begins[marks] |= (last == _LETTER) | ((last == _TAIL) & (before_last == _LEAD))
         begins[text_bounds] = True
         starts = np.flatnonzero(begins[:-1] & in_word)
         ends = np.flatnonzero(in_word & (begins[1:] | np.append(~in_word[1:], True))) + 1
         letters = np.frombuffer(data.tobytes().translate(None, _SPACES.encode()), np.uint8)
         return pack(letters, offsets_of(ends - starts)), np.searchsorted(starts, text_bounds)
 
-    def _ids_of_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if _IS_LATIN(text):
-            ids = array("I", [token.id for token in self._tokenize(text.translate(self._spelling))]).tobytes()
-        else:
-            ids = self._ids_of_text(text)
-        if len(word) <= _MAX_CACHED_BYTES:
-            self._cache[word] = ids
-        return ids
-
-    def _ids_of_text(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. ASCII words are spelled apart from other Latin ones, which is much faster."""
+        words = words.cast(pa.string())
+        is_ascii = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        rest = np.flatnonzero(~is_ascii)
+        is_latin = pc.match_substring_regex(words.take(rest), f"^[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        groups = np.flatnonzero(is_ascii), rest[is_latin], rest[~is_latin]
+        ways = self._ids_of_letters, self._ids_of_letters, self._ids_of_texts
+        encoded = pa.concat_arrays(way(words.take(group)).cast(pa.binary()) for way, group in zip(ways, groups))
+        return encoded.take(np.argsort(np.concatenate(groups), kind="stable"))
+
+    def _ids_of_letters(self, words: pa.Array) -> pa.Array:
+        """Words of Latin letters are not split any further, and go straight to the tokenizer's model."""
+        spelled = "\0".join([*words.to_numpy(zero_copy_only=False), ""]).translate(self._spelling).split("\0")[:-1]
+        ids, lengths = array("I"), array("q")
+        for first in range(0, len(spelled), _WORDS_AT_ONCE):
+            tokens = list(map(self._tokenize, spelled[first : first + _WORDS_AT_ONCE]))
+            ids.extend(map(attrgetter("id"), chain.from_iterable(tokens)))
+            lengths.extend(map(len, tokens))
+        return pack(np.array(ids), offsets_of(np.array(lengths)))
+
+    def _ids_of_texts(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
 
     def _as_the_model_sees(self, letter: str) -> str:
         normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
