@@ -69,6 +69,16 @@ def test_only_changed_stocks_are_published(spark, tmp_path):
     nights.assert_equal_to_a_full_publication()
 
 
+def test_files_that_have_gone_are_published_again(spark, tmp_path):
+    nights = Nights(spark, tmp_path)
+    nights.run()
+    whole = nights.files()
+    for name, report in [("03-idx.csv", ("03", 0, 1, "old", 1)), ("01.csv", ("01", 0, 3, "a", 1))]:
+        (nights.output / "published" / "results" / name).unlink()
+        assert nights.refresh() == ([report], {f"{report[0]}.csv", f"{report[0]}-idx.csv", "index_catalogue.csv"})
+        assert nights.files() == whole
+
+
 def test_what_a_stopped_run_owes_is_published_by_the_next(spark, tmp_path):
     nights, rename = Nights(spark, tmp_path), filesystem.rename_over
     nights.run()
