@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import pack, rows_of, run_bounds, unpack
-from tickertone.llm.documents import KEY, keyed
+from tickertone.llm.documents import KEY
+from tickertone.llm.folding import Folded
 from tickertone.runtime import full_parallelism
 
 _BLOCK_BYTES = 4 << 20
@@ -46,15 +47,14 @@ class Totals(NamedTuple):
 class Blocks:
     """Documents dealt into blocks of about 4 MB by a hash of id and text, so a retried task sees the same block.
 
-    All uses within one query share one shuffle of the texts.
+    A block holds a document once, with its number of `copies`. All uses in a query share one shuffle of the texts.
     """
 
-    def __init__(self, docs: DataFrame):
-        rows = keyed(docs)
-        self._parallelism = full_parallelism(docs.sparkSession)
-        self._n_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
+    def __init__(self, docs: Folded):
+        self._parallelism = full_parallelism(docs.rows.sparkSession)
+        self._n_bytes = docs.n_bytes + docs.n_rows * _ROW_BYTES
         self._block = F.pmod(F.xxhash64(*KEY), F.lit(self.n_groups(_BLOCK_BYTES))).alias("block")
-        self._rows = rows.select(self._block, "doc_id", *KEY, "text")
+        self._rows = docs.rows.select(self._block, "doc_id", *KEY, "copies", "text")
 
     def n_groups(self, bytes_each: int) -> int:
         """How many groups keep every core busy and stand for at most so many bytes of the corpus each."""

@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import offsets_of
 from tickertone.llm.census import Blocks, Keys, Totals
-from tickertone.llm.documents import KEY, keyed
+from tickertone.llm.documents import KEY
+from tickertone.llm.folding import Folded
 from tickertone.llm.groups import connected_components, with_earlier
 from tickertone.llm.regions import join_regions
 from tickertone.llm.shingles import Similarity
@@ -33,7 +34,7 @@ _CORPUS_BYTES_PER_BUCKET = 4 << 20
 _SLOT_BITS = 23
 
 _MEASURED = (
-    "doc_id bigint, doc_rank bigint, doc_hash bigint, n_shingles bigint, set_id binary,"
+    "doc_id bigint, doc_rank bigint, doc_hash bigint, copies bigint, n_shingles bigint, set_id binary,"
     " rarest array<struct<shingle: bigint, holders: bigint>>, text string"
 )
 
@@ -49,8 +50,9 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8, task_l
     A null, empty or blank text is linked to nothing. Other repeated rows are linked like any copies. A component
     whose ids are all null has a null id. Other columns are ignored; no documents give no rows.
     """
-    joined = _join(docs, words, threshold, task_load, count_links=True)
-    return joined.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    folded = Folded(docs)
+    joined = _join(folded, words, threshold, task_load, count_links=True)
+    return folded.unfold(joined.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "n_links", "copies"))
 
 
 def remove_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, task_load: int = 512) -> DataFrame:
@@ -58,15 +60,14 @@ def remove_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0
 
     Ties in the id go by a hash of the text, and of several rows that are equal in id and text only one stays.
     """
-    joined = _join(docs, words, threshold, task_load, count_links=False)
+    folded = Folded(docs)
+    joined = _join(folded, words, threshold, task_load, count_links=False)
     firsts = joined.where("doc_rank = first.doc_rank AND doc_hash = first.doc_hash")
-    kept = keyed(docs).select("row", *KEY).join(firsts.select(*KEY), KEY, "semi")
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    return folded.rows.select("row", *KEY).join(firsts.select(*KEY), KEY, "semi").select("row.*")
 
 
-def _join(docs: DataFrame, words: int, threshold: float, task_load: int, count_links: bool) -> DataFrame:
-    """Each document's id, key, `n_shingles` and `n_links`, and the `first` document of its component."""
+def _join(docs: Folded, words: int, threshold: float, task_load: int, count_links: bool) -> DataFrame:
+    """Each document's id, key, `copies`, `n_shingles` and `n_links`, and the `first` document of its component."""
     if words < 1 or task_load < 1 or not 0 < threshold <= 1:
         raise ValueError("words and task_load must be positive, and threshold above 0 and at most 1")
     similarity = Similarity(words, Fraction(threshold).limit_denominator(1_000_000))
@@ -87,28 +88,30 @@ def _join(docs: DataFrame, words: int, threshold: float, task_load: int, count_l
     sets = checkpointed(
         measured.where("text IS NOT NULL")
         .groupBy("set_id")
-        .agg(F.count("*").alias("copies"), F.min(place).alias("first_copy"))
+        .agg(F.sum("copies").alias("copies"), F.min(place).alias("first_copy"))
         .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_others")), "set_id", "left")
         .join(roots, "set_id", "left")
         .selectExpr("set_id", "first_copy", "nvl(root, set_id) AS root", "copies - 1 + nvl(n_others, 0) AS n_links")
     )
     firsts = sets.groupBy("root").agg(F.min("first_copy").alias("first"))
     verdicts = Salting(sets, ["root"], ["set_id"]).join(firsts).select("set_id", "first", "n_links")
-    documents = measured.select("doc_id", *KEY, "n_shingles", "set_id")
+    documents = measured.select("doc_id", *KEY, "copies", "n_shingles", "set_id")
     joined = Salting(documents, ["set_id"], KEY).join(verdicts, "left")
-    return joined.withColumns({"first": F.coalesce("first", place), "n_links": F.coalesce("n_links", F.lit(0))})
+    among_copies = F.expr("IF(n_shingles > 0, copies - 1, 0)")
+    return joined.withColumns({"first": F.coalesce("first", place), "n_links": F.coalesce("n_links", among_copies)})
 
 
 def _top_regions(measured: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct sets that may have a link, each in the `region` of all its partners, and their rare shingles."""
+    shared = (F.any_value(name).alias(name) for name in ("rarest", "text"))
     sets = (
         measured.where("text IS NOT NULL")
         .groupBy("set_id", "n_shingles")
-        .agg(F.count("*").alias("copies"), F.any_value("rarest").alias("rarest"), F.any_value("text").alias("text"))
+        .agg(F.count("*").alias("owners"), F.sum("copies").alias("copies"), *shared)
     )
-    rare = sets.select("set_id", "copies", F.inline("rarest")).where("holders > copies").select("shingle", "set_id")
+    rare = sets.select("set_id", "owners", F.inline("rarest")).where("holders > owners").select("shingle", "set_id")
     sharing = with_earlier(rare, ["shingle"], "set_id").where("earlier IS NOT NULL").select("set_id", "earlier")
-    return sets.drop("rarest").join(connected_components(sharing).toDF("set_id", "region"), "set_id"), rare
+    return sets.drop("owners", "rarest").join(connected_components(sharing).toDF("set_id", "region"), "set_id"), rare
 
 
 def _find_shingles(block: pa.Table, similarity: Similarity) -> tuple[tuple[np.ndarray, np.ndarray], Keys]:
@@ -119,7 +122,7 @@ def _find_shingles(block: pa.Table, similarity: Similarity) -> tuple[tuple[np.nd
 def _measure(block: pa.Table, sets: tuple[np.ndarray, np.ndarray], totals: Totals, similarity: Similarity) -> pa.Table:
     """Name each document's set, and list those of its rarest shingles that other documents hold too.
 
-    A document with none of these can have neither a copy nor a link, so its text goes no further.
+    A document with none of these is linked to no other, so its text goes no further.
     """
     hashes, offsets = sets
     sizes = np.diff(offsets)
@@ -133,7 +136,7 @@ def _measure(block: pa.Table, sets: tuple[np.ndarray, np.ndarray], totals: Total
     entries = pa.StructArray.from_arrays([hashes[rarest].view(np.int64), totals.counts[rarest]], ["shingle", "holders"])
     return pa.table(
         {
-            **{name: block[name] for name in ["doc_id", *KEY]},
+            **{name: block[name] for name in ["doc_id", *KEY, "copies"]},
             "n_shingles": sizes,
             "set_id": [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)],
             "rarest": pa.ListArray.from_arrays(offsets_of(n_shared), entries),

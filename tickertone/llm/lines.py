@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.documents import KEY, keyed, whole_text
+from tickertone.llm.documents import KEY, whole_text
+from tickertone.llm.folding import Folded
 from tickertone.llm.groups import with_earlier
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -24,13 +25,14 @@ def find_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one line")
-    rows = keyed(docs).withColumn("lines", F.split("text", "\n"))
+    folded = Folded(docs)
+    rows = folded.rows.withColumn("lines", F.split("text", "\n"))
     repeats = with_earlier(_windows(rows, window), ["digest"], "place").where("earlier IS NOT NULL")
     covered = repeats.select("place.*", "end").groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     spans = F.sort_array(F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>")))
     # The input row holds the text already, so the lines are cut again after the shuffle instead of sent through it.
-    joined = rows.select("row", *KEY).join(covered, KEY, "left").select("row", spans.alias("spans"))
+    joined = folded.beside_input(covered).select("row", spans.alias("spans"))
     lines = F.split(whole_text("row.text"), "\n")
     merged = joined.select("row", lines.alias("lines"), _merged(F.col("spans")).alias("removed"))
     return merged.select(

@@ -28,6 +28,7 @@ from tickertone.llm import bwt
 from tickertone.llm.arrays import changes, mix, offsets_of, pack, rows_of, run_bounds, unpack
 from tickertone.llm.census import Blocks, Keys, Totals
 from tickertone.llm.documents import KEY
+from tickertone.llm.folding import Folded
 
 _STRETCH_BYTES = 1 << 12
 _OCCURRENCES_PER_BIN = 128
@@ -37,7 +38,7 @@ _WINDOWS_HASHED_AT_ONCE = 1 << 15
 
 _PASSAGES = "doc_rank bigint, doc_hash bigint, start bigint, bin bigint, spread boolean, content binary"
 _REPEATS = "doc_rank bigint, doc_hash bigint, start bigint, length bigint, undecided binary"
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, copies bigint"
 
 
 class _Runs(NamedTuple):
@@ -60,7 +61,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
     """
     if not 1 <= min_bytes <= _STRETCH_BYTES:
         raise ValueError(f"min_bytes must be between 1 and {_STRETCH_BYTES}")
-    blocks = Blocks(docs)
+    folded = Folded(docs)
+    blocks = Blocks(folded)
     passages = blocks.census(
         partial(_find_runs, width=min_bytes),
         partial(_deal_passages, width=min_bytes, n_bins=blocks.n_groups(_CORPUS_BYTES_PER_BIN)),
@@ -68,7 +70,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
         blocks.n_groups(_CORPUS_BYTES_PER_BUCKET),
     )
     repeats = passages.groupBy("bin").applyInArrow(lambda rows: _repeats_in_bin(rows, min_bytes), _REPEATS)
-    return blocks.meet(_decide_between_bins(repeats), _cut_out, _RESULT)
+    return folded.unfold(blocks.meet(_decide_between_bins(repeats), _cut_out, _RESULT))
 
 
 def _find_runs(block: pa.Table, width: int) -> tuple[_Runs, Keys]:
@@ -195,8 +197,8 @@ def _decide_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
     """Unite the spans of each document in a block, and cut them from its text."""
-    hashes, originals, copy_of = np.unique(block["doc_hash"].to_numpy(), return_index=True, return_inverse=True)
-    data, offsets = unpack(block["text"].take(originals))
+    block = block.sort_by("doc_hash")
+    hashes, (data, offsets) = block["doc_hash"].to_numpy(), unpack(block["text"])
     places = offsets[np.searchsorted(hashes, spans["doc_hash"].to_numpy())] + spans["start"].to_numpy()
     depth = np.zeros(len(data) + 1, np.int32)
     np.add.at(depth, places, np.int32(1))
@@ -211,12 +213,13 @@ def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
     shifts = offsets[rows_of(span_bounds)]
     removed = pa.StructArray.from_arrays([starts - shifts, ends - shifts], ["start", "end"])
     result = {
-        "doc_id": block["doc_id"].take(originals),
+        "doc_id": block["doc_id"],
         "n_bytes": np.diff(offsets),
         "removed": pa.ListArray.from_arrays(span_bounds, removed),
         "kept": pack(data[~covered], offsets - offsets_of(ends - starts)[span_bounds]),
+        "copies": block["copies"],
     }
-    return pa.table(result).take(copy_of)
+    return pa.table(result)
 
 
 def _addressed(source: pa.Table, rows: np.ndarray, columns: dict) -> pa.Table:
