@@ -56,7 +56,8 @@ def test_a_table_without_repeats_is_not_shuffled(spark):
 
 def test_no_task_gets_the_whole_flood(flooded, nothing_fits):
     folded = Folded(flooded)
-    sizes = Blocks(folded).meet(folded.rows.select(KEY).limit(0), lambda block, _: pa.table({"n": [len(block)]}), "n long")
+    no_rows = folded.rows.select(KEY).limit(0)
+    sizes = Blocks(folded).meet(no_rows, lambda block, _: pa.table({"n": [len(block)]}), "n bigint")
     assert sum(n for (n,) in sizes.collect()) == 3
     assert largest_task(folded.unfold(folded.rows.select("doc_id", "copies"))) < N_COPIES / 2
     joined = folded.beside_input(folded.rows.select(*KEY, "copies"))

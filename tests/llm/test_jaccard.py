@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,6 +32,30 @@ def test_windows_keep_every_link_in_exactly_one_region_for_any_pivots(sets, pivo
         assert not linked or sum(regions[home, one] & regions[home, other] for home in {homes[one], homes[other]}) == 1
 
 
+def families(n_families):
+    """Unrelated texts, each with two edited copies that may or may not be linked to it."""
+    originals = [prose(f"family {n}", 100) for n in range(n_families)]
+    return [(3 * n + k, edited(text, 3 * n + k, k + n % 2)) for n, text in enumerate(originals) for k in range(3)]
+
+
+def test_pivots_part_a_pack_into_its_families(monkeypatch):
+    similarity, links, compared = Similarity(5, Fraction(4, 5)), Similarity.links, []
+    sets = similarity.sets(pa.chunked_array([[text for _, text in families(150)]]))
+    plain = [set(members.tolist()) for members in sets]
+    expected = np.array([[5 * len(one & other) >= 4 * len(one | other) for other in plain] for one in plain])
+    monkeypatch.setattr(Similarity, "links", lambda self, region: compared.append(len(region)) or links(self, region))
+    assert np.triu(expected, 1).any()
+    assert np.array_equal(np.triu(voronoi.find_links(sets, similarity), 1), np.triu(expected, 1))
+    assert max(compared) == 3
+
+
+@pytest.mark.parametrize("task_load, packed_share", [(512, 1 / 16), (6, 1 / 2)])
+def test_packs_lose_no_link_even_if_they_overflow(spark, monkeypatch, task_load, packed_share):
+    monkeypatch.setattr(regions, "_PACKED_SHARE", packed_share)
+    rows = families(150)
+    assert bag(jaccard_join(frame(spark, rows), task_load=task_load)) == bag(brute_force.jaccard_join(rows, 5, 0.8))
+
+
 def test_threshold_is_inclusive_and_links_chain(spark):
     words = prose("chain", 23).split()
     rows = [
@@ -111,6 +136,7 @@ def test_no_documents(spark):
         jaccard_join(frame(spark, []), threshold=0)
 
 
-def test_report_matches_sql(spark, corpus_dir):
-    expected = sql_rows(queries_sql.NEAR_DUPLICATE_GROUPS, corpus_dir)
-    assert bag(queries.near_duplicate_groups(spark, corpus_dir)) == bag(expected)
+def test_report_matches_sql_and_brute_force(spark, corpus_dir, corpus):
+    report = bag(queries.near_duplicate_groups(spark, corpus_dir))
+    assert report == bag(sql_rows(queries_sql.NEAR_DUPLICATE_GROUPS, corpus_dir))
+    assert report == bag(brute_force.jaccard_join(corpus, 4, 0.85))

@@ -2,8 +2,9 @@
 
 Unrelated documents are all at distance 1, from each other and from any pivot, so pivots alone cannot part them. The
 corpus is therefore first cut into top regions between which no link is possible: with all shingles ordered by
-rarity, two linked sets share one of the first few shingles of each (Bayardo et al., 2007). Every link between
-different sets is then found by the recursive Voronoi join of `regions`.
+rarity, two linked sets share one of the first few shingles of each (Bayardo et al., 2007). That sets aside the
+documents that can have no link, and decides which others share a task. Which of them are compared is then decided by
+the recursive Voronoi join of `regions`.
 
 Documents with equal sets are folded into one member beforehand, so a group of copies costs one comparison.
 """

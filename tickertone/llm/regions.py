@@ -1,5 +1,7 @@
 """The recursive join of Voronoi regions across a cluster.
 
+Small regions are packed together until they fill a task, where pivots part their sets anew.
+
 A region that is too large for a task is split around pivots, and so are its parts in turn. Where pivots cannot part
 a region because its sets crowd together, the *core* of sets near the main pivot is linked by the triangle
 inequality alone, in linear time. Where they cannot because its sets lie far apart, it is cut into `circles`. Pairs
@@ -26,6 +28,9 @@ from tickertone.runtime import checkpointed
 # A set weighs one for each 1,024 shingles begun, so that a load bounds both the sets and the shingles of a task.
 _SHINGLES_PER_LOAD = 1024
 
+# Regions are packed up to this share of a task's load.
+_PACKED_SHARE = 1 / 16
+
 # With up to so many chunks outside a core, tiles cost less than the search for circles would.
 _FEW_CHUNKS = 4
 
@@ -52,10 +57,9 @@ def join_regions(
     """
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_LOAD)
     unsettled = {"settled": F.lit(0).cast("bigint"), "earlier_circles": F.array().cast("array<bigint>")}
-    members = sets.withColumns({"load": load, **unsettled})
+    members = _in_packs(checkpointed(sets.withColumns({"load": load, **unsettled}).select(*_MEMBER_COLUMNS)), task_load)
     leaves, core_links, visitor_bit = [], [], _FIRST_VISITOR_BIT
     while True:
-        members = checkpointed(members.select(*_MEMBER_COLUMNS))
         n_chunks = members.groupBy("region").agg(F.ceil(F.sum("load") / task_load).alias("n_chunks"))
         large = Lookup(checkpointed(n_chunks.where("n_chunks > 1")), "region")
         if large.table.isEmpty():
@@ -71,7 +75,7 @@ def join_regions(
         if not verdicts.where(f"NOT worthwhile AND outer_load > {_FEW_CHUNKS * task_load}").isEmpty():
             unsplit = _in_circles(unsplit, rare, task_load)
         leaves.append(_tiles(unsplit, task_load))
-        members = _parts(judged.where("worthwhile"), visitor_bit)
+        members = checkpointed(_parts(judged.where("worthwhile"), visitor_bit).select(*_MEMBER_COLUMNS))
         visitor_bit *= 2
 
     small = reduce(DataFrame.union, (rows.select(*_MEMBER_COLUMNS) for rows in leaves), members)
@@ -79,6 +83,16 @@ def join_regions(
     return reduce(DataFrame.unionByName, core_links, found)
 
 
+def _in_packs(members: DataFrame, task_load: int) -> DataFrame:
+    """Unite the smallest regions by hash, to half a task's load on average. A pack that overflows is split again."""
+    loads = checkpointed(members.groupBy("region").agg(F.sum("load").alias("region_load")))
+    is_small = F.col("region_load") <= task_load * _PACKED_SHARE
+    n_packs = 1 + 2 * (loads.where(is_small).agg(F.sum("region_load")).first()[0] or 0) // task_load
+    pack = F.unhex(F.md5(F.pmod(F.xxhash64("region"), F.lit(n_packs)).cast("string")))
+    sized = Lookup(loads.where(~is_small), "region").join(members, ["set_id"], "left")
+    return sized.withColumn("region", F.nvl2("region_load", F.col("region"), pack)).select(*_MEMBER_COLUMNS)
+
+
 def _place(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each set's `home` pivot, the `pivots` whose regions need it, and its `distance` from the main one.
 

@@ -72,15 +72,23 @@ def intersecting(sets: Sets) -> np.ndarray:
 
 
 def _overlaps(sets: Sets, n_first: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of intersection and union of the first sets with all others, from slabs of the incidence matrix."""
+    """The sizes of intersection and union of the first sets with all others.
+
+    A shingle that just one of the first sets holds is counted for it directly, so unrelated pivots cost a single pass
+    however many they are. Those that several hold are counted from slabs of the incidence matrix.
+    """
     sizes = np.array([len(members) for members in sets])
     hashes = np.concatenate(sets)
     order = np.argsort(hashes)
-    is_new = changes(hashes[order])
-    in_several = ~(is_new & np.roll(is_new, -1))
-    rows, columns = rows_of(offsets_of(sizes))[order][in_several], np.cumsum(is_new[in_several]) - 1
-
-    shared = np.zeros((n_first, len(sets)), np.int64)
+    rows, is_new = rows_of(offsets_of(sizes))[order], changes(hashes[order])
+    shingles, is_first = np.cumsum(is_new) - 1, rows < n_first
+    n_owners, owners = np.bincount(shingles[is_first], minlength=len(rows))[shingles], np.zeros(len(rows), np.int64)
+    owners[shingles[is_first]] = rows[is_first]
+    in_one, in_several = n_owners == 1, n_owners > 1
+    cells = owners[shingles[in_one]] * len(sets) + rows[in_one]
+    shared = np.bincount(cells, minlength=n_first * len(sets)).reshape(n_first, len(sets))
+
+    rows, columns = rows[in_several], np.cumsum(is_new[in_several]) - 1
     for start, end in pairwise(run_bounds(columns // _COLUMNS_AT_ONCE)):
         slab = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
         slab[rows[start:end], columns[start:end] - columns[start]] = 1

@@ -18,6 +18,7 @@ MARGIN = 1e-9
 WORTHWHILE_SHARE = 0.5
 
 _LEAF_SETS = 32
+_SETS_PER_DRAW = 64
 
 
 def choose_pivots(sample: Sets, radius: float) -> Sets:
@@ -50,10 +51,22 @@ def assign(pivot_distances: np.ndarray, radius: float) -> tuple[np.ndarray, np.n
     return homes, in_window & (np.arange(len(pivot_distances))[:, None] <= homes)
 
 
+def cover(sets: Sets, radius: float) -> np.ndarray:
+    """The distances from pivots (rows) to all sets, with pivots drawn among the far sets until there are none.
+
+    A set that is far from all pivots lies in all their windows. So there must be a pivot for each cluster.
+    """
+    far, found = np.arange(len(sets)), []
+    while len(far):
+        drawn = far[:: -(-len(far) // _SETS_PER_DRAW)]
+        found.append(distances(choose_pivots([sets[i] for i in drawn], radius), sets))
+        far = np.setdiff1d(far[found[-1].min(axis=0)[far] > 2 * radius + MARGIN], drawn)
+    return np.vstack(found)
+
+
 def find_links(sets: Sets, similarity: Similarity) -> np.ndarray:
     """The matrix of links among sets that fit one task, found by splitting them for as long as that saves work."""
-    sample = sets[:: -(-len(sets) // MAX_PIVOTS)]
-    _, regions = assign(distances(choose_pivots(sample, similarity.radius), sets), similarity.radius)
+    _, regions = assign(cover(sets, similarity.radius), similarity.radius)
     if (regions.sum(axis=1) ** 2).sum() > WORTHWHILE_SHARE * len(sets) ** 2:
         return similarity.links(sets)
     linked = np.zeros((len(sets), len(sets)), bool)
