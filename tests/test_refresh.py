@@ -1,14 +1,22 @@
 """The nightly job writes only what changed, and its files equal a full publication. All rows are made up."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support.datasets import Dataset, values_of
+from tests.support.datasets import Dataset, table, values_of
+from tests.support.settings import session_settings
 from tests.support.stops import stopped_after_write
+from tickertone.jobs.index import trading_day_index
+from tickertone.jobs.publishing import export_results, publish_index, refresh_files
+from tickertone.jobs.scoring import import_history, insert_new_posts
 from tickertone.modes import run
+from tickertone.operators.scoring import Scorer
 from tickertone.sources import filesystem
+from tickertone.sources.files import read_result_lines
+from tickertone.sources.workspace import Workspace
 
 
 def post(seq: int, stock: str, day: int, post_id: str, title: str = "涨") -> tuple:
@@ -79,6 +87,59 @@ def test_files_that_have_gone_are_published_again(spark, tmp_path):
         assert nights.files() == whole
 
 
+def test_an_edited_file_is_rebuilt_and_never_continued(spark, tmp_path):
+    nights = Nights(spark, tmp_path)
+    nights.run()
+    for stock in ("01", "03"):
+        # The damage is made up for the test, and keeps the file's size.
+        file = nights.output / "published" / "results" / f"{stock}.csv"
+        file.write_bytes(file.read_bytes().replace(b"old", b"odd"))
+    nights.change(posts=[post(1, "01", 2, "e")])
+    assert nights.refresh()[0] == [("01", 1, 4, "e", 2), ("03", 0, 1, "old", 1)]
+    nights.assert_equal_to_a_full_publication()
+
+
+def test_a_night_with_new_posts_and_prices_everywhere_reads_no_older_result(spark, workspace, tmp_path):
+    def contents(published: Workspace) -> dict[str, bytes]:
+        return {file.name: file.read_bytes() for file in Path(published.results_folder).glob("*.csv")}
+
+    def prices(close: int):
+        return table(spark, "quote_files", [price_file(stock, close) for stock in [*stocks, "new"]])
+
+    stocks = ["quiet", "01", "../up", "50%25", "_hidden", "a-idx", "a+b [c] "]
+    titles = ['a,"b"', "two\n\nlines\n", "\r", "\r\n ", "\ufeff😀\x00", "", None] * 20
+    day = datetime(2024, 3, 1)
+    history = [(n, stock, f"old{n}", day, title, n % 2) for stock in stocks for n, title in enumerate(titles)]
+    import_history(table(spark, "scored_posts", history), workspace)
+    refresh_files(prices(5), workspace)
+
+    arrivals = [post(n, stock, 1 + n, f"new{n}", "涨 ,\n") for stock in [*stocks[1:], "new"] for n in range(2)]
+    scorer = Scorer(table(spark, "saved_model", [("涨", 1.0, 1.0)]))
+    insert_new_posts(table(spark, "posts", arrivals), scorer, workspace)
+    first_run = Workspace(spark, str(tmp_path / "first run"))
+    shutil.copytree(workspace.results.path, first_run.results.path)
+    # This damage is made up for the test: any attempt to read the history now fails.
+    for file in Path(workspace.results.path).glob("*history/*.parquet"):
+        file.write_bytes(b"unreadable")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        report = values_of(refresh_files(prices(6), workspace), "stock_id", "n_stored")
+
+    assert dict(report) == {**dict.fromkeys(stocks, len(titles) + 2), "quiet": None, "new": 2}
+    export_results(first_run), publish_index(trading_day_index(first_run.results.read(), prices(6)), first_run)
+    assert contents(workspace) == contents(first_run)
+    with pytest.raises(Exception, match="history"):
+        workspace.results.read().collect()
+
+
+def test_only_the_files_of_continued_stocks_are_opened(spark, tmp_path):
+    for name in ("01.csv", "01-idx.csv", "02.csv"):
+        (tmp_path / name).write_text(f"{name}\n")
+    lines = read_result_lines(spark, str(tmp_path), ["01", "01-idx"])
+    assert [(line.stock_id, line.value) for line in lines.collect()] == [("01", "01.csv")]
+    scan = lines._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
 def test_what_a_stopped_run_owes_is_published_by_the_next(spark, tmp_path):
     nights, rename = Nights(spark, tmp_path), filesystem.rename_over
     nights.run()

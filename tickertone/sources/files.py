@@ -21,7 +21,7 @@ from tickertone.operators.rows import number_rows
 from tickertone.operators.vocabulary import LABEL_FILE, TOKEN_FILE
 from tickertone.runtime import checkpointed
 from tickertone.sources import filesystem, vocabulary_lines
-from tickertone.sources.publishing import INDEX_SUFFIX
+from tickertone.sources.publishing import INDEX_SUFFIX, RESULTS_SUFFIX
 from tickertone.sources.store import Listing
 
 RESULT_FIELDS = ("id", "created_time", "title", "polarity")
@@ -94,6 +94,17 @@ def read_result_records(
     return placed.select(_stock_of_file(), *RESULT_FIELDS, F.col("_offset").alias("place"))
 
 
+def read_result_lines(spark: SparkSession, folder: str, stock_ids: list[str]) -> DataFrame:
+    """The published results of some stocks, byte for byte: each line's `stock_id`, `place` and `value`.
+
+    No other file is opened. Nothing is parsed, so any large file is shared among tasks.
+    """
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{RESULTS_SUFFIX}")
+    is_wanted = ~F.col("_path").endswith(INDEX_SUFFIX) & _stock_of_file().isin(stock_ids)
+    lines = scan.withColumn("_path", F.col("_metadata.file_path")).where(is_wanted).drop("_path")
+    return _placed(lines).select(_stock_of_file(), F.col("_offset").alias("place"), "value")
+
+
 def read_scored_posts(spark: SparkSession, path: Paths) -> DataFrame:
     """Result files `<stock>.csv` in UTF-8, with the header `id,created_time,title,polarity`."""
     return number_rows(read_result_records(spark, path), ["stock_id", "place"], "seq").rows.select(

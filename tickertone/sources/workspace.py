@@ -191,8 +191,12 @@ class Workspace:
         return self.store(self._versioned("scoring_progress"), "stock_id string, through int", key=["stock_id"])
 
     def job_inputs(self, job: str) -> Store:
-        """What a job last worked from: each stock's prices, and a version of the results `through` a commit."""
-        return self.store(f"job_inputs/{job}", "stock_id string, prices_digest string, version string, through int")
+        """What a job last worked from: each stock's prices, and a version of the results `through` a commit.
+
+        The `stamp` describes the output that it made of them.
+        """
+        schema = "stock_id string, prices_digest string, version string, through int, stamp string"
+        return self.store(f"job_inputs/{job}", schema)
 
     def file_manifest(self, kind: str) -> Store:
         """Each stock's published file of a kind: the digest of the rows that it was made from, its size and time."""
