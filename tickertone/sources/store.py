@@ -148,9 +148,12 @@ class Store:
         return self._listing().live(after, folded=False)
 
     def unapplied(self, source: "Store", prefix: str = "") -> dict[str, Commit]:
-        """The writes to `source` that this store has yet to take in, under the labels that will record them."""
+        """The writes to `source` that this store has yet to take in, under the labels that will record them.
+
+        A store that has taken in none starts from the folded commits, since the writes behind them may have expired.
+        """
         last = self._listing().latest(rf"{re.escape(prefix)}\d+")
-        waiting = source.writes(int(last.label.removeprefix(prefix)) if last else -1)
+        waiting = source.writes(int(last.label.removeprefix(prefix))) if last else source.live_commits()
         return {f"{prefix}{commit.number}": commit for commit in waiting}
 
     def _listing(self) -> Listing:
