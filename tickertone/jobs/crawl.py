@@ -13,13 +13,16 @@ from tickertone.operators.pages import SIGHTING_ORDER, page_entries, sightings
 from tickertone.operators.posts import FILE_COLUMNS, OK, accepted, check_posts, posts_from_lines, split_post_lines
 from tickertone.operators.rows import keep_first
 from tickertone.operators.segmentation import AnySegmenter
-from tickertone.runtime import checkpointed
+from tickertone.runtime import checkpointed, in_session, separate_session
 from tickertone.schemas import POST_KEY
 from tickertone.sources.store import Store
 from tickertone.sources.workspace import LOG_COLUMNS, Workspace, in_ranges
 
 _DAILY_POST_KEY = [*POST_KEY, "crawl_date"]
 
+# Spark would hand a Python worker up to 10,000 pages at once, and the worker keeps the memory that they took.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
 
 def log_sightings(seen: DataFrame, workspace: Workspace, label: str = "") -> None:
     """Append sightings to the JSON-lines log."""
@@ -41,8 +44,9 @@ def ingest_pages(
     the number of entries per status is reported and returned. A stored post's `seq` is unique, and
     within a stock follows the order of arrival: earlier runs first, then by time of fetch, page and place.
     """
-    entries = page_entries(watchlist.filter(pages, "page_id"))
-    entries = checkpointed(entries.withColumn("crawl_date", F.col("crawl_ts").cast("date")))
+    spark, crawl_date = pages.sparkSession, F.col("crawl_ts").cast("date")
+    entries = page_entries(watchlist.filter(pages, "page_id")).withColumn("crawl_date", crawl_date)
+    entries = in_session(checkpointed(in_session(entries, separate_session(spark, _SMALL_BATCHES))), spark)
     counts, days = _statuses_and_days(entries)
     workspace.report("page_entries", counts, label)
 
