@@ -1,5 +1,6 @@
 """TF-IDF features in long form: one row per text and term, with no limit on the vocabulary."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tickertone.operators.joins import Lookup
 from tickertone.operators.rows import number_rows
 
+_TOKENS_PER_TASK = 500_000
+
 
 def smoothed_idf(n_texts: Column, doc_freq: Column) -> Column:
     """Inverse document frequency plus one, so that a term in every text still counts."""
@@ -28,8 +31,11 @@ def number_terms(vocabulary: DataFrame) -> DataFrame:
 
 def term_counts(texts: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
     """How often each `term` occurs in each text, as `term_count`."""
+    # Left to itself, Spark sizes tasks by the compressed texts, whose terms take many times that room once exploded.
+    n_tokens = texts.agg(F.sum(F.array_size(tokens))).first()[0] or 0
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_tokens / _TOKENS_PER_TASK))
     # Shuffling whole texts once costs less than shuffling their tokens, and serves every later step per text.
-    occurrences = texts.repartition(*key).select(*key, F.explode(tokens).alias("term"))
+    occurrences = texts.repartition(n_tasks, *key).select(*key, F.explode(tokens).alias("term"))
     return occurrences.groupBy(*key, "term").agg(F.count("*").cast("int").alias("term_count"))
 
 
