@@ -129,10 +129,15 @@ def read_scored_posts(spark: SparkSession, path: Paths) -> DataFrame:
 
 
 def read_index_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """Published index files `<stock>-idx.csv`: `stock_id`, `file_name`, `date` and the `INDEX_VALUES`."""
+    """Published index files `<stock>-idx.csv`: `stock_id`, `file_name`, `date` and the `INDEX_VALUES`.
+
+    A file has a line per day at most, and is read whole: setting up a CSV reader for each costs more than its lines.
+    """
     schema = ", ".join(["date date", *(f"{name} double" for name in INDEX_VALUES)])
-    read = partial(separate_session(spark, _SMALL_FILES).read.csv, schema=schema, header=True)
-    rows = in_session(_scan(read, path).withColumn("_path", F.col("_metadata.file_path")), spark)
+    files = _scan(partial(separate_session(spark, _SMALL_FILES).read.load, format="binaryFile"), path)
+    lines = F.posexplode(F.regexp_extract_all(F.col("content").cast("string"), F.lit(r"[^\r\n]+"), 0))
+    placed = in_session(files.select(F.col("_metadata.file_path").alias("_path"), lines.alias("place", "line")), spark)
+    rows = placed.where("place > 0").select("_path", F.inline(F.array(F.from_csv("line", schema))))
     file_name = _file_name("_path").alias("file_name")
     return rows.select(_stock_of_file(suffix=INDEX_SUFFIX), file_name, "date", *INDEX_VALUES)
 
