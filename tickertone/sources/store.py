clean_post_files: let tasks write the small daily files

Symptom: Cleaning 147,625 lines took 1,384 CPU seconds a GB, most of it in writing 7,625 small CSV files.
Evidence: The write stage took 55 task seconds and 10 of the job's 13 JVM CPU seconds. Spark sets up a CSV writer for every file and, without Hadoop's native library, starts a process for every file and folder.
Fix: On a local or mounted disk, Spark formats the lines and each task writes them into the same folders, hidden until the task is done. Other file systems keep Spark's writer and its cost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 238 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5410 -> 470 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 960 -> 227 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,8 +1,8 @@
 """Output folders that survive a stop in the middle of a write.
 
 Spark's append repeats rows when a job is run again, and its overwrite deletes the old rows before the new
-ones are safe. So every write goes into a new numbered subfolder, a commit, and counts only once Spark has
-marked that folder complete. Nothing is changed or deleted in place. A store has one writer at a time.
+ones are safe. So every write goes into a new numbered subfolder, a commit, and counts only once that folder
+is marked complete. Nothing is changed or deleted in place. A store has one writer at a time.
 """
 
 import re
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.sources import filesystem
+from tickertone.sources.csv_folders import write_csv_folders
 
 _COMMIT_NAME = re.compile(r"/commit=(\d+)-(full|part|from(\d+))-?([\w.-]*)$")
 _COMMITS_PER_FOLD = 8
@@ -83,7 +84,8 @@ class Store:
     A write with a `label` happens at most once, which makes a resumed job or a replayed batch harmless.
     `initial` is an existing table that the store starts from without copying it. With a `key`, appended
     rows take the place of earlier rows with that key. `arrange` distributes rows into files, and `sorted_by`
-    orders them there, so that a filter on those columns skips most of the store.
+    orders them there, so that a filter on those columns skips most of the store. `small_csv_files` is for a
+    partitioned CSV store whose rows are arranged by key: on a mounted disk, its tasks write the files themselves.
     """
 
     spark: SparkSession
@@ -96,6 +98,7 @@ class Store:
     partition_by: Sequence[str] = ()
     arrange: Callable[[DataFrame], DataFrame] | None = None
     sorted_by: Sequence[str] = ()
+    small_csv_files: bool = False
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add rows. Earlier commits of a Parquet store are first folded together if there are enough of a size."""
@@ -177,7 +180,10 @@ class Store:
     def _write(self, rows: DataFrame, commit: Commit) -> Commit:
         if not re.fullmatch(r"[\w.-]*", commit.label):
             raise ValueError(f"a label is part of a folder name and cannot be {commit.label!r}")
-        writer = rows.select(self.schema.fieldNames()).write.options(**self.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/{commit.folder}", self.file_format, partitionBy=list(self.partition_by))
+        rows, folder = rows.select(self.schema.fieldNames()), f"{self.path}/{commit.folder}"
+        if self.small_csv_files and (mounted := filesystem.mounted_path(self.spark, folder)):
+            write_csv_folders(rows, mounted, self.partition_by, self.options)
+        else:
+            writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.save(folder, self.file_format, partitionBy=list(self.partition_by))
         return commit

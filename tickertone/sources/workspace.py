@@ -141,6 +141,7 @@ class Workspace:
             options=_UNQUOTED_CSV | filesystem.WITHOUT_CHECKSUM_FILES,
             partition_by=folders,
             arrange=lambda rows: in_ranges(rows, *folders, "seq"),
+            small_csv_files=True,
         )
 
     @property
