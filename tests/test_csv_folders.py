@@ -1,6 +1,6 @@
 """Stores of many small CSV files: on a mounted disk tasks write them directly, and just as Spark's writer would."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.support.datasets import assert_same_rows, table
 from tests.support.settings import session_settings
 from tickertone.jobs.crawl import clean_files
+from tickertone.jobs.index import export_trading_days
 from tickertone.sources import filesystem
 from tickertone.sources.store import Store
 from tickertone.sources.workspace import Workspace
@@ -70,6 +71,22 @@ def test_a_null_and_an_empty_stock_id_share_their_folders(spark, workspace):
     assert sum(text.count(b"\n") - 1 for text in written.values()) == cleaned.count()
 
 
+def test_tasks_write_the_same_index_files_as_sparks_writer(spark, workspace, tmp_path, monkeypatch, saved_formats):
+    days, elsewhere = range(14, 0, -1), Workspace(spark, str(tmp_path / "elsewhere"))
+    posts = [(day, stock, "7", datetime(2024, 3, day), None, day % 3 or None) for day in days for stock in STOCKS]
+    # A made-up price file, with prices that are absent, tiny and huge.
+    prices = "\n".join(f"2024-03-{day:02d},'1,誠,None,{day}e-9,1e{25 * day},4,5,6,7,8,9" for day in days).encode("gbk")
+    inputs = table(spark, "scored_posts", posts * 2), table(spark, "quote_files", ((stock, prices) for stock in STOCKS))
+    with session_settings(spark, TINY_BATCHES):
+        export_trading_days(*inputs, workspace)
+    assert "csv" not in saved_formats
+
+    monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+    export_trading_days(*inputs, elsewhere)
+    assert folder_contents(workspace, "index_files") == folder_contents(elsewhere, "index_files")
+    assert len(list(Path(workspace.path("index_files")).rglob("*.csv"))) == len(set(STOCKS) - {None})
+
+
 def number_store(workspace: Workspace) -> Store:
     layout = {"file_format": "csv", "options": {"header": True}, "partition_by": ["key"], "small_csv_files": True}
     return workspace.store("numbers", "id bigint, key bigint", **layout)
