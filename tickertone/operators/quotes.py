build_index_trading_days: take each price line apart only once

Symptom: Parsing the price files was the index job's costliest stage, at 3.0 to 3.3 JVM CPU seconds for 331,290 quotes.
Evidence: The plan cut files into lines with a regular expression, split every line into twelve fields twice and parsed its date three times, because the join's null filter repeated the parsing.
Fix: Files are cut into lines where they are decoded, the date found while removing repeats is reused, and a line is split only up to the last wanted field.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 520 -> 174 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 2117 -> 404 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 425 -> 173 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ SHORT_LAYOUT = (
 
 def decode_files(files: DataFrame, encoding: str = "gbk") -> DataFrame:
     """Each stock's price file as the array of its `lines`."""
-    return files.select("stock_id", F.split(_decode("file_bytes", encoding), r"\r?\n").alias("lines"))
+    return files.select("stock_id", _decode("file_bytes", encoding).alias("lines"))
 
 
 def typed_quotes(
@@ -66,12 +67,18 @@ def typed_quotes(
     by_date = F.sort_array(F.filter(F.transform("lines", dated), lambda entry: entry["date"].isNotNull()))
     firsts = F.filter("entries", lambda entry, at: (at == 0) | (entry["date"] != F.get("entries", at - 1)["date"]))
     lines = decoded.select("stock_id", by_date.alias("entries")).select("stock_id", F.inline(firsts))
-    values = [
-        field.parse(F.get("fields", at)).alias(field.column)
+    wanted = {
+        at: field
         for at, field in enumerate(layout)
         if field.column and (columns is None or field.column in [*QUOTE_KEY, *columns])
+    }
+    # The date is known by now. Taken from the fields, it would make a join on it split every line once more.
+    values = [
+        (F.col("date") if at == 0 else field.parse(F.get("fields", at))).alias(field.column)
+        for at, field in wanted.items()
     ]
-    return lines.withColumn("fields", F.split("line", ",")).select("stock_id", *values)
+    # What follows the last wanted field stays in one piece.
+    return lines.withColumn("fields", F.split("line", ",", max(wanted) + 2)).select("stock_id", *values)
 
 
 def malformed_lines(decoded: DataFrame) -> DataFrame:
@@ -110,9 +117,12 @@ def _date_of(line: Column) -> Column:
 
 
 def _decode(file_bytes: str, encoding: str) -> Column:
+    """A file's lines, which end in LF or CRLF."""
+
     # Spark's own `decode` rejects GBK, and bad bytes, unless legacy settings are changed session-wide.
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<string>")
     def decode(files: pa.Array) -> pa.Array:
-        return pa.array([file.as_py().decode(encoding, "replace") for file in files], pa.string())
+        texts = [file.as_py().decode(encoding, "replace").replace("\r\n", "\n") for file in files]
+        return pc.split_pattern(pa.array(texts, pa.string()), "\n")
 
     return decode(file_bytes)
