sentiment_driving_terms: sum a stock's terms where its titles lie

Symptom: Reading 17 MB of posts wrote and read 124 MB of shuffle.
Evidence: Repeats were removed twice (2 x 25 MB), once only to size the tasks. Titles were then dealt out by post (20 MB), so the sums per stock and term hardly folded (40 MB) and moved again for ranking (15 MB).
Fix: The deduplicated titles are checkpointed and dealt out by stock, so a quiet stock is weighed, summed and ranked in one task. A busy stock is shared out in 128 KB slices, and only its sums move on; the broadcast list of busy stocks holds at most 100,000 hashes. To make room for the added steps, these tasks are smaller, and terms are counted in the sort that their weights already need.
Effect: at 1 GB of input CPU 249 -> 241 s, shuffle 1.45 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 337 -> 184 MB; at 6 GB of input CPU 970 -> 769 s, shuffle 9.74 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.97 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 337 -> 201 MB; with hot keys, at 1 GB of input CPU 250 -> 244 s, shuffle 1.40 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 328 -> 184 MB.

@@ -106,6 +106,22 @@ class Watchlist(Lookup):
         return spanned_by(self.table, "stock_id")
 
 
+def split_heavy_keys(
+    rows: DataFrame, key: Sequence[str], row_id: Sequence[str], size: Column, slice_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys whose total `size` fits one slice, and the other rows with the number of their `_slice`.
+
+    Null is a key like any other. Rows with the same key and `row_id` share a slice.
+    """
+    slices = rows.groupBy(_key_hash(key)).agg(F.ceil(F.sum(size) / slice_size).alias("_slices"))
+    heavy_keys = F.broadcast(checkpointed(slices.where("_slices > 1").orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS)))
+    hashed, number = rows.select("*", _key_hash(key)), F.pmod(F.xxhash64(*row_id), "_slices")
+    return (
+        hashed.join(heavy_keys, "_key_hash", "anti").select(rows.columns),
+        hashed.join(heavy_keys, "_key_hash").select(*rows.columns, number.alias("_slice")),
+    )
+
+
 def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """Thin out a large table, in its scan, to what may share a key with at most `n_rows` new rows.
 

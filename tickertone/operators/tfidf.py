@@ -11,6 +11,9 @@ from tickertone.operators.rows import number_rows
 
 _TOKENS_PER_TASK = 500_000
 
+# Whole groups of texts fill tasks less evenly than single texts do, so such tasks are left more room.
+_GROUPED_TOKENS_PER_TASK = _TOKENS_PER_TASK // 4
+
 
 def smoothed_idf(n_texts: Column, doc_freq: Column) -> Column:
     """Inverse document frequency plus one, so that a term in every text still counts."""
@@ -29,21 +32,32 @@ def number_terms(vocabulary: DataFrame) -> DataFrame:
     return number_rows(vocabulary, ["term"], "term_no").rows.withColumn("term_no", F.col("term_no") - 1)
 
 
-def term_counts(texts: DataFrame, tokens: Column, key: Sequence[str]) -> DataFrame:
-    """How often each `term` occurs in each text, as `term_count`."""
+def term_counts(texts: DataFrame, tokens: Column, key: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """How often each `term` occurs in each text, as `term_count`.
+
+    `group` is a part of the key. Texts that agree in it share a task, so a group must be much smaller than one.
+    """
     # Left to itself, Spark sizes tasks by the compressed texts, whose terms take many times that room once exploded.
     n_tokens = texts.agg(F.sum(F.array_size(tokens))).first()[0] or 0
-    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_tokens / _TOKENS_PER_TASK))
+    per_task = _GROUPED_TOKENS_PER_TASK if group else _TOKENS_PER_TASK
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_tokens / per_task))
     # Shuffling whole texts once costs less than shuffling their tokens, and serves every later step per text.
-    occurrences = texts.repartition(n_tasks, *key).select(*key, F.explode(tokens).alias("term"))
-    return occurrences.groupBy(*key, "term").agg(F.count("*").cast("int").alias("term_count"))
+    occurrences = texts.repartition(n_tasks, *(group or key)).select(*key, F.explode(tokens).alias("term"))
+    # Few terms repeat within a text, so an aggregate would hold nearly every row in memory, twice. A window needs one
+    # sort, which the weights need anyway.
+    same_term = Window.partitionBy(*key, "term").orderBy("term")
+    counts = {"term_count": F.count("*").over(same_term).cast("int"), "_copy": F.row_number().over(same_term)}
+    return occurrences.withColumns(counts).where("_copy = 1").drop("_copy")
 
 
-def weigh_terms(texts: DataFrame, tokens: Column, key: Sequence[str], vocabulary: Lookup) -> DataFrame:
+def weigh_terms(
+    texts: DataFrame, tokens: Column, key: Sequence[str], vocabulary: Lookup, group: Sequence[str] = ()
+) -> DataFrame:
     """Each text's known terms with their vocabulary columns, `term_count` and `weight`.
 
     A weight is the count times the idf, scaled so that the weights of a text have unit Euclidean length.
+    `group` keeps texts together, as in `term_counts`.
     """
-    known = vocabulary.join(term_counts(texts, tokens, key), key)
+    known = vocabulary.join(term_counts(texts, tokens, key, group), key)
     unscaled = F.col("term_count") * F.col("idf")
     return known.withColumn("weight", unscaled / F.sqrt(F.sum(unscaled * unscaled).over(Window.partitionBy(*key))))
