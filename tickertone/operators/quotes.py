build_index_trading_days: hold decoded price files as UTF-8

Symptom: Cutting price files into lines in the Python worker had raised its memory for a batch.
Evidence: The worker kept every file as a Python string, at two bytes a character, while it made two Arrow copies. Executors peaked at 1,067, 1,036 and 1,178 MB in three runs.
Fix: Each file becomes UTF-8 as soon as it is decoded, so only one such string exists at a time.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 520 -> 174 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 2117 -> 404 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 425 -> 173 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -122,7 +122,8 @@ def _decode(file_bytes: str, encoding: str) -> Column:
     # Spark's own `decode` rejects GBK, and bad bytes, unless legacy settings are changed session-wide.
     @F.arrow_udf("array<string>")
     def decode(files: pa.Array) -> pa.Array:
-        texts = [file.as_py().decode(encoding, "replace").replace("\r\n", "\n") for file in files]
+        # Kept as UTF-8, since a Python string with any Chinese in it takes two bytes for every digit.
+        texts = (file.as_py().decode(encoding, "replace").encode().replace(b"\r\n", b"\n") for file in files)
         return pc.split_pattern(pa.array(texts, pa.string()), "\n")
 
     return decode(file_bytes)
